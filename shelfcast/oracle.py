@@ -1,0 +1,3 @@
+"""SQL statements of what several jobs compute, for cross-checking with DuckDB."""
+
+ORACLE_SQL: dict[str, str] = {}
