@@ -143,3 +143,72 @@ def cold_start_series(train_facts: DataFrame, holdout_facts: DataFrame) -> DataF
     """Series that sell in the holdout but have no training fact."""
     fresh = holdout_facts.groupBy(*KEYS).agg(F.min(DATE).alias("first_date"), F.sum(F.col(SALE).cast("long")).alias("units"))
     return fresh.join(train_facts.select(*KEYS).distinct(), list(KEYS), "left_anti")
+
+
+# SQL statements of the scoring jobs (last training date 2023-09-27), for cross-checking.
+def _scoring_cte() -> str:
+    from shelfcast.sources.facts import VALID_HOLDOUT_SQL
+    from shelfcast.sources.forecasts import ACCEPTED_FORECASTS_CTE
+
+    return (
+        f"WITH {ACCEPTED_FORECASTS_CTE}, hv AS ({VALID_HOLDOUT_SQL}), "
+        f"steps AS (SELECT CAST(k AS INTEGER) AS step, DATE '2023-09-27' + CAST(k AS INTEGER) AS actual_date FROM range(1, {HORIZON + 1}) t(k)), "
+        "actuals AS (SELECT a.shop, a.item, s.step, s.actual_date, CAST(COALESCE(v.sale, 0) AS INTEGER) AS actual "
+        "FROM accepted a CROSS JOIN steps s LEFT JOIN hv v ON v.shop = a.shop AND v.item = a.item AND v.date = s.actual_date "
+        "WHERE s.actual_date <= (SELECT max(date) FROM hv)), "
+        "exploded AS (SELECT shop, item, CAST(generate_subscripts(prediction, 1) AS INTEGER) AS step, unnest(prediction) AS prediction FROM accepted), "
+        "pairs AS (SELECT e.shop, e.item, e.step, e.prediction, h.actual FROM exploded e "
+        "LEFT JOIN actuals h ON h.shop = e.shop AND h.item = e.item AND h.step = e.step), "
+        "errors AS (SELECT shop, item, avg(abs(prediction - actual)) AS mae, avg((prediction - actual) * (prediction - actual)) AS mse, "
+        "count(actual) AS n_scored FROM pairs GROUP BY shop, item)"
+    )
+
+
+SCORING_CTE = _scoring_cte()
+HOLDOUT_ACTUALS_SQL = f"{SCORING_CTE} SELECT shop, item, step, actual_date, actual FROM actuals"
+FORECAST_ACTUAL_PAIRS_SQL = f"{SCORING_CTE} SELECT shop, item, step, prediction, actual FROM pairs"
+SERIES_ERRORS_SQL = f"{SCORING_CTE} SELECT shop, item, mae, mse, n_scored FROM errors"
+MACRO_ERRORS_SQL = (
+    f"{SCORING_CTE} SELECT avg(mae) AS mean_mae, avg(mse) AS mean_mse, count(*) AS n_series FROM errors WHERE n_scored > 0"
+)
+ERROR_BY_STEP_SQL = (
+    f"{SCORING_CTE} SELECT step, count(*) AS n_series, avg(abs(prediction - actual)) AS mae, "
+    "avg((prediction - actual) * (prediction - actual)) AS mse, avg(prediction - actual) AS bias "
+    "FROM pairs WHERE actual IS NOT NULL GROUP BY step"
+)
+FORECAST_BIAS_SQL = (
+    f"{SCORING_CTE} SELECT shop, item, avg(prediction - actual) AS bias, sum(prediction) AS forecast_total, "
+    "CAST(sum(actual) AS BIGINT) AS actual_total FROM pairs WHERE actual IS NOT NULL GROUP BY shop, item"
+)
+WORST_SERIES_TOP_K_SQL = (
+    f"{SCORING_CTE} SELECT CAST(row_number() OVER (ORDER BY mae DESC, shop, item) AS INTEGER) AS rank, shop, item, mae, mse "
+    "FROM errors WHERE n_scored > 0 ORDER BY mae DESC, shop, item LIMIT 20"
+)
+WEEKLY_FORECAST_VS_ACTUAL_SQL = (
+    f"{SCORING_CTE}, weeks AS (SELECT shop, item, w AS week, "
+    "list_sum(list_transform(prediction[7 * w + 1:7 * w + 7], lambda x: CAST(round_even(x, 0) AS BIGINT))) AS forecast_sum "
+    "FROM accepted CROSS JOIN range(0, 4) t(w)), "
+    "aw AS (SELECT shop, item, CAST((step - 1) // 7 AS BIGINT) AS week, CAST(sum(actual) AS BIGINT) AS actual_sum FROM actuals GROUP BY ALL) "
+    "SELECT w.shop, w.item, CAST(w.week AS INTEGER) AS week, CAST(w.forecast_sum AS BIGINT) AS forecast_sum, a.actual_sum, "
+    "CAST(w.forecast_sum - a.actual_sum AS BIGINT) AS error FROM weeks w LEFT JOIN aw a ON a.shop = w.shop AND a.item = w.item AND a.week = w.week"
+)
+SCORE_HOLDOUT_REFERENCE_OFFSET_SQL = (
+    f"{SCORING_CTE}, cal AS (SELECT date, CAST(row_number() OVER (ORDER BY date) - {HORIZON} AS INTEGER) AS step "
+    "FROM (SELECT DISTINCT date FROM hv)), "
+    "ref AS (SELECT e.shop, e.item, e.prediction, CASE WHEN c.date IS NOT NULL THEN COALESCE(v.sale, 0) END AS actual "
+    "FROM exploded e LEFT JOIN cal c ON c.step = e.step LEFT JOIN hv v ON v.shop = e.shop AND v.item = e.item AND v.date = c.date) "
+    "SELECT shop, item, avg(abs(prediction - actual)) AS mae, avg((prediction - actual) * (prediction - actual)) AS mse, "
+    "count(actual) AS n_scored FROM ref GROUP BY shop, item"
+)
+FORECAST_COVERAGE_SQL = (
+    "WITH tv AS (SELECT DISTINCT shop, item FROM daily_sales WHERE date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL), "
+    + _scoring_cte().removeprefix("WITH ").split(", hv AS")[0]
+    + " SELECT shop, item, 'no_forecast' AS status FROM tv ANTI JOIN accepted USING (shop, item) "
+    "UNION ALL SELECT DISTINCT shop, item, 'no_history' AS status FROM forecasts ANTI JOIN tv USING (shop, item)"
+)
+COLD_START_SERIES_SQL = (
+    "WITH tv AS (SELECT DISTINCT shop, item FROM daily_sales WHERE date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL), "
+    + "hv AS (" + _scoring_cte().split("hv AS (")[1].split("), steps AS")[0] + ") "
+    "SELECT shop, item, min(date) AS first_date, CAST(sum(sale) AS BIGINT) AS units FROM hv "
+    "WHERE (shop, item) NOT IN (SELECT (shop, item) FROM tv) GROUP BY shop, item"
+)

@@ -167,7 +167,9 @@ def geometric_interval_features(panel: DataFrame, intervals=GEOMETRIC_INTERVALS,
 
     All look-backs are computed in one Window pass and then unpivoted with
     ``stack`` (no extra shuffle); undefined values are filled as in the
-    feature table.
+    feature table. Sliding frames cost O(d) per row; for the longest
+    look-back (512 days) the built-in aggregates measured faster than exact
+    DECIMAL power sums over growing frames, so they are kept.
     """
     wide = panel.select(*CELL, SALE, *lag_columns(intervals), *rolling_columns(intervals))
     names = [f"{d}_day_lag" for d in intervals] + [f"{d}_day_rolling_{s}" for d in intervals for s in STATS]
@@ -224,3 +226,87 @@ def detrend(panel: DataFrame) -> DataFrame:
     )
     trend = F.col("_my") + F.col("_b") * (F.col("_x") - F.col("_mx"))
     return fitted.select(*CELL, SALE, trend.alias("trend"), (F.col(SALE) - trend).alias("detrended"))
+
+
+# SQL statements of the feature jobs, for cross-checking with an engine whose
+# skewness and kurtosis are sample-adjusted: population shape statistics are
+# written from exact power sums instead.
+def _sql_stats(frame: str, prefix: str) -> list[str]:
+    w = f"OVER (PARTITION BY shop, item ORDER BY date {frame})"
+    n, s1, s2, s3, s4 = (
+        f"count(*) {w}",
+        f"sum(CAST(sale AS HUGEINT)) {w}",
+        f"sum(CAST(sale AS HUGEINT) * sale) {w}",
+        f"sum(CAST(sale AS HUGEINT) * sale * sale) {w}",
+        f"sum(CAST(sale AS HUGEINT) * sale * sale * sale) {w}",
+    )
+    spread = f"(({n}) * ({s2}) - ({s1}) * ({s1}))"
+    third = f"(({n}) * ({n}) * ({s3}) - 3 * ({n}) * ({s1}) * ({s2}) + 2 * ({s1}) * ({s1}) * ({s1}))"
+    fourth = (
+        f"(({n}) * ({n}) * ({n}) * ({s4}) - 4 * ({n}) * ({n}) * ({s1}) * ({s3}) "
+        f"+ 6 * ({n}) * ({s1}) * ({s1}) * ({s2}) - 3 * ({s1}) * ({s1}) * ({s1}) * ({s1}))"
+    )
+    return [
+        f"CAST(sum(sale) {w} AS BIGINT) AS \"{prefix}sum\"",
+        f"avg(sale) {w} AS \"{prefix}mean\"",
+        f"min(sale) {w} AS \"{prefix}min\"",
+        f"max(sale) {w} AS \"{prefix}max\"",
+        f"stddev_samp(sale) {w} AS \"{prefix}std\"",
+        f"var_samp(sale) {w} AS \"{prefix}var\"",
+        f"CASE WHEN {spread} <> 0 THEN CAST({third} AS DOUBLE) / pow(CAST({spread} AS DOUBLE), 1.5) END AS \"{prefix}skew\"",
+        f"CASE WHEN {spread} <> 0 THEN CAST({fourth} AS DOUBLE) / pow(CAST({spread} AS DOUBLE), 2) - 3 END AS \"{prefix}kurt\"",
+    ]
+
+
+def _sql_cumulative() -> list[str]:
+    return _sql_stats("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW", "cum_")
+
+
+def _sql_lags(intervals=INTERVALS) -> list[str]:
+    return [f"lag(sale, {d}) OVER (PARTITION BY shop, item ORDER BY date) AS \"{d}_day_lag\"" for d in intervals]
+
+
+def _sql_rolling(intervals=INTERVALS) -> list[str]:
+    cols = []
+    for d in intervals:
+        cols += _sql_stats(f"RANGE BETWEEN INTERVAL {d} DAYS PRECEDING AND CURRENT ROW", f"{d}_day_rolling_")
+    return cols
+
+
+def _sql_filled(name: str, integral: bool) -> str:
+    if integral:
+        return f"COALESCE(\"{name}\", 1) AS \"{name}\""
+    return f"CASE WHEN \"{name}\" IS NULL OR isnan(\"{name}\") THEN 1.0 ELSE \"{name}\" END AS \"{name}\""
+
+
+def _integral(name: str) -> bool:
+    return name.endswith("_lag") or name.split("_")[-1] in _INTEGRAL_STATS
+
+
+def _dense_cte() -> str:
+    from shelfcast.operators.panel import DENSE_PANEL_CTE
+
+    return DENSE_PANEL_CTE
+
+
+CUMULATIVE_STATS_SQL = f"{_dense_cte()} SELECT date, shop, item, sale, {', '.join(_sql_cumulative())} FROM dense"
+LAG_FEATURES_SQL = f"{_dense_cte()} SELECT date, shop, item, sale, {', '.join(_sql_lags())} FROM dense"
+ROLLING_STATS_SQL = f"{_dense_cte()} SELECT date, shop, item, sale, {', '.join(_sql_rolling())} FROM dense"
+HORIZON_TARGET_SQL = (
+    f"{_dense_cte()} SELECT date, shop, item, sale, lead(sale, {HORIZON}) OVER (PARTITION BY shop, item ORDER BY date) AS target FROM dense"
+)
+TRAIN_SCORE_SPLIT_SQL = (
+    f"{_dense_cte()} SELECT date, shop, item, CASE WHEN lead(sale, {HORIZON}) OVER (PARTITION BY shop, item ORDER BY date) "
+    "IS NOT NULL THEN 'train' ELSE 'score' END AS role FROM dense"
+)
+FEATURE_TABLE_SQL = (
+    f"{_dense_cte()}, raw AS (SELECT date, shop, item, sale, {', '.join(_sql_cumulative() + _sql_lags() + _sql_rolling())} FROM dense) "
+    f"SELECT date, shop, item, sale, {', '.join(_sql_filled(n, _integral(n)) for n in feature_names())} FROM raw"
+)
+DETREND_SERIES_SQL = (
+    f"{_dense_cte()}, s AS (SELECT shop, item, COALESCE(CASE WHEN var_pop(epoch_ms(date) / 86400000.0) = 0 THEN 0 "
+    "ELSE regr_slope(sale, epoch_ms(date) / 86400000.0) END, 0) AS b, avg(epoch_ms(date) / 86400000.0) AS mx, avg(sale) AS my "
+    "FROM dense GROUP BY shop, item) "
+    "SELECT d.date, d.shop, d.item, d.sale, s.my + s.b * (epoch_ms(d.date) / 86400000.0 - s.mx) AS trend, "
+    "d.sale - (s.my + s.b * (epoch_ms(d.date) / 86400000.0 - s.mx)) AS detrended FROM dense d JOIN s USING (shop, item)"
+)

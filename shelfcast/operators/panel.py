@@ -154,3 +154,64 @@ def densify_series(facts: DataFrame, series: DataFrame, dates: DataFrame) -> Dat
     wanted = facts.join(series.select(*KEYS), list(KEYS), "left_semi").select(*CELL, SALE).repartition(*KEYS)
     cells = zeros.unionByName(wanted).groupBy(SHOP, ITEM, DATE).agg(F.sum(SALE).cast("int").alias(SALE))
     return cells.select(*CELL, SALE)
+
+
+# SQL statements of the panel jobs over the training table, for cross-checking.
+_VALID = (
+    "valid AS (SELECT date, shop, item, CAST(SUM(sale) AS INTEGER) AS sale FROM ("
+    "SELECT DISTINCT date, shop, item, sale FROM daily_sales "
+    "WHERE date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL"
+    ") GROUP BY date, shop, item)"
+)
+_GRID = (
+    "grid AS (SELECT d.date, s.shop, i.item FROM (SELECT DISTINCT date FROM valid) d "
+    "CROSS JOIN (SELECT DISTINCT shop FROM valid) s CROSS JOIN (SELECT DISTINCT item FROM valid) i)"
+)
+_DENSE = (
+    "dense AS (SELECT g.date, g.shop, g.item, CAST(COALESCE(v.sale, 0) AS INTEGER) AS sale "
+    "FROM grid g LEFT JOIN valid v ON v.date = g.date AND v.shop = g.shop AND v.item = g.item)"
+)
+DENSE_PANEL_CTE = f"WITH {_VALID}, {_GRID}, {_DENSE}"
+
+DENSIFY_SQL = f"{DENSE_PANEL_CTE} SELECT date, shop, item, sale FROM dense"
+PANEL_GRID_SQL = f"WITH {_VALID}, {_GRID} SELECT date, shop, item FROM grid"
+PANEL_GAPS_SQL = (
+    f"WITH {_VALID}, {_GRID} SELECT g.date, g.shop, g.item, 0 AS sale FROM grid g "
+    "ANTI JOIN valid v ON v.date = g.date AND v.shop = g.shop AND v.item = g.item"
+)
+SPARSIFY_SQL = f"{DENSE_PANEL_CTE} SELECT date, shop, item, sale FROM dense WHERE sale > 0"
+DENSIFY_CONTIGUOUS_SQL = (
+    f"WITH {_VALID}, cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM valid) "
+    "SELECT c.date, s.shop, i.item, CAST(COALESCE(v.sale, 0) AS INTEGER) AS sale FROM cal c "
+    "CROSS JOIN (SELECT DISTINCT shop FROM valid) s CROSS JOIN (SELECT DISTINCT item FROM valid) i "
+    "LEFT JOIN valid v ON v.date = c.date AND v.shop = s.shop AND v.item = i.item"
+)
+DENSIFY_OBSERVED_PAIRS_SQL = (
+    f"WITH {_VALID} SELECT d.date, p.shop, p.item, CAST(COALESCE(v.sale, 0) AS INTEGER) AS sale "
+    "FROM (SELECT DISTINCT date FROM valid) d CROSS JOIN (SELECT DISTINCT shop, item FROM valid) p "
+    "LEFT JOIN valid v ON v.date = d.date AND v.shop = p.shop AND v.item = p.item"
+)
+DISTINCT_DOMAINS_SQL = (
+    f"WITH {_VALID}, s AS (SELECT count(DISTINCT date) AS n_dates, count(DISTINCT shop) AS n_shops, "
+    "count(DISTINCT item) AS n_items, min(date) AS first_date, max(date) AS last_date FROM valid) "
+    "SELECT n_dates, n_shops, n_items, first_date, last_date, n_dates * n_shops * n_items AS grid_rows, "
+    "CAST(last_date - first_date + 1 AS BIGINT) AS span_days FROM s"
+)
+CALENDAR_GAPS_SQL = (
+    f"WITH {_VALID}, cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM valid) "
+    "SELECT date, CAST(isodow(date) AS INTEGER) AS weekday FROM cal WHERE date NOT IN (SELECT date FROM valid)"
+)
+CALENDAR_SPINE_SQL = (
+    f"WITH {_VALID} SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM valid"
+)
+ZERO_RUNS_SQL = (
+    f"WITH {_VALID}, dense AS (SELECT d.date, p.shop, p.item, COALESCE(v.sale, 0) AS sale "
+    "FROM (SELECT DISTINCT date FROM valid) d CROSS JOIN (SELECT DISTINCT shop, item FROM valid) p "
+    "LEFT JOIN valid v ON v.date = d.date AND v.shop = p.shop AND v.item = p.item), "
+    "t AS (SELECT shop, item, sale = 0 AS z, row_number() OVER w - sum(CASE WHEN sale = 0 THEN 1 ELSE 0 END) OVER w AS run "
+    "FROM dense WINDOW w AS (PARTITION BY shop, item ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    "r AS (SELECT shop, item, z, run, count(*) AS len FROM t GROUP BY ALL) "
+    "SELECT shop, item, CAST(count(*) FILTER (WHERE z) AS BIGINT) AS n_runs, "
+    "CAST(COALESCE(max(len) FILTER (WHERE z), 0) AS BIGINT) AS longest, "
+    "CAST(COALESCE(sum(len) FILTER (WHERE z), 0) AS BIGINT) AS zero_rows FROM r GROUP BY shop, item"
+)

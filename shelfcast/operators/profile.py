@@ -73,3 +73,30 @@ def sale_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx(SALE, [0.5, 0.9, 0.99], accuracy)
     stats = facts.groupBy(SHOP).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return stats.select(SHOP, "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+# SQL statements of the profiling jobs, for cross-checking.
+SERIES_PROFILE_SQL = (
+    "WITH valid AS (SELECT date, shop, item, CAST(SUM(sale) AS INTEGER) AS sale FROM (SELECT DISTINCT date, shop, item, sale FROM daily_sales "
+    "WHERE date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL) GROUP BY date, shop, item) "
+    "SELECT shop, item, min(date) AS first_date, max(date) AS last_date, count(*) FILTER (WHERE sale > 0) AS n_days, "
+    "CAST(sum(sale) AS BIGINT) AS total, max(sale) AS peak FROM valid GROUP BY shop, item"
+)
+DUPLICATE_CELLS_SQL = (
+    "SELECT date, shop, item, count(*) AS n_rows, count(DISTINCT sale) AS n_values, min(sale) AS min_sale, max(sale) AS max_sale "
+    "FROM daily_sales WHERE item IS NOT NULL GROUP BY date, shop, item HAVING count(*) >= 2"
+)
+
+
+def _quality_sql(name: str) -> str:
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE item IS NULL) AS null_item, "
+        "count(*) FILTER (WHERE sale IS NULL) AS null_sale, "
+        f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT) AS repeated_rows, "
+        f"(SELECT count(*) FROM (SELECT date, shop, item FROM (SELECT DISTINCT * FROM {name}) WHERE item IS NOT NULL "
+        "GROUP BY ALL HAVING count(*) >= 2)) AS repeated_cells, "
+        f"count(*) FILTER (WHERE sale = 0) AS zero_rows, count(*) FILTER (WHERE sale < 0) AS negative_rows FROM {name}"
+    )
+
+
+FACT_QUALITY_REPORT_SQL = f"{_quality_sql('daily_sales')} UNION ALL {_quality_sql('holdout_sales')}"

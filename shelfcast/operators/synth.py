@@ -55,3 +55,20 @@ def expand_params(params: DataFrame, start: str, days: int, keep_zeros: bool = F
     value = F.col("amp") * F.abs(F.sin(t.cast("double") - F.col("phase")) + F.cos(cube))
     rows = params.crossJoin(spine).select(DATE, SHOP, ITEM, F.bround(value, 0).cast("int").alias(SALE))
     return rows if keep_zeros else rows.where(F.col(SALE) > 0)
+
+
+# SQL statements of the generators over saved parameters, for cross-checking.
+def _expand_sql(start: str, days: int, keep_zeros: bool) -> str:
+    rows = (
+        f"SELECT CAST(DATE '{start}' + CAST(k AS INTEGER) AS DATE) AS date, shop, item, "
+        f"CAST(round_even(amp * abs(sin((DATE '{start}' + CAST(k AS INTEGER) - DATE '{EPOCH}') - phase) "
+        f"+ cos(CAST(power(CAST(DATE '{start}' + CAST(k AS INTEGER) - DATE '{EPOCH}' AS HUGEINT), 3) AS DOUBLE))), 0) AS INTEGER) AS sale "
+        f"FROM series_params CROSS JOIN range(0, {days}) t(k)"
+    )
+    return rows if keep_zeros else f"SELECT * FROM ({rows}) WHERE sale > 0"
+
+
+SYNTHETIC_PANEL_SQL = _expand_sql("2023-09-28", 56, True)
+SYNTHETIC_CONTINUATION_SQL = _expand_sql("2023-09-28", 56, False)
+GENERATE_SALES_HISTORY_SQL = _expand_sql("2021-01-01", 1000, False)
+SAVE_SERIES_PARAMS_SQL = "SELECT shop, item, amp, phase FROM series_params"

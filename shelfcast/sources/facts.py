@@ -107,3 +107,24 @@ def read_facts_by_shop(spark: SparkSession, path: str, shop: int | None = None)
     if shop is not None:
         df = df.where(F.col(SHOP) == F.lit(shop))
     return df.select(*_FACT_COLUMNS)
+
+
+def valid_facts_sql(table_name: str) -> str:
+    """SQL for the valid facts of a raw fact table (for cross-checking)."""
+    return (
+        "SELECT date, shop, item, CAST(SUM(sale) AS INTEGER) AS sale FROM ("
+        f"SELECT DISTINCT date, shop, item, sale FROM {table_name} "
+        "WHERE date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL"
+        ") GROUP BY date, shop, item"
+    )
+
+
+# Valid facts of the training and holdout tables.
+INGEST_DAILY_SALES_SQL = valid_facts_sql("daily_sales")
+VALID_HOLDOUT_SQL = valid_facts_sql("holdout_sales")
+EXTEND_HISTORY_SQL = (
+    "SELECT date, shop, item, CAST(SUM(sale) AS INTEGER) AS sale FROM ("
+    "SELECT DISTINCT date, shop, item, sale FROM (SELECT * FROM daily_sales UNION ALL SELECT * FROM holdout_sales) "
+    "WHERE date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL"
+    ") GROUP BY date, shop, item"
+)

@@ -58,3 +58,14 @@ def lookup(forecasts: DataFrame, shop: int | None = None, item: int | None = Non
     if item is not None:
         out = out.where(F.col(ITEM) == F.lit(int(item)))
     return out
+
+
+# SQL of the accepted forecasts (one well-formed row per series), for cross-checking.
+ACCEPTED_FORECASTS_CTE = (
+    "accepted AS (SELECT f.shop, f.item, f.prediction FROM forecasts f "
+    "JOIN (SELECT shop, item, count(*) AS n FROM forecasts GROUP BY shop, item) c ON c.shop = f.shop AND c.item = f.item "
+    f"WHERE c.n = 1 AND f.prediction IS NOT NULL AND len(f.prediction) = {HORIZON} "
+    "AND list_bool_and(list_transform(f.prediction, lambda x: x IS NOT NULL AND isfinite(x))))"
+)
+VALIDATE_FORECASTS_SQL = f"WITH {ACCEPTED_FORECASTS_CTE} SELECT shop, item, prediction FROM accepted"
+FORECAST_LOOKUP_SQL = "SELECT shop, item, prediction FROM forecasts WHERE shop = 10001"

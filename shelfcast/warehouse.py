@@ -456,4 +456,4 @@ def stream_late_event_counts(spark: SparkSession, d: str) -> DataFrame:
 def stream_rolling_week_totals(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_path(spark, "stream_rolling_week_totals")
     receipts.run_rolling_week(spark, receipts.exact_glob(table(d, "sale_events")), out + "/totals", out + "/checkpoint")
-    return spark.read.parquet(out + "/totals")
+    return receipts.current_totals(spark.read.parquet(out + "/totals"))
