@@ -70,7 +70,7 @@ def score_forecast_rows(forecast_rows: DataFrame, actual_facts: DataFrame) -> Da
     return series_errors(attach_actuals(forecast_rows, actual_facts))
 
 
-def score_reference_offset(accepted: DataFrame, actual_facts: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def score_shifted_by_horizon(accepted: DataFrame, actual_facts: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Score step k against the (horizon + k)-th observed date of the actuals.
 
     This reproduces a scorecard that compares each forecast with the actual
@@ -192,7 +192,7 @@ WEEKLY_FORECAST_VS_ACTUAL_SQL = (
     "SELECT w.shop, w.item, CAST(w.week AS INTEGER) AS week, CAST(w.forecast_sum AS BIGINT) AS forecast_sum, a.actual_sum, "
     "CAST(w.forecast_sum - a.actual_sum AS BIGINT) AS error FROM weeks w LEFT JOIN aw a ON a.shop = w.shop AND a.item = w.item AND a.week = w.week"
 )
-SCORE_HOLDOUT_REFERENCE_OFFSET_SQL = (
+SCORE_SHIFTED_BY_HORIZON_SQL = (
     f"{SCORING_CTE}, cal AS (SELECT date, CAST(row_number() OVER (ORDER BY date) - {HORIZON} AS INTEGER) AS step "
     "FROM (SELECT DISTINCT date FROM hv)), "
     "ref AS (SELECT e.shop, e.item, e.prediction, CASE WHEN c.date IS NOT NULL THEN COALESCE(v.sale, 0) END AS actual "

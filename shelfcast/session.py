@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (dates of instants are computed
-# explicitly per shop time zone), adaptive execution for runtime re-planning and
-# skewed partitions, and Arrow for the grouped-map model fit.
+# explicitly per shop time zone), adaptive execution for runtime re-planning,
+# partition coalescing and skewed join partitions, shuffle partitions sized
+# around 128 MB, and Arrow for the grouped-map model fit. On a large cluster set
+# spark.sql.shuffle.partitions high (e.g. input bytes / 128 MB); adaptive
+# execution coalesces it down where stages are small.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

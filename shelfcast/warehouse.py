@@ -255,8 +255,8 @@ def score_holdout(spark: SparkSession, d: str) -> DataFrame:
     return evaluate_plan.score_holdout(spark, table(d, "forecasts"), table(d, "holdout_sales"), LAST_TRAIN_DATE).errors
 
 
-def score_holdout_reference_offset(spark: SparkSession, d: str) -> DataFrame:
-    return evaluate.score_reference_offset(_accepted(spark, d), _holdout(spark, d))
+def score_holdout_shifted_by_horizon(spark: SparkSession, d: str) -> DataFrame:
+    return evaluate.score_shifted_by_horizon(_accepted(spark, d), _holdout(spark, d))
 
 
 def macro_errors(spark: SparkSession, d: str) -> DataFrame:

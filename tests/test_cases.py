@@ -152,7 +152,7 @@ def test_scoring_offsets(spark):
     holdout = facts_df(spark, [(k - 1, 0, 0, k) for k in range(1, 57)])
     same_date = evaluate.series_errors(evaluate.forecast_actual_pairs(accepted, holdout, last_train)).first()
     assert same_date["mae"] == 0 and same_date["n_scored"] == 28
-    offset = evaluate.score_reference_offset(accepted, holdout).first()
+    offset = evaluate.score_shifted_by_horizon(accepted, holdout).first()
     assert offset["mae"] == pytest.approx(28) and offset["mse"] == pytest.approx(784)
 
 
