@@ -310,3 +310,7 @@ DETREND_SERIES_SQL = (
     "SELECT d.date, d.shop, d.item, d.sale, s.my + s.b * (epoch_ms(d.date) / 86400000.0 - s.mx) AS trend, "
     "d.sale - (s.my + s.b * (epoch_ms(d.date) / 86400000.0 - s.mx)) AS detrended FROM dense d JOIN s USING (shop, item)"
 )
+FEATURE_VECTOR_SQL = (
+    f"WITH ft AS ({FEATURE_TABLE_SQL}) SELECT date, shop, item, "
+    f"[{', '.join(f'CAST(\"{n}\" AS DOUBLE)' for n in feature_names())}] AS features FROM ft"
+)

@@ -141,3 +141,24 @@ def forecast_array(forecast_rows: DataFrame) -> DataFrame:
     """Long forecast rows back to one array per series, ordered by step."""
     ordered = F.array_sort(F.collect_list(F.struct("step", "prediction")))
     return forecast_rows.groupBy(SHOP, ITEM).agg(F.transform(ordered, lambda e: e["prediction"]).alias("prediction"))
+
+
+# SQL of the one-feature forecast (filled running mean as the only regressor):
+# ordinary least squares per series on its training rows, the mean target when
+# the regressor is constant there; step k predicts from the k-th of the last 28 rows.
+def _one_feature_sql() -> str:
+    from shelfcast.operators.panel import DENSE_PANEL_CTE
+
+    return (
+        f"{DENSE_PANEL_CTE}, f AS (SELECT shop, item, date, avg(sale) OVER (PARTITION BY shop, item ORDER BY date "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS x, "
+        f"lead(sale, {HORIZON}) OVER (PARTITION BY shop, item ORDER BY date) AS y FROM dense), "
+        "fit AS (SELECT shop, item, CASE WHEN var_pop(x) FILTER (WHERE y IS NOT NULL) = 0 THEN 0 ELSE regr_slope(y, x) END AS b, "
+        "avg(x) FILTER (WHERE y IS NOT NULL) AS mx, avg(y) AS my, count(*) AS n FROM f GROUP BY shop, item), "
+        "sc AS (SELECT shop, item, x, row_number() OVER (PARTITION BY shop, item ORDER BY date) AS step FROM f WHERE y IS NULL) "
+        "SELECT sc.shop, sc.item, CAST(sc.step AS INTEGER) AS step, (SELECT max(date) FROM dense) + CAST(sc.step AS INTEGER) AS forecast_date, "
+        f"fit.my + fit.b * (sc.x - fit.mx) AS prediction FROM sc JOIN fit ON fit.shop = sc.shop AND fit.item = sc.item WHERE fit.n > {HORIZON}"
+    )
+
+
+FORECAST_ONE_FEATURE_SQL = _one_feature_sql()
