@@ -24,6 +24,17 @@ CONTIGUOUS = "contiguous"
 ALL = "all"
 
 
+def series_partitions(df: DataFrame) -> int:
+    """Partition count for series-partitioned stages: the session's shuffle partitions.
+
+    The series shuffles carry one row per series (or per fact) while the work
+    after them grows with the calendar, so adaptive coalescing, which only sees
+    the shuffled bytes, would pack the dense panel into a handful of tasks.
+    An explicit count keeps every series stage as wide as configured.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def calendar(facts: DataFrame, mode: str = OBSERVED) -> DataFrame:
     """The panel's dates: the distinct fact dates, or every date in their span."""
     if mode == OBSERVED:
@@ -50,7 +61,7 @@ def panel_grid(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL
     shuffled once (one row per series) and each partition is crossed with the
     broadcast calendar, so the dense grid itself never crosses the network.
     """
-    series = series_pairs(facts, pairs).repartition(*KEYS)
+    series = series_pairs(facts, pairs).repartition(series_partitions(facts), *KEYS)
     dates = F.broadcast(calendar(facts, calendar_mode))
     return series.crossJoin(dates).select(*CELL)
 
@@ -69,7 +80,7 @@ def densify(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL) -
     for the window features that follow.
     """
     zeros = panel_grid(facts, calendar_mode, pairs).select(*CELL, F.lit(0).alias(SALE))
-    by_series = facts.select(*CELL, SALE).repartition(*KEYS)
+    by_series = facts.select(*CELL, SALE).repartition(series_partitions(facts), *KEYS)
     cells = zeros.unionByName(by_series).groupBy(SHOP, ITEM, DATE).agg(F.sum(SALE).cast("int").alias(SALE))
     return cells.select(*CELL, SALE)
 
@@ -150,8 +161,9 @@ def densify_series(facts: DataFrame, series: DataFrame, dates: DataFrame) -> Dat
     of the panel's pairs and ``dates`` its full calendar (bounded by the span
     of the data, broadcast).
     """
-    zeros = series.select(*KEYS).repartition(*KEYS).crossJoin(F.broadcast(dates.select(DATE))).select(*CELL, F.lit(0).alias(SALE))
-    wanted = facts.join(series.select(*KEYS), list(KEYS), "left_semi").select(*CELL, SALE).repartition(*KEYS)
+    n = series_partitions(facts)
+    zeros = series.select(*KEYS).repartition(n, *KEYS).crossJoin(F.broadcast(dates.select(DATE))).select(*CELL, F.lit(0).alias(SALE))
+    wanted = facts.join(series.select(*KEYS), list(KEYS), "left_semi").select(*CELL, SALE).repartition(n, *KEYS)
     cells = zeros.unionByName(wanted).groupBy(SHOP, ITEM, DATE).agg(F.sum(SALE).cast("int").alias(SALE))
     return cells.select(*CELL, SALE)
 
