@@ -72,3 +72,10 @@ SYNTHETIC_PANEL_SQL = _expand_sql("2023-09-28", 56, True)
 SYNTHETIC_CONTINUATION_SQL = _expand_sql("2023-09-28", 56, False)
 GENERATE_SALES_HISTORY_SQL = _expand_sql("2021-01-01", 1000, False)
 SAVE_SERIES_PARAMS_SQL = "SELECT shop, item, amp, phase FROM series_params"
+
+
+def key_grid(spark: SparkSession, shops: int, items: int) -> DataFrame:
+    """Zero-based shop and item numbers, every combination (shops x items rows)."""
+    shop_ids = spark.range(int(shops)).select(F.col("id").alias(SHOP))
+    item_ids = spark.range(int(items)).select(F.col("id").alias(ITEM))
+    return shop_ids.crossJoin(item_ids)
