@@ -49,10 +49,10 @@ def forecast_actual_pairs(accepted: DataFrame, actual_facts: DataFrame, last_tra
     return rows.select(SHOP, ITEM, "step", "prediction", F.col("actual").cast("int").alias("actual"))
 
 
-def series_errors(pairs: DataFrame) -> DataFrame:
+def series_errors(pairs: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per series: scored steps, mean absolute and mean squared error (null if none scored)."""
     err = F.col("prediction") - F.col("actual")
-    return pairs.groupBy(*KEYS).agg(
+    return pairs.groupBy(*extra_keys, *KEYS).agg(
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err * err).alias("mse"),
         F.count("actual").alias("n_scored"),

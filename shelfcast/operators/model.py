@@ -35,7 +35,7 @@ _ARRAY_SCHEMA = "shop BIGINT, item BIGINT, last_day INT, prediction ARRAY<DOUBLE
 _COEF_SCHEMA = "shop BIGINT, item BIGINT, n_train BIGINT, rank INT, intercept DOUBLE, coefficients ARRAY<DOUBLE>"
 
 
-def _series_fitter(features: list[str], horizon: int, output: str):
+def _series_fitter(features: list[str], horizon: int, output: str, key_names: list[str]):
     """Build the per-series function; self-contained so executors can unpickle it."""
 
     def _solve(x_train: np.ndarray, y_train: np.ndarray):
@@ -50,10 +50,8 @@ def _series_fitter(features: list[str], horizon: int, output: str):
         beta, _, rank, _ = np.linalg.lstsq(centred / scale, y_train - y_mean, rcond=RCOND)
         return mu, scale, constant, beta, y_mean, int(rank)
 
-    empty_columns = (
-        ["shop", "item", "n_train", "rank", "intercept", "coefficients"]
-        if output == "coefficients"
-        else ["shop", "item", "last_day", "prediction"]
+    empty_columns = key_names + (
+        ["n_train", "rank", "intercept", "coefficients"] if output == "coefficients" else ["last_day", "prediction"]
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -64,14 +62,13 @@ def _series_fitter(features: list[str], horizon: int, output: str):
         target = pdf["target"].to_numpy(dtype="float64")
         train = ~np.isnan(target)
         mu, scale, constant, beta, y_mean, rank = _solve(x[train], target[train])
-        shop, item = int(pdf["shop"].iloc[0]), int(pdf["item"].iloc[0])
+        key = {k: [pdf[k].iloc[0]] for k in key_names}
         if output == "coefficients":
             coef = np.where(constant, 0.0, beta / scale)
             intercept = y_mean - float(np.dot(coef, mu))
             return pd.DataFrame(
                 {
-                    "shop": [shop],
-                    "item": [item],
+                    **key,
                     "n_train": [int(train.sum())],
                     "rank": [rank],
                     "intercept": [intercept],
@@ -83,8 +80,7 @@ def _series_fitter(features: list[str], horizon: int, output: str):
         prediction = (scored / scale) @ beta + y_mean
         return pd.DataFrame(
             {
-                "shop": [shop],
-                "item": [item],
+                **key,
                 "last_day": [int(pdf["_day"].iloc[-1])],
                 "prediction": [prediction.tolist()],
             }
@@ -93,9 +89,10 @@ def _series_fitter(features: list[str], horizon: int, output: str):
     return fit
 
 
-def _model_input(labelled: DataFrame, features: list[str]) -> DataFrame:
+def _model_input(labelled: DataFrame, features: list[str], extra_keys: tuple[str, ...] = ()) -> DataFrame:
     # Only the columns the fit reads cross into Python.
     return labelled.select(
+        *extra_keys,
         SHOP,
         ITEM,
         F.unix_date(DATE).alias("_day"),
@@ -104,16 +101,25 @@ def _model_input(labelled: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
-def fit_predict(labelled: DataFrame, features: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
+def _key_schema(df: DataFrame, extra_keys: tuple[str, ...]) -> str:
+    return "".join(f"{k} {df.schema[k].dataType.simpleString()}, " for k in extra_keys)
+
+
+def fit_predict(
+    labelled: DataFrame, features: list[str] | None = None, horizon: int = HORIZON, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Forecast array per series: ``shop, item, last_date, prediction`` (``horizon`` doubles).
 
-    Series with ``horizon`` rows or fewer have no training row and get no forecast.
+    Series with ``horizon`` rows or fewer have no training row and get no
+    forecast. ``extra_keys`` split series further (e.g. one model per series
+    and backtest cut-off); they lead the output columns.
     """
     features = list(features or feature_names(INTERVALS))
-    fitted = _model_input(labelled, features).groupBy(*KEYS).applyInPandas(
-        _series_fitter(features, horizon, "forecast"), _ARRAY_SCHEMA
+    key_names = [*extra_keys, SHOP, ITEM]
+    fitted = _model_input(labelled, features, extra_keys).groupBy(*key_names).applyInPandas(
+        _series_fitter(features, horizon, "forecast", key_names), _key_schema(labelled, extra_keys) + _ARRAY_SCHEMA
     )
-    return fitted.select(SHOP, ITEM, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
+    return fitted.select(*key_names, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
 def fit_coefficients(labelled: DataFrame, features: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
@@ -124,7 +130,7 @@ def fit_coefficients(labelled: DataFrame, features: list[str] | None = None, hor
     """
     features = list(features or feature_names(INTERVALS))
     return _model_input(labelled, features).groupBy(*KEYS).applyInPandas(
-        _series_fitter(features, horizon, "coefficients"), _COEF_SCHEMA
+        _series_fitter(features, horizon, "coefficients", list(KEYS)), _COEF_SCHEMA
     )
 
 

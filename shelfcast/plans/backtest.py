@@ -3,35 +3,87 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.evaluate import score_forecast_rows
-from shelfcast.operators.model import forecast_long
-from shelfcast.plans.forecast import forecast_facts
-from shelfcast.schema import DATE, HORIZON, ITEM, SHOP
+from shelfcast.operators.evaluate import attach_actuals, series_errors
+from shelfcast.operators.features import (
+    cumulative_columns,
+    feature_names,
+    fill_undefined,
+    lag_columns,
+    rolling_columns,
+    series_window,
+    target_column,
+)
+from shelfcast.operators.model import fit_predict, forecast_long
+from shelfcast.operators.panel import calendar, series_partitions
+from shelfcast.schema import CELL, DATE, HORIZON, INTERVALS, ITEM, KEYS, SALE, SHOP
 
+_EMPTY = "cutoff DATE, shop BIGINT, item BIGINT, mae DOUBLE, mse DOUBLE, n_scored BIGINT"
 
-def backtest(facts: DataFrame, origins: int = 4, horizon: int = HORIZON) -> DataFrame:
+
+def cutoffs_of(last: dt.date, origins: int, horizon: int) -> list[dt.date]:
+    """Cut-off dates ``last - horizon * j`` for ``j = 1..origins``."""
+    return [last - dt.timedelta(days=horizon * j) for j in range(1, origins + 1)]
+
+
+def backtest(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, intervals=INTERVALS) -> DataFrame:
     """Per cut-off and series: MAE, MSE and scored steps of a forecast made at the cut-off.
 
-    Cut-offs are ``L - horizon * j`` for ``j = 1..origins``, L the last fact
-    date (one scalar read from the data so each cut-off becomes a literal
-    filter that reaches the scan). Each cut-off trains on the facts up to it,
-    with its own calendar and domains; step k is dated ``cutoff + k`` and
-    scored against the facts of that date (0 if none) while it is not after L.
+    Each cut-off trains exactly as a forecast run on the facts dated up to it
+    would: its own observed calendar, and all pairs of the shops and items
+    that had sold by then; step k is dated ``cutoff + k`` and scored against
+    the facts of that date (0 if none) while it is not after the last fact
+    date L.
+
+    Every feature looks only backwards, so a row's features are the same in
+    the full panel and in any history that contains the row. The panel is
+    therefore densified and featured once; each row then fans out to the
+    cut-offs whose history contains it (explode of at most ``origins``
+    copies), where the label is kept only if the row it comes from is inside
+    that history too. One grouped-map fit per (cut-off, series) follows in the
+    same partitions. L is read once from the data so the cut-offs become
+    literals.
     """
     last = facts.agg(F.max(DATE)).first()[0]
     if last is None:
-        spark = facts.sparkSession
-        return spark.createDataFrame([], "cutoff DATE, shop BIGINT, item BIGINT, mae DOUBLE, mse DOUBLE, n_scored BIGINT")
-    runs = []
-    for j in range(1, origins + 1):
-        cutoff = last - dt.timedelta(days=horizon * j)
-        history = facts.where(F.col(DATE) <= F.lit(cutoff))
-        forecast = forecast_facts(history, horizon=horizon).withColumn("last_date", F.lit(cutoff))
-        errors = score_forecast_rows(forecast_long(forecast), facts)
-        runs.append(errors.select(F.lit(cutoff).alias("cutoff"), SHOP, ITEM, "mae", "mse", "n_scored"))
-    return reduce(lambda a, b: a.unionByName(b), runs)
+        return facts.sparkSession.createDataFrame([], _EMPTY)
+    cutoffs = cutoffs_of(last, origins, horizon)
+    latest = max(cutoffs)
+    history = facts.where(F.col(DATE) <= F.lit(latest))
+
+    # A pair joins a cut-off's panel once its shop and its item have both sold.
+    shops = history.groupBy(SHOP).agg(F.min(DATE).alias("_shop_first"))
+    items = history.groupBy(ITEM).agg(F.min(DATE).alias("_item_first"))
+    n = series_partitions(facts)
+    pairs = shops.crossJoin(items).select(SHOP, ITEM, F.greatest("_shop_first", "_item_first").alias("_first"))
+    zeros = pairs.repartition(n, *KEYS).crossJoin(F.broadcast(calendar(history))).select(*CELL, F.lit(0).alias(SALE), "_first")
+    by_series = history.select(*CELL, SALE, F.lit(None).cast("date").alias("_first")).repartition(n, *KEYS)
+    panel = zeros.unionByName(by_series).groupBy(SHOP, ITEM, DATE).agg(
+        F.sum(SALE).cast("int").alias(SALE), F.max("_first").alias("_first")
+    )
+
+    names = feature_names(intervals)
+    featured = fill_undefined(
+        panel.select(
+            *CELL,
+            SALE,
+            "_first",
+            *cumulative_columns(),
+            *lag_columns(intervals),
+            *rolling_columns(intervals),
+            target_column(horizon),
+            F.lead(DATE, horizon).over(series_window()).alias("_target_date"),
+        ),
+        names,
+    )
+    owners = F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: (c >= F.col(DATE)) & (c >= F.col("_first")))
+    fanned = featured.select("*", F.explode(owners).alias("cutoff"))
+    labelled = fanned.withColumn("target", F.when(F.col("_target_date") <= F.col("cutoff"), F.col("target")))
+
+    forecast = fit_predict(labelled, names, horizon, extra_keys=("cutoff",)).withColumn("last_date", F.col("cutoff"))
+    scored = attach_actuals(forecast_long(forecast, "cutoff"), facts)
+    errors = series_errors(scored, extra_keys=("cutoff",))
+    return errors.select("cutoff", SHOP, ITEM, "mae", "mse", "n_scored")
