@@ -25,11 +25,6 @@ def late_deadline(day: str | Column, tz: str | Column, lateness_hours: int) -> C
     return end_of_local_date(day, tz) + F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
 
 
-def day_number(day: str | Column) -> Column:
-    """Days since 1970-01-01, a numeric axis for trends and range frames."""
-    return F.unix_date(_col(day))
-
-
 def date_range(spark, start: str | Column, days: int):
     """``days`` consecutive dates from ``start``: one row each, column ``date``.
 
