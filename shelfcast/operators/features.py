@@ -314,3 +314,28 @@ FEATURE_VECTOR_SQL = (
     f"WITH ft AS ({FEATURE_TABLE_SQL}) SELECT date, shop, item, "
     f"[{', '.join(f'CAST(\"{n}\" AS DOUBLE)' for n in feature_names())}] AS features FROM ft"
 )
+FEATURE_NAMES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{n}')" for i, n in enumerate(feature_names())
+) + ") AS t(position, name)"
+
+
+def _geometric_sql() -> str:
+    parts = []
+    for d in GEOMETRIC_INTERVALS:
+        stats = _sql_stats(f"RANGE BETWEEN INTERVAL {d} DAYS PRECEDING AND CURRENT ROW", "rolling_")
+        raw = (
+            f"SELECT date, shop, item, CAST({d} AS INTEGER) AS look_back, sale, "
+            f"lag(sale, {d}) OVER (PARTITION BY shop, item ORDER BY date) AS lag, {', '.join(stats)} FROM dense"
+        )
+        filled = ", ".join(_sql_filled(c, c == "lag" or c.split("_")[-1] in _INTEGRAL_STATS) for c in ["lag"] + [f"rolling_{s}" for s in STATS])
+        parts.append(f"SELECT date, shop, item, look_back, sale, {filled} FROM ({raw})")
+    return f"{_dense_cte()} " + " UNION ALL ".join(parts)
+
+
+GEOMETRIC_INTERVAL_FEATURES_SQL = _geometric_sql()
+FILL_WITH_TRAINING_MEAN_SQL = (
+    f"{_dense_cte()}, raw AS (SELECT date, shop, item, sale, {', '.join(_sql_cumulative() + _sql_lags() + _sql_rolling())} FROM dense), "
+    f"m AS (SELECT {', '.join(f'COALESCE(avg(CAST(\"{n}\" AS DOUBLE)), 0) AS \"m_{n}\"' for n in feature_names())} FROM raw) "
+    f"SELECT date, shop, item, sale, {', '.join(f'COALESCE(CAST(\"{n}\" AS DOUBLE), \"m_{n}\") AS \"{n}\"' for n in feature_names())} "
+    "FROM raw CROSS JOIN m"
+)
