@@ -93,3 +93,20 @@ def test_lookup_filters_reach_the_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(shop), IsNotNull(item), EqualTo(shop,10001), EqualTo(item,0)]" in plan
     assert df.count() == 0 and df.where(F.col("shop") != 10001).count() == 0
+
+
+def test_upsert_rewrites_only_touched_dates_and_is_idempotent(spark):
+    from shelfcast.plans.merge import read_facts_by_date, upsert_into, write_facts_by_date
+
+    target = made_up_facts(spark, days=20)
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "facts")
+    write_facts_by_date(target, path)
+    untouched_day = os.path.join(path, "date=2022-03-05")
+    before = sorted(os.listdir(untouched_day))
+    source = spark.createDataFrame([(D0, 1, 10, 99), (D0 + dt.timedelta(days=30), 3, 10, 5)], FACT_SCHEMA)
+    upsert_into(spark, path, source)
+    once = sorted(read_facts_by_date(spark, path).collect())
+    assert once == sorted(merge_facts(target, source).collect())
+    assert sorted(os.listdir(untouched_day)) == before
+    upsert_into(spark, path, source)
+    assert sorted(read_facts_by_date(spark, path).collect()) == once
