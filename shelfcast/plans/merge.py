@@ -10,7 +10,7 @@ from shelfcast.operators.features import labelled_features
 from shelfcast.operators.panel import calendar, densify_series, series_pairs
 from shelfcast.plans.forecast import forecast_facts, write_forecast_array
 from shelfcast.functions.rownum import ensure_checkpoint_dir
-from shelfcast.schema import CELL, DATE, FACT_SCHEMA, ITEM, KEYS, SALE, SHOP
+from shelfcast.schema import CELL, DATE, ITEM, KEYS, SALE, SHOP
 from shelfcast.sources.events import events_to_daily_facts, read_events
 from shelfcast.sources.facts import read_facts, union_facts, valid_facts, write_facts
 
@@ -40,51 +40,65 @@ def extend_history(spark: SparkSession, train_path: str, holdout_path: str, out_
     return read_facts(spark, out_path)
 
 
-def write_facts_by_date(facts: DataFrame, path: str) -> None:
-    """Store a fact table partitioned by date (overwriting): the layout upserts rewrite."""
-    facts.select(*CELL, SALE).repartition(DATE).write.mode("overwrite").partitionBy(DATE).parquet(path)
+MONTH = "month"
 
 
-def read_facts_by_date(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*CELL, SALE)
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.select(*CELL, SALE, F.trunc(DATE, "month").alias(MONTH))
+
+
+def write_facts_by_month(facts: DataFrame, path: str) -> None:
+    """Store a fact table partitioned by month (overwriting): the layout upserts rewrite.
+
+    A month per folder keeps partitions large enough to write efficiently
+    while an upsert of a few recent days rewrites only their month(s).
+    """
+    _with_month(facts).repartition(MONTH).sortWithinPartitions(DATE).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+
+
+def read_facts_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*CELL, SALE)
 
 
 def upsert_into(spark: SparkSession, table_path: str, source: DataFrame) -> None:
-    """Upsert daily facts into a date-partitioned table, in place.
-
-    Only the date partitions the source touches are rewritten: their stored
-    rows not replaced by a source cell, plus every source row. The merged rows
-    are pinned with a reliable checkpoint before writing, so the write does
-    not depend on the files it replaces, and dynamic partition overwrite
-    leaves every other date untouched. Running it again with the same source
-    rewrites the same rows.
+    """Upsert daily facts into a month-partitioned table, in place.
+
+    Only the month partitions the source touches are rewritten: their stored
+    rows not replaced by a source cell, plus every source row. The months
+    touched are few (one row per month, broadcast) and prune the stored scan.
+    The merged rows are pinned with a reliable checkpoint before writing, so
+    the write does not depend on the files it replaces, and dynamic partition
+    overwrite leaves every other month untouched. Running it again with the
+    same source rewrites the same rows.
     """
     ensure_checkpoint_dir(source)
-    stored = read_facts_by_date(spark, table_path)
-    touched = source.select(DATE).distinct()
-    affected = stored.join(F.broadcast(touched), DATE, "left_semi")
-    merged = merge_facts(affected, source.select(*CELL, SALE)).checkpoint()
+    stored = spark.read.parquet(table_path)
+    incoming = _with_month(source)
+    touched = incoming.select(MONTH).distinct()
+    affected = stored.join(F.broadcast(touched), MONTH, "left_semi").select(*CELL, SALE)
+    merged = _with_month(merge_facts(affected, incoming.select(*CELL, SALE))).checkpoint()
     (
-        merged.repartition(DATE)
+        merged.repartition(MONTH)
+        .sortWithinPartitions(DATE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE)
+        .partitionBy(MONTH)
         .parquet(table_path)
     )
 
 
 def upsert_daily_facts(spark: SparkSession, history_paths: list[str], events_path: str, table_path: str) -> DataFrame:
-    """Store the history as a date-partitioned table, upsert the feed's daily totals into it.
+    """Store the history as a month-partitioned table, upsert the feed's daily totals into it.
 
     The history (valid facts of the given raw tables) is written to
     ``table_path``, then the receipt feed's daily facts are merged into that
     stored table in place (:func:`upsert_into`); the table is returned as
     read back.
     """
-    write_facts_by_date(history_facts(spark, *history_paths), table_path)
+    write_facts_by_month(history_facts(spark, *history_paths), table_path)
     source = events_to_daily_facts(read_events(spark, events_path))
     upsert_into(spark, table_path, source)
-    return read_facts_by_date(spark, table_path)
+    return read_facts_by_month(spark, table_path)
 
 
 def forecast_after_merge(

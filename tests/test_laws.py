@@ -95,18 +95,18 @@ def test_lookup_filters_reach_the_scan(spark):
     assert df.count() == 0 and df.where(F.col("shop") != 10001).count() == 0
 
 
-def test_upsert_rewrites_only_touched_dates_and_is_idempotent(spark):
-    from shelfcast.plans.merge import read_facts_by_date, upsert_into, write_facts_by_date
+def test_upsert_rewrites_only_touched_months_and_is_idempotent(spark):
+    from shelfcast.plans.merge import read_facts_by_month, upsert_into, write_facts_by_month
 
-    target = made_up_facts(spark, days=20)
+    target = made_up_facts(spark, days=75)
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "facts")
-    write_facts_by_date(target, path)
-    untouched_day = os.path.join(path, "date=2022-03-05")
-    before = sorted(os.listdir(untouched_day))
-    source = spark.createDataFrame([(D0, 1, 10, 99), (D0 + dt.timedelta(days=30), 3, 10, 5)], FACT_SCHEMA)
+    write_facts_by_month(target, path)
+    untouched = os.path.join(path, "month=2022-04-01")
+    before = sorted(os.listdir(untouched))
+    source = spark.createDataFrame([(D0, 1, 10, 99), (D0 + dt.timedelta(days=80), 3, 10, 5)], FACT_SCHEMA)
     upsert_into(spark, path, source)
-    once = sorted(read_facts_by_date(spark, path).collect())
+    once = sorted(read_facts_by_month(spark, path).collect())
     assert once == sorted(merge_facts(target, source).collect())
-    assert sorted(os.listdir(untouched_day)) == before
+    assert sorted(os.listdir(untouched)) == before
     upsert_into(spark, path, source)
-    assert sorted(read_facts_by_date(spark, path).collect()) == once
+    assert sorted(read_facts_by_month(spark, path).collect()) == once
