@@ -141,7 +141,9 @@ def refresh_changed_series(before: DataFrame, after: DataFrame, previous_forecas
     ``after`` and refitted; the others keep their stored arrays. The result
     equals a full recompute over ``after``.
     """
-    changed = changed_series(before, after)
+    ensure_checkpoint_dir(after)
+    # One row per changed series; pinned so both uses below read the same set.
+    changed = changed_series(before, after).checkpoint()
     panel = densify_series(after, changed, calendar(after))
     refreshed = fit_predict(labelled_features(panel)).withColumn("refreshed", F.lit(True))
     kept = previous_forecast.join(changed, list(KEYS), "left_anti").select(SHOP, ITEM, "last_date", "prediction", F.lit(False).alias("refreshed"))

@@ -21,6 +21,7 @@ from shelfcast.plans import generate as generate_plan
 from shelfcast.plans import merge as merge_plan
 from shelfcast.plans import report as report_plan
 from shelfcast.schema import HORIZON, INTERVALS
+from shelfcast.functions.rownum import ensure_checkpoint_dir
 from shelfcast.session import fresh_path
 from shelfcast.sources import events as events_src
 from shelfcast.sources import facts as facts_src
@@ -430,10 +431,15 @@ def forecast_after_merge(spark: SparkSession, d: str) -> DataFrame:
 
 def refresh_changed_series(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_path(spark, "refresh_changed_series")
-    before = merge_plan.history_facts(spark, table(d, "daily_sales"), table(d, "holdout_sales"))
-    previous = forecast_plan.forecast_facts(before)
-    previous.write.mode("overwrite").parquet(out + "/previous")
-    after = merge_plan.upsert_daily_facts(spark, [table(d, "daily_sales"), table(d, "holdout_sales")], table(d, "sale_events"), out + "/facts")
+    history = merge_plan.history_facts(spark, table(d, "daily_sales"), table(d, "holdout_sales"))
+    merge_plan.write_facts_by_month(history, out + "/facts")
+    # The upsert below rewrites months of this table in place; pin the old rows.
+    ensure_checkpoint_dir(history)
+    before = merge_plan.read_facts_by_month(spark, out + "/facts").checkpoint()
+    forecast_plan.forecast_facts(before).write.mode("overwrite").parquet(out + "/previous")
+    source = events_src.events_to_daily_facts(_events(spark, d))
+    merge_plan.upsert_into(spark, out + "/facts", source)
+    after = merge_plan.read_facts_by_month(spark, out + "/facts")
     refreshed = merge_plan.refresh_changed_series(before, after, spark.read.parquet(out + "/previous"))
     return model.forecast_long(refreshed, "refreshed")
 
