@@ -456,7 +456,7 @@ def stream_daily_facts(spark: SparkSession, d: str) -> DataFrame:
 def stream_late_event_counts(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_path(spark, "stream_late_event_counts")
     receipts.run_late_counts(spark, receipts.exact_glob(table(d, "sale_events")), out + "/counts", out + "/checkpoint")
-    return spark.read.parquet(out + "/counts")
+    return receipts.latest_counts(spark.read.parquet(out + "/counts"))
 
 
 def stream_rolling_week_totals(spark: SparkSession, d: str) -> DataFrame:

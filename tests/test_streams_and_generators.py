@@ -74,7 +74,8 @@ def test_stream_late_counts_survive_restart(spark):
     out, ckpt = os.path.join(root, "counts"), os.path.join(root, "ckpt")
     receipts.run_late_counts(spark, feed + "/part-000/*.parquet", out, ckpt)
     receipts.run_late_counts(spark, feed + "/*/*.parquet", out, ckpt)
-    got = {(r["shop"], r["local_date"]): (r["on_time"], r["late"]) for r in spark.read.parquet(out).collect()}
+    counts = receipts.latest_counts(spark.read.parquet(out))
+    got = {(r["shop"], r["local_date"]): (r["on_time"], r["late"]) for r in counts.collect()}
     # Line 4 sold at 03:00 UTC on the 21st is 22:00 on the 20th in New York.
     assert got[(10001, dt.date(2023, 11, 20))] == (3, 1)
     assert got[(1000, dt.date(2023, 11, 20))] == (1, 0)
