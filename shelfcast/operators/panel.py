@@ -69,7 +69,8 @@ def panel_grid(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL
 def densify(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL) -> DataFrame:
     """The dense panel: the grid with each cell's fact ``sale``, else 0.
 
-    ``facts`` must hold one row per cell (valid facts). Row count is
+    ``facts`` are valid facts; several rows of one cell (such as the distinct
+    valid rows of a raw load) are summed into it. Row count is
     dates x shops x items (or dates x observed pairs); densifying a dense panel
     changes nothing and the total of ``sale`` is kept.
 

@@ -15,7 +15,7 @@ from shelfcast.operators.features import labelled_features
 from shelfcast.operators.model import fit_predict, forecast_long
 from shelfcast.operators.panel import ALL, OBSERVED, densify
 from shelfcast.schema import FILL_VALUE, HORIZON, INTERVALS
-from shelfcast.sources.facts import ingest_facts
+from shelfcast.sources.facts import distinct_valid_rows, read_facts, split_valid
 
 
 def forecast_facts(
@@ -65,7 +65,11 @@ def train_and_forecast(
     ``shop, item, step, forecast_date, prediction`` are read back from the
     stored arrays, dated from the facts' last date ``T``.
     """
-    facts = ingest_facts(spark, facts_path, quarantine_path=quarantine_path)
+    raw = read_facts(spark, facts_path)
+    if quarantine_path:
+        split_valid(raw)[1].write.mode("overwrite").parquet(quarantine_path)
+    # Densifying sums each cell's distinct valid rows, which is its valid fact.
+    facts = distinct_valid_rows(raw)
     forecast = forecast_facts(facts, calendar_mode, pairs, features, horizon=horizon)
     target = out_path or prediction_path(facts_path)
     write_forecast_array(forecast, target)

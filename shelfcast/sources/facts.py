@@ -41,6 +41,16 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def distinct_valid_rows(raw: DataFrame) -> DataFrame:
+    """Complete rows with exact repeats removed (a hash aggregate, combined map-side).
+
+    Summing these rows per cell gives the valid facts; consumers that sum per
+    cell anyway (densifying) take them directly and skip one aggregation.
+    """
+    valid, _ = split_valid(raw)
+    return valid.dropDuplicates()
+
+
 def valid_facts(raw: DataFrame) -> DataFrame:
     """One row per cell with a complete row; ``sale`` sums its distinct rows.
 
