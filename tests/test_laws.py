@@ -110,3 +110,19 @@ def test_upsert_rewrites_only_touched_months_and_is_idempotent(spark):
     assert sorted(os.listdir(untouched)) == before
     upsert_into(spark, path, source)
     assert sorted(read_facts_by_month(spark, path).collect()) == once
+
+
+def test_forecast_ignores_row_order_and_partition_count(spark):
+    facts = made_up_facts(spark, days=70)
+    shuffled = facts.repartition(7).orderBy(F.rand(3))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        narrow = {(r["shop"], r["item"]): r["prediction"] for r in forecast_facts(shuffled).collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        wide = {(r["shop"], r["item"]): r["prediction"] for r in forecast_facts(facts).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert set(narrow) == set(wide)
+    for key in wide:
+        assert narrow[key] == pytest.approx(wide[key], rel=1e-9, abs=1e-9)
