@@ -51,9 +51,13 @@ def write_facts_by_month(facts: DataFrame, path: str) -> None:
     """Store a fact table partitioned by month (overwriting): the layout upserts rewrite.
 
     A month per folder keeps partitions large enough to write efficiently
-    while an upsert of a few recent days rewrites only their month(s).
+    while an upsert of a few recent days rewrites only their month(s). Range
+    partitioning on (month, date) spreads a large month over several
+    date-ordered files instead of sending it to one task.
     """
-    _with_month(facts).repartition(MONTH).sortWithinPartitions(DATE).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    _with_month(facts).repartitionByRange(MONTH, DATE).sortWithinPartitions(DATE).write.mode("overwrite").partitionBy(
+        MONTH
+    ).parquet(path)
 
 
 def read_facts_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +82,7 @@ def upsert_into(spark: SparkSession, table_path: str, source: DataFrame) -> None
     affected = stored.join(F.broadcast(touched), MONTH, "left_semi").select(*CELL, SALE)
     merged = _with_month(merge_facts(affected, incoming.select(*CELL, SALE))).checkpoint()
     (
-        merged.repartition(MONTH)
+        merged.repartitionByRange(MONTH, DATE)
         .sortWithinPartitions(DATE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
