@@ -239,3 +239,12 @@ def test_detrended_series_sum_to_zero(spark):
     dense = panel.densify(series(spark, [1, 5, 2, 8, 3, 9, 4]))
     out = features.detrend(dense).agg(F.sum("detrended")).first()[0]
     assert math.isclose(out, 0.0, abs_tol=1e-9)
+
+
+def test_forecast_array_round_trip(spark):
+    arrays = forecast_facts(panel.densify(series(spark, [3, 1, 4, 1, 5, 9, 2, 6] * 8)).select("date", "shop", "item", "sale"))
+    rows = model.forecast_long(arrays)
+    back = model.forecast_array(rows.orderBy(F.rand(5)))
+    assert [list(r["prediction"]) for r in back.collect()] == [list(r["prediction"]) for r in arrays.collect()]
+    again = model.forecast_long(back.join(arrays.select("shop", "item", "last_date"), ["shop", "item"]))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows.collect()))
