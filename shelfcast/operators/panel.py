@@ -87,9 +87,16 @@ def densify(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL) -
 
 
 def panel_gaps(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL) -> DataFrame:
-    """Grid cells without a fact, each with ``sale = 0``; gaps + facts = dense panel."""
-    grid = panel_grid(facts, calendar_mode, pairs)
-    return grid.join(facts.select(*CELL), [SHOP, ITEM, DATE], "left_anti").select(*CELL, F.lit(0).alias(SALE))
+    """Grid cells without a fact, each with ``sale = 0``; gaps + facts = dense panel.
+
+    Like :func:`densify`, the series-partitioned grid is unioned with the facts
+    shuffled by series and each cell checked in place, instead of shuffling
+    the dense grid for an anti join.
+    """
+    grid = panel_grid(facts, calendar_mode, pairs).select(*CELL, F.lit(False).alias("_fact"))
+    by_series = facts.select(*CELL, F.lit(True).alias("_fact")).repartition(series_partitions(facts), *KEYS)
+    cells = grid.unionByName(by_series).groupBy(SHOP, ITEM, DATE).agg(F.max("_fact").alias("_fact"))
+    return cells.where(~F.col("_fact")).select(*CELL, F.lit(0).alias(SALE))
 
 
 def sparsify(panel: DataFrame) -> DataFrame:
