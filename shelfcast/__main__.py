@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m shelfcast <command> ...`` or ``python -m shelfcast <command> ...``.
+"""Command line: ``python -m shelfcast <command> ...`` or ``spark-submit shelfcast/__main__.py <command> ...``.
 
 Commands:
 
