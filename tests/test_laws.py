@@ -23,6 +23,7 @@ D0 = dt.date(2022, 3, 1)
 
 
 def made_up_facts(spark, days=90, restate=None):
+    # Made-up daily sales for the test: two shops, three items, Poisson units.
     rng = np.random.default_rng(5)
     rows = []
     for shop in (1, 2):
