@@ -62,7 +62,7 @@ def test_stream_daily_facts_survives_restart(spark):
     # The last business day is still open: its deadline lies after every arrival.
     expected = sorted(tuple(r) for r in events_to_daily_facts(on_time).where("date < '2023-12-03'").collect())
     assert got == expected
-    late = spark.read.parquet(paths[1]).collect()
+    late = receipts.late_lines(spark, paths[1]).collect()
     assert [r["event_id"] for r in late] == [7]
 
 
