@@ -6,18 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
 def local_date(instant: str | Column, tz: str | Column) -> Column:
-    """Calendar date of a UTC instant on the wall clock of time zone ``tz``.
+    """Calendar date of an instant on the wall clock of time zone ``tz``.
 
-    The session time zone must be UTC, so ``from_utc_timestamp`` yields the
-    local wall-clock time whose date is the shop's business day.
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant; the day number is then taken from the shifted microseconds, so
+    the result does not depend on the session time zone.
     """
-    return F.to_date(F.from_utc_timestamp(_col(instant), _col(tz)))
+    shifted = F.unix_micros(F.from_utc_timestamp(_col(instant), _col(tz)))
+    return F.date_from_unix_date(F.floor(shifted / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def end_of_local_date(day: str | Column, tz: str | Column) -> Column:
-    """UTC instant of the midnight that ends ``day`` in time zone ``tz``."""
-    return F.to_utc_timestamp(F.date_add(_col(day), 1).cast("timestamp"), _col(tz))
+    """Instant of the midnight that ends ``day`` in time zone ``tz``.
+
+    The next day's midnight is built as wall-clock microseconds and read in
+    ``tz`` by ``to_utc_timestamp``; no session time zone is involved.
+    """
+    next_midnight = F.timestamp_micros(F.unix_date(F.date_add(_col(day), 1)).cast("long") * F.lit(_MICROS_PER_DAY))
+    return F.to_utc_timestamp(next_midnight, _col(tz))
 
 
 def late_deadline(day: str | Column, tz: str | Column, lateness_hours: int) -> Column:
