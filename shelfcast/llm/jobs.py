@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import classify, decontaminate, exact_dedup, language, near_dedup, personal_data, segmentation, token_count
+from shelfcast.llm import classify, decontaminate, exact_dedup, language, near_dedup, page_text, personal_data, segmentation, token_count
 from shelfcast.llm.tables import read_table, tokenizer_file
 
 PIECES = "piece_bpe_32k.model"
@@ -39,6 +39,11 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", _share(4, 2).alias("held_out"), "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a fifth is held out from training."""
     docs = read_table(spark, tables_dir, "documents")
