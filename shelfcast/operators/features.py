@@ -18,7 +18,7 @@ null until :func:`fill_undefined` replaces them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.schema import CELL, DATE, FILL_VALUE, GEOMETRIC_INTERVALS, HORIZON, INTERVALS, ITEM, KEYS, SALE, SHOP
@@ -151,10 +151,11 @@ def feature_vector(table: DataFrame, intervals=INTERVALS) -> DataFrame:
     return table.select(*CELL, F.array(*[F.col(f"`{n}`").cast("double") for n in names]).alias("features"))
 
 
-def feature_name_table(spark: SparkSession, intervals=INTERVALS) -> DataFrame:
-    """The feature names with their 1-based position in the vector."""
-    rows = [(i + 1, n) for i, n in enumerate(feature_names(intervals))]
-    return spark.createDataFrame(rows, "position INT, name STRING")
+def feature_name_table(table: DataFrame) -> DataFrame:
+    """The features that a feature table holds, with their 1-based position in the vector."""
+    names = [c for c in table.columns if c not in (*CELL, SALE, "target")]
+    rows = [(i + 1, n) for i, n in enumerate(names)]
+    return table.sparkSession.createDataFrame(rows, "position INT, name STRING")
 
 
 def train_score_split(labelled: DataFrame) -> DataFrame:

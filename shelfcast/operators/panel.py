@@ -105,8 +105,11 @@ def sparsify(panel: DataFrame) -> DataFrame:
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:
-    """The panel in ascending date order (range-partitioned global sort)."""
-    return panel.orderBy(DATE)
+    """The panel in ascending date order (range-partitioned global sort).
+
+    Ties are ordered by series, so that one busy date spreads over many tasks.
+    """
+    return panel.orderBy(DATE, SHOP, ITEM)
 
 
 def distinct_domains(facts: DataFrame) -> DataFrame:

@@ -52,12 +52,18 @@ def write_facts_by_month(facts: DataFrame, path: str) -> None:
 
     A month per folder keeps partitions large enough to write efficiently
     while an upsert of a few recent days rewrites only their month(s). Range
-    partitioning on (month, date) spreads a large month over several
-    date-ordered files instead of sending it to one task.
+    partitioning on (month, date, shop, item) spreads a large month, and a
+    large day, over several date-ordered files instead of sending it to one task.
     """
-    _with_month(facts).repartitionByRange(MONTH, DATE).sortWithinPartitions(DATE).write.mode("overwrite").partitionBy(
-        MONTH
-    ).parquet(path)
+    (
+        _with_month(facts)
+        .repartitionByRange(MONTH, *CELL)
+        .sortWithinPartitions(*CELL)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
 
 
 def read_facts_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -82,8 +88,8 @@ def upsert_into(spark: SparkSession, table_path: str, source: DataFrame) -> None
     affected = stored.join(F.broadcast(touched), MONTH, "left_semi").select(*CELL, SALE)
     merged = _with_month(merge_facts(affected, incoming.select(*CELL, SALE))).checkpoint()
     (
-        merged.repartitionByRange(MONTH, DATE)
-        .sortWithinPartitions(DATE)
+        merged.repartitionByRange(MONTH, *CELL)
+        .sortWithinPartitions(*CELL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)

@@ -103,9 +103,10 @@ def write_facts_by_shop(facts: DataFrame, path: str) -> None:
     """
     (
         facts.select(*_FACT_COLUMNS)
-        .repartitionByRange(SHOP, DATE)
-        .sortWithinPartitions(SHOP, DATE)
+        .repartitionByRange(SHOP, DATE, ITEM)
+        .sortWithinPartitions(SHOP, DATE, ITEM)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(SHOP)
         .parquet(path)
     )

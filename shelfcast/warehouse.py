@@ -155,7 +155,7 @@ def feature_table(spark: SparkSession, d: str) -> DataFrame:
 
 
 def feature_names(spark: SparkSession, d: str) -> DataFrame:
-    return features.feature_name_table(spark, INTERVALS)
+    return features.feature_name_table(features.feature_table(_panel(spark, d)))
 
 
 def feature_vector(spark: SparkSession, d: str) -> DataFrame:
@@ -450,7 +450,7 @@ def refresh_changed_series(spark: SparkSession, d: str) -> DataFrame:
 def stream_daily_facts(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_path(spark, "stream_daily_facts")
     receipts.run_daily_facts(spark, receipts.exact_glob(table(d, "sale_events")), out + "/facts", out + "/late", out + "/checkpoint")
-    return facts_src.read_facts(spark, out + "/facts")
+    return receipts.current_facts(spark.read.parquet(out + "/facts"))
 
 
 def stream_late_event_counts(spark: SparkSession, d: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfcast.operators import synth
 from shelfcast.schema import EVENT_SCHEMA, PARAMS_SCHEMA
 from shelfcast.sources.events import events_to_daily_facts, with_business_day
-from shelfcast.sources.facts import read_facts
 from shelfcast.streaming import receipts
 
 UTC = dt.timezone.utc
@@ -56,14 +55,59 @@ def test_stream_daily_facts_survives_restart(spark):
     # First run sees only part of the feed, the second run the rest.
     receipts.run_daily_facts(spark, feed + "/part-00[0-1]/*.parquet", *paths)
     receipts.run_daily_facts(spark, feed + "/*/*.parquet", *paths)
-    got = sorted(tuple(r) for r in read_facts(spark, paths[0]).collect())
+    got = sorted(tuple(r) for r in receipts.current_facts(spark.read.parquet(paths[0])).collect())
     batch = spark.createDataFrame(rows, EVENT_SCHEMA)
     on_time = with_business_day(batch).where("on_time").drop("local_date", "on_time")
-    # The last business day is still open: its deadline lies after every arrival.
-    expected = sorted(tuple(r) for r in events_to_daily_facts(on_time).where("date < '2023-12-03'").collect())
+    expected = sorted(tuple(r) for r in events_to_daily_facts(on_time).collect())
     assert got == expected
     late = receipts.late_lines(spark, paths[1]).collect()
-    assert [r["event_id"] for r in late] == [7]
+    assert [r["event_id"] for r in late if r["reason"] == "late"] == [7]
+
+
+def test_streams_deliver_open_days_and_out_of_order_lines(spark):
+    # Made-up lines on three days, then one that arrives hours out of order.
+    def line(event_id, day, hour, received):
+        sold = dt.datetime(2023, 11, day, hour)
+        return (event_id, 10001, 100001, 2, sold, received, "UTC", "till 1")
+
+    rows = [line(i, day, 10, dt.datetime(2023, 11, day, 10, 1)) for i, day in enumerate((1, 5, 6))]
+    rows.append(line(9, 5, 20, dt.datetime(2023, 11, 5, 20, 1)))
+    root = tempfile.mkdtemp(prefix="stream-")
+    for n, row in enumerate(rows):
+        spark.createDataFrame([row], EVENT_SCHEMA).write.parquet(os.path.join(root, "feed", f"part-{n:03d}"))
+    for runs in ("part-00[0-1]", "*"):
+        receipts.run_daily_facts(spark, f"{root}/feed/{runs}/*.parquet", f"{root}/facts", f"{root}/late", f"{root}/ckpt", files_per_trigger=1)
+        receipts.run_rolling_week(spark, f"{root}/feed/{runs}/*.parquet", f"{root}/week", f"{root}/week-ckpt", files_per_trigger=1)
+    facts = receipts.current_facts(spark.read.parquet(f"{root}/facts")).orderBy("date").collect()
+    assert [(r["date"].day, r["sale"]) for r in facts] == [(1, 2), (5, 4), (6, 2)]
+    totals = {r["window_end"].day: r["units"] for r in receipts.current_totals(spark.read.parquet(f"{root}/week")).collect()}
+    assert totals[1] == 2 and totals[5] == 6 and totals[7] == 8 and totals[8] == 6 and totals[12] == 2
+
+
+def test_partitioned_writers_overwrite_whole_tables(spark):
+    from shelfcast.plans.merge import read_facts_by_month, write_facts_by_month
+    from shelfcast.schema import FACT_SCHEMA
+    from shelfcast.sources.facts import read_facts_by_shop, write_facts_by_shop
+
+    before = [(dt.date(2023, month, 1), shop, 5, 1) for month in (1, 2) for shop in (1, 2)]
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(mode, "dynamic")
+    try:
+        for write, read in ((write_facts_by_shop, read_facts_by_shop), (write_facts_by_month, read_facts_by_month)):
+            path = os.path.join(tempfile.mkdtemp(prefix="facts-"), "table")
+            write(spark.createDataFrame(before, FACT_SCHEMA), path)
+            write(spark.createDataFrame(before[:1], FACT_SCHEMA), path)
+            assert [tuple(r) for r in read(spark, path).collect()] == before[:1]
+    finally:
+        spark.conf.unset(mode)
+
+
+def test_panel_is_sorted_by_date(spark):
+    from shelfcast.operators.panel import sort_panel
+    from shelfcast.schema import FACT_SCHEMA
+
+    rows = [(dt.date(2023, 1, 1 + i * 7 % 20), i % 3, i, 0) for i in range(60)]
+    assert [tuple(r) for r in sort_panel(spark.createDataFrame(rows, FACT_SCHEMA)).collect()] == sorted(rows)
 
 
 def test_stream_late_counts_survive_restart(spark):
