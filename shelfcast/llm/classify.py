@@ -15,7 +15,7 @@ from shelfcast.llm.linear import LinearModel, fit, indicators
 
 TRAINING_ROWS = 3000
 QUALITY_GRAMS = (3,)
-TOXICITY_GRAMS = (5,)
+TOXICITY_GRAMS = (5, 7)
 
 # Words that mark the two finer categories inside documents labelled toxic.
 CATEGORY_WORDS = {

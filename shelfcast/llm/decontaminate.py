@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfcast.llm.shingles import mix
 
@@ -165,19 +166,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in range(blocks):
         rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
-        part = docs.select("doc_id", "text").mapInArrow(_search(rows), f"doc_id {id_type}, item_id {item_type}, edits int")
+        part = docs.select("doc_id", "text").mapInArrow(_search(rows, to_arrow_type(benchmark.schema["item_id"].dataType)), f"doc_id {id_type}, item_id {item_type}, edits int")
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _search(items: list[tuple[object, str]]):
+def _search(items: list[tuple[object, str]], item_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PassageIndex(items)
         for batch in batches:
             held = [(row, i, n) for row, text in enumerate(batch.column("text")) for i, n in index.passages(text.as_py()).items()]
             doc_ids = batch.column("doc_id").take(pa.array([h[0] for h in held], pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array([index.items[h[1]][0] for h in held]), pa.array([h[2] for h in held], pa.int32())], ["doc_id", "item_id", "edits"]
+                [doc_ids, pa.array([index.items[h[1]][0] for h in held], item_type), pa.array([h[2] for h in held], pa.int32())], ["doc_id", "item_id", "edits"]
             )
 
     return search

@@ -87,7 +87,7 @@ class LanguageModel:
             for lattice, weights in lattices:
                 lattice.expected_counts(self.prob, weights, used)
             self.prob = used / used.sum(axis=0)
-            self.prob[-1] = self.prob.min()
+            self.prob[-1] = self.prob.min(initial=1.0)
         self.known: dict[str, np.ndarray] = {}
 
     def __getstate__(self) -> dict:

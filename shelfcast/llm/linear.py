@@ -13,7 +13,7 @@ import numpy as np
 from shelfcast.llm.shingles import mix
 
 BITS = 18
-EPOCHS = 12
+EPOCHS = 5
 COST = 1.0
 PIECE = 1 << 20
 _PLACE = np.random.default_rng(23).integers(1, 2**63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
