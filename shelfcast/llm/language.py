@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.lattice import SPACE, vocabulary
+from shelfcast.llm.lattice import SPACE, PieceTable, piece_table, vocabulary
 
 DOCS_PER_LANGUAGE = 500
 ROUNDS = 3
@@ -29,11 +29,10 @@ _PREDICTED = "lang_pred string, score double"
 class PieceLattices:
     """Words of one length with the piece id of every substring (-1 for none)."""
 
-    def __init__(self, words: list[str], ids: dict[str, int], longest: int):
+    def __init__(self, words: list[str], table: PieceTable, longest: int):
         self.length = len(words[0])
         self.spans = [(i, j) for j in range(1, self.length + 1) for i in range(max(0, j - longest), j)]
-        flat = [ids.get(w[i:j], -1) for w in words for i, j in self.spans]
-        self.pieces = np.array(flat, np.int32).reshape(len(words), -1)
+        self.pieces = table.find(words, self.spans)
 
     def forward(self, prob: np.ndarray) -> np.ndarray:
         """Probability of each prefix under each language; ``prob`` has a last row of tiny values for unknown characters."""
@@ -79,7 +78,7 @@ class LanguageModel:
         words = vocabulary(path)
         size = len(words.pieces) + 1
         lattices = [
-            (PieceLattices(units, words.ids, words.longest), counts[languages].to_numpy(float)[places]) for places, units in _by_length(list(counts.index))
+            (PieceLattices(units, piece_table(path), words.longest), counts[languages].to_numpy(float)[places]) for places, units in _by_length(list(counts.index))
         ]
         self.prob = np.full((size, len(languages)), 1 / size)
         for _ in range(ROUNDS):
@@ -96,7 +95,7 @@ class LanguageModel:
     def _learn(self, words: list[str]) -> None:
         pieces = vocabulary(self.path)
         for places, units in _by_length(words):
-            log = np.log(PieceLattices(units, pieces.ids, pieces.longest).forward(self.prob.astype(float))[-1]).astype(np.float32)
+            log = np.log(PieceLattices(units, piece_table(self.path), pieces.longest).forward(self.prob.astype(float))[-1]).astype(np.float32)
             self.known.update((words[at], row) for at, row in zip(places, log, strict=True))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:

@@ -6,10 +6,62 @@ import functools
 import math
 import re
 
+import numpy as np
+
 SPACE = "▁"
-# No piece joins a letter to a following space mark, a tab or a line end, so every
+# No piece joins a letter to a following space, a tab or a line end, so every
 # segmentation of a text has a boundary between these units.
-UNIT = re.compile(rf"{SPACE}*[^{SPACE}\t\n]+|{SPACE}+|[\t\n]")
+UNIT = re.compile(r" *[^ \t\n]+| +|[\t\n]")
+
+
+_SLOT_BITS = 19
+_CHARACTER = np.uint64(0x9E3779B97F4A7C15)
+# Each table of pieces places the hashes by another multiplier.
+_PLACERS = np.random.default_rng(3).integers(1, 2**63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+class PieceTable:
+    """Finds the pieces in many strings at once, through hash tables that each hold one piece a slot."""
+
+    def __init__(self, ids: dict[str, int]):
+        names = list(ids)
+        keys = np.zeros(len(names), np.uint64)
+        for length in {len(n) for n in names}:
+            rows = np.array([i for i, n in enumerate(names) if len(n) == length])
+            for column in characters([names[i] for i in rows]).T:
+                keys[rows] = (keys[rows] ^ column) * _CHARACTER
+        values, self.tables = np.array([ids[n] for n in names], np.int32), []
+        if len(set(keys.tolist())) < len(keys):
+            raise ValueError("two pieces of this vocabulary have the same hash")
+        while len(keys):
+            placer = _PLACERS[len(self.tables)]
+            slots, first = np.unique((keys * placer) >> np.uint64(64 - _SLOT_BITS), return_index=True)
+            held, found = np.zeros(1 << _SLOT_BITS, np.uint64), np.full(1 << _SLOT_BITS, -1, np.int32)
+            held[slots], found[slots] = keys[first], values[first]
+            self.tables.append((placer, held, found))
+            keys, values = np.delete(keys, first), np.delete(values, first)
+
+    def find(self, strings: list[str], spans: list[tuple[int, int]]) -> np.ndarray:
+        """Piece id, or -1, of each span of strings of one length, a row per string. Spans with one start must come by rising end."""
+        columns = np.ascontiguousarray(characters(strings).T)
+        found = np.full((len(spans), len(strings)), -1, np.int32)
+        hashed: dict[int, tuple[int, np.ndarray]] = {}
+        for k, (start, end) in enumerate(spans):
+            at, key = hashed.get(start, (start, np.zeros(len(strings), np.uint64)))
+            for column in columns[at:end]:
+                key = (key ^ column) * _CHARACTER
+            hashed[start] = end, key
+            for placer, held, ids in self.tables:
+                slot = (key * placer) >> np.uint64(64 - _SLOT_BITS)
+                match = held[slot] == key
+                found[k, match] = ids[slot[match]]
+        return np.ascontiguousarray(found.T)
+
+
+def characters(strings: list[str]) -> np.ndarray:
+    """Code points of strings of one length, a row per string, raised by one."""
+    data = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return data.reshape(len(strings), -1).astype(np.uint64) + np.uint64(1)
 
 
 class Vocabulary:
@@ -24,7 +76,7 @@ class Vocabulary:
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = {*self.byte_ids, *(i for i in range(size) if model.is_control(i) or model.is_unknown(i))}
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
-        if any(len(UNIT.findall(p)) > 1 for p in self.ids):
+        if any(len(UNIT.findall(p.replace(SPACE, " "))) > 1 for p in self.ids):
             raise ValueError("a piece of this vocabulary crosses a word boundary")
         scores = [model.get_score(i) for i in range(size)]
         # Merge-rank scores are whole numbers; by Zipf's law a piece's frequency falls as one over its rank.
@@ -32,9 +84,19 @@ class Vocabulary:
         self.log_prob = [-math.log(10 - s) if ranked else s for s in scores]
         self.byte_log_prob = min(self.log_prob) - 1
         self.longest = max(map(len, self.ids))
+        # What each piece stands for in a text.
+        self.meaning = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for value, i in enumerate(self.byte_ids):
+            self.meaning[i] = bytes((value,))
 
 
 @functools.lru_cache(maxsize=4)
 def vocabulary(path: str) -> Vocabulary:
     """The vocabulary at a path, loaded once per process."""
     return Vocabulary(path)
+
+
+@functools.lru_cache(maxsize=4)
+def piece_table(path: str) -> PieceTable:
+    """The pieces of the vocabulary at a path for lookups of many words, built once per process."""
+    return PieceTable(vocabulary(path).ids)

@@ -8,92 +8,177 @@ row's key, so a retried task and a later run give the same pieces.
 
 from __future__ import annotations
 
-import math
-import random
-from array import array
-from bisect import bisect
+import functools
+import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.lattice import SPACE, UNIT, Vocabulary, vocabulary
+from shelfcast.llm.lattice import SPACE, UNIT, PieceTable, Vocabulary, vocabulary
+from shelfcast.llm.shingles import mix
 
-CACHED_UNITS = 250_000
-CACHED_LENGTH = 48
+CACHED_OPTIONS = 6_000_000
+TEXT_CHARS = 1_000_000
+BLOCK = 512
 
-# Marks a character that is spelled in bytes where a piece id is expected.
-SPELLED = (1 << 24) - 1
-# The options for the last piece before each end position of a unit, end after
-# end: running sums of their probabilities, their start and id packed into one
-# number, and where each end's options begin. Flat arrays keep a cached unit small.
-Options = tuple[array, array, array]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+class _Columns:
+    """Arrays of equal length that grow together."""
+
+    def __init__(self, *types: type):
+        self.size, self.columns = 0, [np.empty(1 << 16, t) for t in types]
+
+    def append(self, *new: np.ndarray) -> None:
+        end = self.size + len(new[0])
+        if end > len(self.columns[0]):
+            self.columns = [np.concatenate((c, np.empty(end, c.dtype))) for c in self.columns]
+        for column, values in zip(self.columns, new, strict=True):
+            column[self.size : end] = values
+        self.size = end
 
 
 class Sampler:
-    """Draws segmentations of texts; ``temperature`` above 1 spreads them, below 1 sharpens them."""
+    """Draws segmentations of texts; ``temperature`` above 1 spreads them, below 1 sharpens them.
+
+    Each position inside a distinct unit of text is a node. Its options are the
+    pieces that can end there, with their running shares and the node where
+    each begins. All nodes' options lie in common arrays, so that the next piece
+    is drawn for many units at once.
+    """
 
     def __init__(self, words: Vocabulary, temperature: float = 1.0):
         self.words = words
-        self.prob = [math.exp(p / temperature) for p in words.log_prob]
-        self.byte_prob = math.exp(words.byte_log_prob / temperature)
-        self.known: dict[str, Options] = {}
-
-    def _options(self, unit: str) -> Options:
-        find, prob, longest = self.words.ids.get, self.prob, self.words.longest
-        reached, sums, packed, begins = [1.0], [], [], [0]
-        for end in range(1, len(unit) + 1):
-            total, piece = 0.0, None
-            for start in range(end - longest if end > longest else 0, end):
-                piece = find(unit[start:end])
-                if piece is not None:
-                    total += reached[start] * prob[piece]
-                    sums.append(total)
-                    packed.append(start << 24 | piece)
-            if piece is None:
-                # The character itself has no piece.
-                total += reached[end - 1] * self.byte_prob ** len(unit[end - 1].encode("utf-8", "surrogatepass"))
-                sums.append(total)
-                packed.append(end - 1 << 24 | SPELLED)
-            reached.append(total)
-            begins.append(len(sums))
-            if total < 1e-150:
+        self.prob = np.exp(np.array(words.log_prob) / temperature)
+        self.byte_prob = np.exp(words.byte_log_prob / temperature)
+        # Keyed by plain text, where a literal space mark has no piece and is spelled in bytes.
+        self.table = PieceTable({p.replace(SPACE, " "): i for p, i in words.ids.items()})
+        self._forget()
+
+    def _forget(self) -> None:
+        self.last_node: dict[str, int] = {}
+        self.options, self.nodes = _Columns(np.float32, np.int32, np.int32), _Columns(np.int32)
+
+    def _learn(self, units: list[str]) -> None:
+        """Forward filtering of units of one length: the share of every piece that can end at each position."""
+        length, longest = len(units[0]), self.words.longest
+        first = self.nodes.size + length * np.arange(len(units))[:, None]
+        reached = np.ones((len(units), length + 1))
+        for low in range(0, length, BLOCK):
+            ends = range(low + 1, min(length, low + BLOCK) + 1)
+            spans = [(start, end) for end in ends for start in range(max(0, end - longest), end)]
+            origin = spans[0][0]
+            pieces = self.table.find([u[origin : ends[-1]] for u in units], [(i - origin, j - origin) for i, j in spans])
+            shares, counts, at = np.zeros(pieces.shape, np.float32), np.empty((len(units), len(ends)), np.int32), 0
+            for end in ends:
+                start = max(0, end - longest)
+                here = slice(at, at + end - start)
+                at = here.stop
+                found = pieces[:, here]
+                mass = np.where(found >= 0, reached[:, start:end] * self.prob[found], 0.0)
+                for row in np.flatnonzero(found[:, -1] < 0):
+                    # A character without a piece is spelled; it is noted as a negative code point.
+                    found[row, -1] = -2 - ord(units[row][end - 1])
+                    mass[row, -1] = reached[row, end - 1] * self.byte_prob ** len(units[row][end - 1].encode("utf-8", "surrogatepass"))
+                running = np.cumsum(mass, axis=1)
+                total = running[:, -1:]
+                shares[:, here] = running / total
+                counts[:, end - low - 1] = (found != -1).sum(axis=1)
                 # Only ratios within the longest piece's reach matter, so long units never underflow.
-                reached[-longest:] = [r * 1e150 for r in reached[-longest:]]
-        return array("d", sums), array("q", packed), array("l", begins)
+                reached[:, end] = 1.0
+                reached[:, start:end] = np.minimum(reached[:, start:end] / total, 1e250)
+            possible = pieces != -1
+            begins = np.array([i for i, _ in spans])
+            self.nodes.append(self.options.size + np.cumsum(counts).astype(np.int32) - counts.ravel())
+            self.options.append(shares[possible], pieces[possible], np.where(begins > 0, first + begins - 1, -1)[possible])
+        self.last_node.update(zip(units, (first[:, 0] + length - 1).tolist(), strict=True))
+
+    def _nodes_of(self, units: list[str]) -> np.ndarray:
+        by_length: dict[int, list[str]] = {}
+        for unit in sorted(set(units) - self.last_node.keys()):
+            by_length.setdefault(len(unit), []).append(unit)
+        for length, new in by_length.items():
+            together = max(1, 20_000 // length) if length <= BLOCK else 1
+            for i in range(0, len(new), together):
+                self._learn(new[i : i + together])
+        return np.fromiter(map(self.last_node.__getitem__, units), np.int64, len(units))
+
+    def encode_all(self, texts: list[str], seeds: list[str]) -> list[np.ndarray]:
+        """Ids of one sampled segmentation of each text."""
+        if self.options.size > CACHED_OPTIONS:
+            self._forget()
+        units = [UNIT.findall(f" {t}") for t in texts]
+        sizes = np.array([len(u) for u in units])
+        node = self._nodes_of([u for found in units for u in found])
+        # A unit's draws depend on its text's seed and its place in the text alone.
+        place = np.arange(len(node)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        seed = np.array([int.from_bytes(hashlib.blake2b(s.encode(), digest_size=8).digest()) for s in seeds], np.uint64)
+        state = mix(np.repeat(seed, sizes) + place.astype(np.uint64) * _STEP)
+        (shares, pieces, begins), (first_option,) = self.options.columns, self.nodes.columns
+        unit, steps, drawn = np.arange(len(node)), np.zeros(len(node), np.int64), []
+        while len(unit):
+            state = mix(state + _STEP)
+            # The last option's share is 1, which no draw reaches.
+            draw = (state >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
+            option = first_option[node]
+            beyond = np.flatnonzero(shares[option] <= draw)
+            while len(beyond):
+                option[beyond] += 1
+                beyond = beyond[shares[option[beyond]] <= draw[beyond]]
+            drawn.append((unit, pieces[option]))
+            steps[unit] += 1
+            node = begins[option]
+            going = node >= 0
+            unit, node, state = unit[going], node[going], state[going]
+        ends = np.cumsum(steps)
+        ids = np.empty(steps.sum(), np.int32)
+        for step, (unit, piece) in enumerate(drawn):
+            ids[ends[unit] - 1 - step] = piece
+        return [self._spelled(x) for x in np.split(ids, ends[np.cumsum(sizes)[:-1] - 1])]
+
+    def _spelled(self, ids: np.ndarray) -> np.ndarray:
+        """Replace characters without a piece by the pieces of their bytes."""
+        unknown = ids < 0
+        if not unknown.any():
+            return ids
+        spelling = [chr(-2 - i).encode("utf-8", "surrogatepass") for i in ids[unknown].tolist()]
+        lengths = np.ones(len(ids), np.int64)
+        lengths[unknown] = [len(s) for s in spelling]
+        longer = np.repeat(ids, lengths)
+        longer[longer < 0] = np.array(self.words.byte_ids, np.int32)[np.frombuffer(b"".join(spelling), np.uint8)]
+        return longer
 
     def encode(self, text: str, seed: str) -> list[int]:
         """Ids of one sampled segmentation."""
-        draw, known, out = random.Random(seed).random, self.known, []
-        # A literal space mark is spelled in bytes, so that decoding can tell it from a space.
-        for part in f" {text}".split(SPACE):
-            if out:
-                out += [self.words.byte_ids[b] for b in SPACE.encode()]
-            for unit in UNIT.findall(part.replace(" ", SPACE)):
-                options = known.get(unit)
-                if options is None:
-                    options = self._options(unit)
-                    if len(unit) <= CACHED_LENGTH:
-                        if len(known) >= CACHED_UNITS:
-                            known.clear()
-                        known[unit] = options
-                sums, packed, begins = options
-                end, pieces = len(unit), []
-                while end:
-                    first, last = begins[end - 1], begins[end] - 1
-                    end, piece = divmod(packed[bisect(sums, draw() * sums[last], first, last)], 1 << 24)
-                    pieces.append(piece)
-                    if piece == SPELLED:
-                        pieces[-1:] = [self.words.byte_ids[b] for b in reversed(unit[end].encode("utf-8", "surrogatepass"))]
-                out += reversed(pieces)
-        return out
+        return self.encode_all([text], [seed])[0].tolist()
 
 
 def decode(ids: list[int], words: Vocabulary) -> str:
     """The text that any of its segmentations stands for."""
-    of_byte = {i: b for b, i in enumerate(words.byte_ids)}
-    data = b"".join(bytes((of_byte[i],)) if i in of_byte else words.pieces[i].replace(SPACE, " ").encode() for i in ids)
-    return data.decode("utf-8", "surrogatepass")[1:]
+    return b"".join(map(words.meaning.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+
+
+@functools.lru_cache(maxsize=2)
+def _sampler(model_path: str, temperature: float) -> Sampler:
+    """One sampler per process, so that a worker's next task finds known units."""
+    return Sampler(vocabulary(model_path), temperature)
+
+
+def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Runs of rows with about a million characters at most, unless one text has more."""
+    start, chars, texts = 0, 0, []
+    for row, text in enumerate(batch.column("text")):
+        text = text.as_py() or ""
+        if texts and chars + len(text) > TEXT_CHARS:
+            yield batch.slice(start, len(texts)), texts
+            start, chars, texts = row, 0, []
+        texts.append(text)
+        chars += len(text)
+    if texts:
+        yield batch.slice(start, len(texts)), texts
 
 
 def sample_pieces(docs: DataFrame, model_path: str, temperature: float = 1.0) -> DataFrame:
@@ -108,29 +193,16 @@ def sample_pieces(docs: DataFrame, model_path: str, temperature: float = 1.0) ->
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(model_path)
-        sampler = Sampler(words, temperature)
+        sampler = _sampler(model_path, temperature)
         for batch in batches:
-            for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids, exact = [], []
-                for doc_id, text in zip(rows.column("doc_id"), rows.column("text"), strict=True):
-                    text = text.as_py() or ""
-                    pieces = sampler.encode(text, str(doc_id.as_py()))
-                    ids.append(pa.array(pieces, pa.int32()))
-                    exact.append(decode(pieces, words) == text)
-                lengths = [len(x) for x in ids]
-                offsets = pa.array([0, *_running(lengths)], pa.int32())
-                column = pa.ListArray.from_arrays(offsets, pa.concat_arrays(ids))
+            for rows, texts in _bounded(batch):
+                ids = sampler.encode_all(texts, [str(i) for i in rows.column("doc_id").to_pylist()])
+                exact = [decode(x.tolist(), sampler.words) == t for x, t in zip(ids, texts, strict=True)]
+                lengths = np.array([len(x) for x in ids])
+                column = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), column, pa.array(lengths, pa.int32()), pa.array(exact, pa.bool_())], ["doc_id", "pieces", "n_pieces", "lossless"]
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, pieces array<int>, n_pieces int, lossless boolean")
-
-
-def _running(lengths: list[int]) -> Iterator[int]:
-    total = 0
-    for n in lengths:
-        total += n
-        yield total
