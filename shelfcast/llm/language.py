@@ -32,7 +32,8 @@ class PieceLattices:
     def __init__(self, words: list[str], table: PieceTable, longest: int):
         self.length = len(words[0])
         self.spans = [(i, j) for j in range(1, self.length + 1) for i in range(max(0, j - longest), j)]
-        self.pieces = table.find(words, self.spans)
+        ending = table.ending(words, longest)
+        self.pieces = np.stack([ending[:, j - 1, i - j] for i, j in self.spans], axis=1)
 
     def forward(self, prob: np.ndarray) -> np.ndarray:
         """Probability of each prefix under each language; ``prob`` has a last row of tiny values for unknown characters."""

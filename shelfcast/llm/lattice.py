@@ -31,6 +31,7 @@ class PieceTable:
             for column in characters([names[i] for i in rows]).T:
                 keys[rows] = (keys[rows] ^ column) * _CHARACTER
         values, self.tables = np.array([ids[n] for n in names], np.int32), []
+        self.crowded = np.zeros(1 << _SLOT_BITS, bool)
         if len(set(keys.tolist())) < len(keys):
             raise ValueError("two pieces of this vocabulary have the same hash")
         while len(keys):
@@ -40,22 +41,30 @@ class PieceTable:
             held[slots], found[slots] = keys[first], values[first]
             self.tables.append((placer, held, found))
             keys, values = np.delete(keys, first), np.delete(values, first)
-
-    def find(self, strings: list[str], spans: list[tuple[int, int]]) -> np.ndarray:
-        """Piece id, or -1, of each span of strings of one length, a row per string. Spans with one start must come by rising end."""
-        columns = np.ascontiguousarray(characters(strings).T)
-        found = np.full((len(spans), len(strings)), -1, np.int32)
-        hashed: dict[int, tuple[int, np.ndarray]] = {}
-        for k, (start, end) in enumerate(spans):
-            at, key = hashed.get(start, (start, np.zeros(len(strings), np.uint64)))
-            for column in columns[at:end]:
-                key = (key ^ column) * _CHARACTER
-            hashed[start] = end, key
-            for placer, held, ids in self.tables:
-                slot = (key * placer) >> np.uint64(64 - _SLOT_BITS)
-                match = held[slot] == key
-                found[k, match] = ids[slot[match]]
-        return np.ascontiguousarray(found.T)
+            if len(self.tables) == 1:
+                # Only strings that fall on these slots need the later tables.
+                self.crowded[(keys * placer) >> np.uint64(64 - _SLOT_BITS)] = True
+
+    def ending(self, strings: list[str], longest: int) -> np.ndarray:
+        """Piece ids, or -1, by string, end position and start; the last axis holds the ``longest`` starts before each end, the nearest last."""
+        columns = characters(strings)
+        length = columns.shape[1]
+        found = np.full((*columns.shape, longest), -1, np.int32)
+        key = np.zeros(columns.shape, np.uint64)
+        for size in range(1, min(longest, length) + 1):
+            key = (key[:, : length - size + 1] ^ columns[:, size - 1 :]) * _CHARACTER
+            rest, ids = None, np.empty(0)
+            for placer, held, values in self.tables:
+                sought = key if rest is None else key[rest]
+                slot = (sought * placer) >> np.uint64(64 - _SLOT_BITS)
+                match = held[slot] == sought
+                if rest is None:
+                    ids = np.where(match, values[slot], -1)
+                    rest = np.nonzero(self.crowded[slot] & ~match)
+                else:
+                    ids[rest] = np.where(match, values[slot], ids[rest])
+            found[:, size - 1 :, -size] = ids
+        return found
 
 
 def characters(strings: list[str]) -> np.ndarray:

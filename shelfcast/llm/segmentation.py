@@ -68,32 +68,27 @@ class Sampler:
         first = self.nodes.size + length * np.arange(len(units))[:, None]
         reached = np.ones((len(units), length + 1))
         for low in range(0, length, BLOCK):
-            ends = range(low + 1, min(length, low + BLOCK) + 1)
-            spans = [(start, end) for end in ends for start in range(max(0, end - longest), end)]
-            origin = spans[0][0]
-            pieces = self.table.find([u[origin : ends[-1]] for u in units], [(i - origin, j - origin) for i, j in spans])
-            shares, counts, at = np.zeros(pieces.shape, np.float32), np.empty((len(units), len(ends)), np.int32), 0
-            for end in ends:
+            high, origin = min(length, low + BLOCK), max(0, low - longest)
+            pieces = self.table.ending([u[origin:high] for u in units], longest)[:, low - origin :]
+            chance = np.where(pieces >= 0, self.prob[pieces], 0.0)
+            for row, at in zip(*np.nonzero(pieces[:, :, -1] < 0), strict=True):
+                # A character without a piece is spelled; it is noted as a negative code point.
+                pieces[row, at, -1] = -2 - ord(units[row][low + at])
+                chance[row, at, -1] = self.byte_prob ** len(units[row][low + at].encode("utf-8", "surrogatepass"))
+            possible, shares = pieces != -1, np.zeros(pieces.shape, np.float32)
+            for end in range(low + 1, high + 1):
                 start = max(0, end - longest)
-                here = slice(at, at + end - start)
-                at = here.stop
-                found = pieces[:, here]
-                mass = np.where(found >= 0, reached[:, start:end] * self.prob[found], 0.0)
-                for row in np.flatnonzero(found[:, -1] < 0):
-                    # A character without a piece is spelled; it is noted as a negative code point.
-                    found[row, -1] = -2 - ord(units[row][end - 1])
-                    mass[row, -1] = reached[row, end - 1] * self.byte_prob ** len(units[row][end - 1].encode("utf-8", "surrogatepass"))
-                running = np.cumsum(mass, axis=1)
+                before = reached[:, start:end]
+                running = np.cumsum(before * chance[:, end - low - 1, start - end :], axis=1)
                 total = running[:, -1:]
-                shares[:, here] = running / total
-                counts[:, end - low - 1] = (found != -1).sum(axis=1)
+                shares[:, end - low - 1, start - end :] = running / total
                 # Only ratios within the longest piece's reach matter, so long units never underflow.
-                reached[:, end] = 1.0
-                reached[:, start:end] = np.minimum(reached[:, start:end] / total, 1e250)
-            possible = pieces != -1
-            begins = np.array([i for i, _ in spans])
-            self.nodes.append(self.options.size + np.cumsum(counts).astype(np.int32) - counts.ravel())
-            self.options.append(shares[possible], pieces[possible], np.where(begins > 0, first + begins - 1, -1)[possible])
+                np.minimum(before / total, 1e250, out=before)
+            counts = possible.sum(axis=2, dtype=np.int32).ravel()
+            begins = first[:, :, None] + np.arange(low, high)[None, :, None] - np.arange(longest, 0, -1)
+            begins[np.broadcast_to((np.arange(low + 1, high + 1)[:, None] == np.arange(longest, 0, -1)), begins.shape)] = -1
+            self.nodes.append(self.options.size + np.cumsum(counts, dtype=np.int32) - counts)
+            self.options.append(shares[possible], pieces[possible], begins[possible])
         self.last_node.update(zip(units, (first[:, 0] + length - 1).tolist(), strict=True))
 
     def _nodes_of(self, units: list[str]) -> np.ndarray:

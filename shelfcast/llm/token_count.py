@@ -12,6 +12,7 @@ each distinct word is encoded once.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -68,6 +69,8 @@ class TokenCounter:
     """Counts tokens with the tokenizer file at ``path``; ``words_apart`` says that it drops white space first."""
 
     def __init__(self, path: str, words_apart: bool):
+        # Spark runs a task per core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words_apart = Tokenizer.from_file(path), words_apart
