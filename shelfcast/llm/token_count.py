@@ -25,7 +25,7 @@ SPACES = re.compile(r"[ \t\r\n]+")
 
 
 def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
-    """Tokens of a text, encoding at most a chunk at a time."""
+    """Tokens of a text, encoding a chunk and its overlap at a time, and more only where neighbours do not agree."""
 
     def tokens(start: int, end: int) -> list[tuple[int, int, int]]:
         found = tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -37,19 +37,20 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVE
         shared = overlap
         while True:
             start = max(0, end - shared)
-            reach = min(len(text), max(end, start + chunk))
+            # Every piece goes on beyond the end by at least its overlap, so wide ones stay few.
+            reach = min(len(text), end + max(chunk, shared))
             following = tokens(start, reach)
             joint = splice(current, following)
             if joint or start == 0:
                 break
             shared *= 2
         if not joint:
-            # No boundary is stable: encode everything up to the new end at once.
-            total, current = 0, tokens(0, reach)
+            # No boundary is stable, and the piece holds everything up to the new end.
+            total, current = 0, following
         else:
             total += joint[0]
             current = following[joint[1] :]
-        end = reach if reach > end else min(len(text), end + chunk)
+        end = reach
     return total + len(current)
 
 

@@ -190,6 +190,17 @@ def test_token_counts_equal_the_library(odd, documents):
         assert token_count.count_in_chunks(library, text, 700, 10) == len(library.encode(text, add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("filler", [" ", "\n", "=", "-"])
+@pytest.mark.parametrize(("start", "end", "size"), [(16_001, 33_001, 70_000), (32_767, 70_001, 140_001), (301, 100_001, 150_000)])
+def test_huge_texts_with_long_runs_are_counted_to_their_end(filler, start, end, size):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file(jobs.WORD_PIECES)
+    text = (LONG[:start] + filler * (end - start) + LONG[start:])[:size]
+    expected = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    assert token_count.TokenCounter(path, True).count([text]) == [expected]
+
+
 def test_language_of_held_out_documents(spark, odd):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = jobs.document_language(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out")
