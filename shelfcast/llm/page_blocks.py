@@ -13,11 +13,19 @@ BLOCK_TAGS = frozenset(
     "summary table tbody td tfoot th thead title tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = r"script|style|noscript|template|textarea|svg"
+HIDDEN = "script style noscript template textarea svg".split()
+# Their content is plain characters, so without an end tag they take the rest of the page.
+RAW = frozenset(("script", "style", "textarea"))
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|</?[a-z!?][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})(?=[\s/>]|\Z)|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|</?[a-z!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
+TAG_REST = re.compile(r"(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>|[^>]*>?")
+HIDDEN_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in HIDDEN}
+# A drawing also ends where the page's own elements go on, unless it embeds them.
+HIDDEN_ENDS["svg"] = re.compile(
+    r"<foreignobject\b.*?</svg\s*>|</svg\s*>|(?=<(?:blockquote|body|center|d[dlt]|div|h[1-6]|hr|li|menu|ol|p|pre|table|ul)[\s/>])", re.DOTALL | re.IGNORECASE
+)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
 
@@ -37,10 +45,26 @@ class _Open:
     names: tuple[str, ...] = field(default=())
 
 
+def _after_hidden(page: str, tag: str, at: int, unclosed: set[str]) -> int:
+    """Where the page goes on after a hidden element whose name ends at ``at``; ``unclosed`` collects tags without a further end."""
+    inside = TAG_REST.match(page, at).end()
+    if tag == "svg":
+        if page.endswith("/>", at, inside):
+            return inside
+        at = inside
+    if tag not in unclosed:
+        end = HIDDEN_ENDS[tag].search(page, at)
+        if end:
+            return end.end()
+        unclosed.add(tag)
+    return len(page) if tag in RAW else inside
+
+
 def blocks(page: str | None) -> list[Block]:
     """The non-empty text blocks of a page in order, with character references decoded and white space collapsed."""
     page, found, pieces, linked, in_link, at = page or "", [], [], 0, False, 0
     stack: list[_Open] = []
+    unclosed: set[str] = set()
 
     def finish() -> None:
         nonlocal linked
@@ -50,12 +74,12 @@ def blocks(page: str | None) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for mark in MARKUP.finditer(page):
+    while mark := MARKUP.search(page, at):
         if mark.start() > at:
             text = html.unescape(page[at : mark.start()])
             pieces.append(text)
             linked += len(text) * in_link
-        at = mark.end()
+        at = _after_hidden(page, mark[1].lower(), mark.end(), unclosed) if mark[1] else mark.end()
         closing, tag, attributes = mark[2], (mark[3] or "").lower(), mark[4] or ""
         if tag == "br":
             pieces.append(" ")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from shelfcast.llm.page_blocks import blocks
 from shelfcast.llm.page_text import block_vectors, extract_main_text, generated_page, trained_labeller
@@ -37,3 +38,31 @@ def test_labeller_on_unseen_layouts():
 def test_blocks_keep_text_and_path():
     found = blocks('<div id="main"><p>a<b>b</b> c<ul><li>x<li>y</ul>tail')
     assert [b.text for b in found] == ["ab c", "x", "y", "tail"] and ".main" in found[0].path
+
+
+@pytest.mark.parametrize(
+    "icon",
+    [
+        '<svg class="icon" viewBox="0 0 9 9"/>',
+        "<SVG />",
+        '<svg viewBox="0 0 9 9"><path d="M0 0"/>',
+        "<svg><title>hidden</title></svg>",
+        "<svg><foreignObject><p>hidden</p></foreignObject></svg>",
+        "<svg-icon></svg-icon>",
+        "<noscript>",
+        '<template id="t">',
+        "<script>hidden</script>",
+    ],
+)
+def test_text_after_hidden_elements_stays(icon):
+    for later in ("", "<svg><text>hidden</text></svg>"):
+        assert [b.text for b in blocks(f"<p>one</p>{icon}<p>two</p>{later}<p>three</p>")] == ["one", "two", "three"]
+
+
+def test_unclosed_raw_text_hides_the_rest():
+    for tag in ("script", "style", "textarea"):
+        assert [b.text for b in blocks(f"<p>one</p><{tag}>var a = 1;<p>two</p>")] == ["one"]
+
+
+def test_many_unclosed_elements_are_read_once():
+    assert len(blocks("<template><noscript><svg><p>x</p>" * 20_000)) == 20_000
