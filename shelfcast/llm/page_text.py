@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from shelfcast.llm.page_blocks import Block, blocks
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 20
-INPUT = PATH_SIZE + WORD_SIZE + 4
-TRAINING_PAGES, BATCH, PASSES = 1200, 40, 8
-VECTOR_WORDS = 40
+INPUT = 2 * PATH_SIZE + WORD_SIZE + 4
+TRAINING_PAGES, BATCH, PASSES = 1600, 40, 8
 
 _random = np.random.default_rng(31)
 _PATH_VECTORS = _random.normal(0, 1, (4096, PATH_SIZE)).astype(np.float32)
@@ -45,15 +44,21 @@ def _slot(name: str) -> int:
     return zlib.crc32(name.encode("utf-8", "surrogatepass")) % 4096
 
 
+@functools.lru_cache(maxsize=10_000)
+def _path_vector(path: tuple[str, ...]) -> np.ndarray:
+    """The elements around a block, and apart from them their class names, so many names do not drown an element."""
+    distinct = sorted(set(path))
+    sides = [[_slot(n) for n in distinct if n.startswith(".") == named] for named in (False, True)]
+    return np.concatenate([_PATH_VECTORS[side].sum(axis=0) / max(1, len(side)) ** 0.5 for side in sides])
+
+
 def block_vectors(page: list[Block]) -> np.ndarray:
     """One input row per block: element path, words, length, links, punctuation and place."""
     rows = np.zeros((len(page), INPUT), np.float32)
     for i, block in enumerate(page):
-        path = [_slot(n) for n in block.path[-24:]]
-        words = [_slot(w) for w in block.text[:400].lower().split()[:VECTOR_WORDS]]
-        if path:
-            rows[i, :PATH_SIZE] = _PATH_VECTORS[path].sum(axis=0) / 3
-        rows[i, PATH_SIZE : PATH_SIZE + WORD_SIZE] = _WORD_VECTORS[words].sum(axis=0) / (4 * len(words) ** 0.5)
+        words = [_slot(w) for w in block.text.lower().split()]
+        rows[i, : 2 * PATH_SIZE] = _path_vector(block.path)
+        rows[i, 2 * PATH_SIZE : 2 * PATH_SIZE + WORD_SIZE] = _WORD_VECTORS[words].sum(axis=0) / (4 * len(words) ** 0.5)
         n = len(block.text)
         rows[i, -4:] = np.log1p(n) / 4, block.linked / n, min(1.0, 20 * sum(block.text.count(c) for c in ".,;") / n), i / len(page)
     return rows
@@ -175,6 +180,11 @@ def generated_page(random: np.random.Generator) -> tuple[list[Block], np.ndarray
     def named(tag: str, names: str, share: float) -> str:
         return f'<{tag} class="{random.choice(names.split())}">' if random.random() < share else f"<{tag}>"
 
+    def nested(inner: str) -> str:
+        for _ in range(random.integers(1, 9) if random.random() < 0.3 else 0):
+            inner = f'<div class="{words(1, 9)}">{inner}</div>'
+        return inner
+
     def around() -> str:
         tag = str(random.choice(list(AROUND)))
         inner = []
@@ -182,7 +192,7 @@ def generated_page(random: np.random.Generator) -> tuple[list[Block], np.ndarray
             item, text = random.choice(["li", "p", "div", "span", ""]), words(1, 40 if random.random() < 0.4 else 6)
             text = f'<a href="#">{text}</a>' if random.random() < 0.5 else text
             inner.append(f"<{item}>{text}</{item}>" if item else text)
-        return named(tag, AROUND[tag], 1.0 if tag in ("div", "section") else 0.4) + "".join(inner) + f"</{tag}>"
+        return named(tag, AROUND[tag], 1.0 if tag in ("div", "section") else 0.4) + nested("".join(inner)) + f"</{tag}>"
 
     def article() -> str:
         parts = []
@@ -194,10 +204,10 @@ def generated_page(random: np.random.Generator) -> tuple[list[Block], np.ndarray
             if random.random() < 0.05:
                 parts.append(around())
         tag = str(random.choice(["article", "main", "div", "section"], p=[0.5, 0.15, 0.25, 0.1]))
-        return named(tag, ARTICLE, 1.0 if tag in ("div", "section") else 0.3) + "".join(parts) + f"</{tag}>"
+        return named(tag, ARTICLE, 1.0 if tag in ("div", "section") else 0.3) + nested("".join(parts)) + f"</{tag}>"
 
     before, after = ("".join(around() for _ in range(random.integers(0, 4))) for _ in range(2))
-    page = blocks(f"<html><head><title>{words(1, 9)}</title></head><body>{before}{article()}{after}</body></html>")
+    page = blocks(f"<html><head><title>{words(1, 9)}</title></head><body>{nested(before + article() + after)}</body></html>")
     return page, np.array([b.text in wanted for b in page], float)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shelfcast.llm.page_blocks import blocks
-from shelfcast.llm.page_text import block_vectors, extract_main_text, generated_page, trained_labeller
+from shelfcast.llm.page_blocks import Block, blocks
+from shelfcast.llm.page_text import block_vectors, extract_main_text, generated_page, main_texts, trained_labeller
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><p>no</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>
@@ -66,3 +66,24 @@ def test_unclosed_raw_text_hides_the_rest():
 
 def test_many_unclosed_elements_are_read_once():
     assert len(blocks("<template><noscript><svg><p>x</p>" * 20_000)) == 20_000
+
+
+@pytest.mark.parametrize("around", ["footer", "aside", "nav", pytest.param("section", marks=pytest.mark.xfail(reason="one class name among thirty others is not enough"))])
+def test_outer_elements_count_in_deeply_nested_layouts(around):
+    names = "mt 4 px 2 flex items center justify between grid cols gap text sm font medium rounded shadow lg bg white w full max auto".split()
+
+    def nested(inner: str) -> str:
+        for i in range(6):
+            inner = f'<div class="{" ".join(names[(5 * i + j) % len(names)] for j in range(6))}">{inner}</div>'
+        return inner
+
+    article = "".join(f"<p>The birds came back in spring number {i}, and the trees were green again.</p>" for i in range(4))
+    other = "<p>We sell old maps and other things here, all year.</p><p>Call the shop.</p>"
+    page = f'<body><article><h1>Birds</h1>{nested(article)}</article><{around} class="comments">{nested(other)}</{around}></body>'
+    text = main_texts([page], trained_labeller())[0]
+    assert text.startswith("Birds\n\nThe birds") and text.count("spring") == 4 and "maps" not in text and "shop" not in text
+
+
+def test_every_word_of_a_block_counts():
+    first, second = (block_vectors([Block("word " * 200 + end, ("p",))]) for end in ("birds", "trees"))
+    assert not np.array_equal(first, second)
