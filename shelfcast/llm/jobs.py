@@ -10,9 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import classify, decontaminate, exact_dedup, language, near_dedup, page_text, personal_data, segmentation, token_count
+from shelfcast.llm import (
+    alignment,
+    classify,
+    decontaminate,
+    exact_dedup,
+    language,
+    near_dedup,
+    packing,
+    page_text,
+    personal_data,
+    segmentation,
+    token_count,
+)
 from shelfcast.llm.tables import read_table, tokenizer_file
 
+BYTE_PIECES = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 WORD_PIECES = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -82,3 +95,13 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as a reproducible sampled segmentation."""
     return segmentation.sample_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file(PIECES))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 1,024 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_PIECES))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_PIECES), tokenizer_file(PIECES))
