@@ -56,40 +56,47 @@ class _Search:
 
     def __init__(self, have: list[int], effort: int):
         self.have, self.effort, self.capacity = list(have), effort, len(have) - 1
+        self.lengths = sum(1 << length for length, n in enumerate(have) if n)  # those still available, as bits
         self.total = sum(length * n for length, n in enumerate(have))
         self.best = best_fit(have)
         # No packing has fewer bins than the tokens need, or than there are pieces over half a bin.
         self.least = max(-(-self.total // self.capacity), sum(have[self.capacity // 2 + 1 :]))
 
+    def _take(self, length: int) -> None:
+        self.have[length] -= 1
+        if not self.have[length]:
+            self.lengths ^= 1 << length
+
+    def _give_back(self, length: int) -> None:
+        self.have[length] += 1
+        self.lengths |= 1 << length
+
     def _exact(self, need: int, longest: int) -> Iterator[list[int]]:
         """Sets of available pieces, longest first, that fill ``need`` exactly."""
         if need == 0:
             yield []
             return
-        for length in range(min(need, longest), 0, -1):
+        length = min(need, longest) + 1
+        while self.effort > 0 and (shorter := self.lengths & ((1 << length) - 1)):
             self.effort -= 1
-            if self.effort <= 0:
-                return
-            if self.have[length]:
-                self.have[length] -= 1
-                for rest in self._exact(need - length, length):
-                    self.have[length] += 1
-                    yield [length, *rest]
-                    self.have[length] -= 1
-                self.have[length] += 1
+            length = shorter.bit_length() - 1
+            self._take(length)
+            for rest in self._exact(need - length, length):
+                self._give_back(length)
+                yield [length, *rest]
+                self._take(length)
+            self._give_back(length)
 
     def _dominated(self, filling: list[int], left: int) -> bool:
-        """Whether one longer piece could take the place of one or two in the filling."""
-        spare = list(self.have)
+        """Whether another piece fits too, or a longer one could take the place of one or two in the filling."""
         for length in filling:
-            spare[length] -= 1
-        if any(spare[1 : left + 1]):
-            return True
-        singles = set(filling)
-        if left and any(any(spare[a + 1 : a + left + 1]) for a in singles):
-            return True
-        pairs = {a + b for i, a in enumerate(filling[:16]) for b in filling[i + 1 : 16]}
-        return any(any(spare[p : p + left + 1]) for p in pairs)
+            self._take(length)
+        spare, within = self.lengths, (1 << (left + 1)) - 1
+        for length in filling:
+            self._give_back(length)
+        some = filling[:8]
+        pairs = (x + y for i, x in enumerate(some) for y in some[i + 1 :])
+        return bool(spare & within) or any(spare >> (x + 1) & (within >> 1) for x in some) or any(spare >> p & within for p in pairs)
 
     def _fillings(self, room: int, waste: int) -> Iterator[tuple[int, list[int]]]:
         """Undominated ways to fill ``room`` that leave ``waste`` at most, fullest first."""
@@ -99,42 +106,38 @@ class _Search:
                     yield left, filling
 
     def run(self) -> list[list[int]]:
-        open_bins: list[tuple[int, Iterator]] = []
-        chosen: list[tuple[int, list[int]]] = []
-        pieces = sum(self.have)
+        """The bins of the best packing found."""
+        bins: list[tuple[int, Iterator]] = []  # the largest piece of each bin and the ways left to fill it
+        chosen: list[tuple[int, list[int]]] = []  # the filling of each bin but perhaps the last, with the room it leaves
+        wasted = 0
         while len(self.best) > self.least and self.effort > 0:
-            if len(open_bins) == len(chosen):
-                if pieces == 0:
-                    self.best = [[b[0], *filling] for b, (_, filling) in zip(open_bins, chosen, strict=True)]
-                else:
-                    largest = next(x for x in range(self.capacity, 0, -1) if self.have[x])
-                    self.have[largest] -= 1
-                    pieces -= 1
-                    allowed = (len(self.best) - 1) * self.capacity - self.total - sum(left for left, _ in chosen)
-                    open_bins.append((largest, self._fillings(self.capacity - largest, allowed)))
-            if len(open_bins) == len(chosen):
-                # Everything is placed: go on with the last bin's next filling.
-                pieces += self._undo(chosen)
-            found = next(open_bins[-1][1], None)
-            wasted = sum(left for left, _ in chosen) + (found[0] if found else 0)
-            if found and len(self.best) * self.capacity - self.total - wasted >= self.capacity:
+            allowed = (len(self.best) - 1) * self.capacity - self.total
+            if len(bins) == len(chosen) and self.lengths:
+                largest = self.lengths.bit_length() - 1
+                self._take(largest)
+                bins.append((largest, self._fillings(self.capacity - largest, allowed - wasted)))
+            elif len(bins) == len(chosen):
+                self.best = [[largest, *filling] for (largest, _), (_, filling) in zip(bins, chosen, strict=True)]
+                wasted -= self._undo(chosen)
+                continue
+            found = next(bins[-1][1], None)
+            if found and wasted + found[0] <= allowed:
                 for length in found[1]:
-                    self.have[length] -= 1
-                pieces -= len(found[1])
+                    self._take(length)
+                wasted += found[0]
                 chosen.append(found)
                 continue
-            self.have[open_bins.pop()[0]] += 1
-            pieces += 1
-            if not open_bins:
+            self._give_back(bins.pop()[0])
+            if not bins:
                 break
-            pieces += self._undo(chosen)
+            wasted -= self._undo(chosen)
         return self.best
 
     def _undo(self, chosen: list[tuple[int, list[int]]]) -> int:
-        filling = chosen.pop()[1]
+        left, filling = chosen.pop()
         for length in filling:
-            self.have[length] += 1
-        return len(filling)
+            self._give_back(length)
+        return left
 
 
 def fill_bins(lengths: np.ndarray, capacity: int = CAPACITY, effort: int = EFFORT) -> tuple[np.ndarray, np.ndarray]:
