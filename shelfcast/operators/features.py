@@ -18,6 +18,8 @@ null until :func:`fill_undefined` replaces them.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ _AGG = {
 
 _INTEGRAL_STATS = ("sum", "min", "max")
 
+# Detrended values that differ by no more than this are taken as equal.
+NOISE = 1e-9
+
 
 def series_window() -> Window:
     """The one window every feature uses: a series in date order."""
@@ -145,6 +150,35 @@ def labelled_features(panel: DataFrame, intervals=INTERVALS, fill=FILL_VALUE, ho
     return fill_undefined(raw, feature_names(intervals), fill)
 
 
+def with_detrended_features(panel: DataFrame, intervals=INTERVALS, fill=FILL_VALUE, horizon: int = HORIZON) -> DataFrame:
+    """Add each series' ``trend`` line and the model input of what is left without it.
+
+    The features and the target are those of :func:`labelled_features` over the
+    detrended values; their names start with ``detrended_``. Subtracting a line
+    leaves rounding noise where values are equal, so a frame whose values lie
+    within ``NOISE`` of each other has no shape. All windows share the series'
+    partitions and order.
+    """
+    lines = detrend_columns(panel)
+    value = "detrended"
+    names = feature_names(intervals)
+    columns = [*cumulative_columns(value), *lag_columns(intervals, value), *rolling_columns(intervals, value)]
+    raw = lines.select("*", *[c.alias(detrended_name(n)) for c, n in zip(columns, names, strict=True)], target_column(horizon, value).alias(detrended_name("target")))
+
+    def shaped(name: str) -> Column:
+        frame = name.rsplit("_", 1)[0]
+        low, high = (F.col(detrended_name(f"{frame}_{s}")) for s in ("min", "max"))
+        return F.when(high - low > NOISE, F.col(detrended_name(name)))
+
+    shapes = {detrended_name(n): shaped(n) for n in names if n.endswith(("_skew", "_kurt"))}
+    return fill_undefined(raw.withColumns(shapes), [detrended_name(n) for n in names], fill).drop(value)
+
+
+def detrended_name(feature: str) -> str:
+    """Column of a feature of the detrended values."""
+    return f"detrended_{feature}"
+
+
 def feature_vector(table: DataFrame, intervals=INTERVALS) -> DataFrame:
     """Pack the filled features of each row into one ``ARRAY<DOUBLE>``."""
     names = feature_names(intervals)
@@ -166,21 +200,82 @@ def train_score_split(labelled: DataFrame) -> DataFrame:
 def geometric_interval_features(panel: DataFrame, intervals=GEOMETRIC_INTERVALS, fill=FILL_VALUE) -> DataFrame:
     """Lag and rolling features over many look-backs, one row per (panel row, look-back).
 
-    All look-backs are computed in one Window pass and then unpivoted with
-    ``stack`` (no extra shuffle); undefined values are filled as in the
-    feature table. Sliding frames cost O(d) per row; for the longest
-    look-back (512 days) the built-in aggregates measured faster than exact
-    DECIMAL power sums over growing frames, so they are kept.
+    A frame of ``d`` days back is as expensive as ``d`` rows when every row's
+    frame is summed anew. The moments of a long frame are instead merged from
+    two adjacent frames of half its length, so each doubling of the look-back
+    costs one step per row (see :func:`_look_backs`). ``intervals`` are powers
+    of two. Undefined values are filled as in the feature table.
     """
-    wide = panel.select(*CELL, SALE, *lag_columns(intervals), *rolling_columns(intervals))
-    names = [f"{d}_day_lag" for d in intervals] + [f"{d}_day_rolling_{s}" for d in intervals for s in STATS]
-    wide = fill_undefined(wide, names, fill)
-    parts = []
-    for d in intervals:
-        parts.append(f"{int(d)}, `{d}_day_lag`, " + ", ".join(f"`{d}_day_rolling_{s}`" for s in STATS))
-    cols = "look_back, lag, " + ", ".join(f"rolling_{s}" for s in STATS)
-    stacked = wide.selectExpr(*CELL, SALE, f"stack({len(intervals)}, {', '.join(parts)}) AS ({cols})")
-    return stacked.select(*CELL, F.col("look_back").cast("int").alias("look_back"), SALE, "lag", *[f"rolling_{s}" for s in STATS])
+    schema = (
+        f"{DATE} DATE, {SHOP} BIGINT, {ITEM} BIGINT, look_back INT, {SALE} INT, lag INT, "
+        + ", ".join(f"rolling_{s} {'BIGINT' if s == 'sum' else 'INT' if s in _INTEGRAL_STATS else 'DOUBLE'}" for s in STATS)
+    )
+    return panel.select(*CELL, SALE).groupBy(*KEYS).applyInArrow(_look_backs(tuple(intervals), fill), schema)
+
+
+def _look_backs(intervals: tuple[int, ...], fill: float):
+    """Build the per-series function; self-contained so executors can unpickle it."""
+    largest = 2**62
+
+    def merged(a: tuple, b: tuple) -> tuple:
+        """Count, sum, second to fourth central moment, least and greatest value of two frames together."""
+        (n, s, a2, a3, a4, low, high), (m, t, b2, b3, b4, other_low, other_high) = a, b
+        both = np.maximum(n + m, 1)
+        # An empty frame has no mean; its distance then has no weight.
+        apart = np.where((n > 0) & (m > 0), t / np.maximum(m, 1) - s / np.maximum(n, 1), 0.0)
+        second = a2 + b2 + apart**2 * n * m / both
+        third = a3 + b3 + apart**3 * n * m * (n - m) / both**2 + 3 * apart * (n * b2 - m * a2) / both
+        fourth = (
+            a4
+            + b4
+            + apart**4 * n * m * (n * n - n * m + m * m) / both**3
+            + 6 * apart**2 * (n * n * b2 + m * m * a2) / both**2
+            + 4 * apart * (n * b3 - m * a3) / both
+        )
+        return n + m, s + t, second, third, fourth, np.minimum(low, other_low), np.maximum(high, other_high)
+
+    def earlier(frame: tuple, days: int) -> tuple:
+        """The frames that ended some days before; empty where the series had not begun."""
+        empty = (0, 0, 0.0, 0.0, 0.0, largest, -largest)
+        return tuple(np.concatenate((np.full(min(days, len(c)), e, c.dtype), c[: max(0, len(c) - days)])) for c, e in zip(frame, empty))
+
+    def series(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        sale = rows["sale"].to_numpy().astype(np.int64)
+        day = rows["date"].cast(pa.int32()).to_numpy()
+        at = day - day[0]
+        # One place per calendar day; days without a row stay empty.
+        frame = tuple(np.full(at[-1] + 1, e) for e in (0, 0, 0.0, 0.0, 0.0, largest, -largest))
+        for column, value in ((0, 1), (1, sale), (5, sale), (6, sale)):
+            frame[column][at] = value
+        single, length, parts = frame, 1, []
+        for look_back in sorted(intervals):
+            while length < look_back:
+                frame, length = merged(frame, earlier(frame, length)), 2 * length
+            n, total, second, third, fourth, low, high = (c[at] for c in merged(frame, earlier(single, look_back)))
+            varied = high > low
+            spread = np.where(varied, second, 1.0)
+            variance = np.where(n > 1, second / np.maximum(n - 1, 1), fill)
+            lag = np.full(len(sale), int(fill))
+            lag[look_back:] = sale[: max(0, len(sale) - look_back)]
+            found = {
+                "look_back": np.full(len(sale), look_back),
+                "sale": sale,
+                "lag": lag,
+                "rolling_sum": total,
+                "rolling_mean": total / n,
+                "rolling_min": low,
+                "rolling_max": high,
+                "rolling_std": np.where(n > 1, np.sqrt(variance), fill),
+                "rolling_var": variance,
+                "rolling_skew": np.where(varied, np.sqrt(n) * third / spread**1.5, fill),
+                "rolling_kurt": np.where(varied, n * fourth / spread**2 - 3, fill),
+            }
+            types = {k: pa.float64() if v.dtype == np.float64 else pa.int64() if k == "rolling_sum" else pa.int32() for k, v in found.items()}
+            parts.append(pa.table([*(rows[c] for c in ("date", "shop", "item")), *(pa.array(v, types[k]) for k, v in found.items())], ["date", "shop", "item", *found]))
+        return pa.concat_tables(parts)
+
+    return series
 
 
 def fill_with_training_mean(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
@@ -205,7 +300,12 @@ def fill_with_training_mean(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
 
 
 def detrend(panel: DataFrame) -> DataFrame:
-    """Remove each series' least-squares line over day numbers from its sales.
+    """Panel rows with each series' least-squares line over day numbers and the sales without it."""
+    return detrend_columns(panel).select(*CELL, SALE, "trend", "detrended")
+
+
+def detrend_columns(panel: DataFrame) -> DataFrame:
+    """Add ``trend`` and ``detrended`` to a panel, keeping its other columns.
 
     Slope and intercept come from window aggregates over the whole series
     (``regr_slope``/``regr_intercept`` are plain covariance ratios), so the
@@ -213,20 +313,11 @@ def detrend(panel: DataFrame) -> DataFrame:
     distinct date has slope 0 and its mean as trend.
     """
     whole = Window.partitionBy(*KEYS)
-    day = F.unix_date(DATE).cast("double")
-    y = F.col(SALE).cast("double")
-    with_day = panel.select(*CELL, SALE, day.alias("_x"), y.alias("_y"))
+    with_day = panel.select("*", F.unix_date(DATE).cast("double").alias("_x"), F.col(SALE).cast("double").alias("_y"))
     slope = F.coalesce(F.covar_pop("_y", "_x").over(whole) / F.nullif(F.var_pop("_x").over(whole), F.lit(0.0)), F.lit(0.0))
-    fitted = with_day.select(
-        *CELL,
-        SALE,
-        "_x",
-        slope.alias("_b"),
-        F.avg("_x").over(whole).alias("_mx"),
-        F.avg("_y").over(whole).alias("_my"),
-    )
+    fitted = with_day.select("*", slope.alias("_b"), F.avg("_x").over(whole).alias("_mx"), F.avg("_y").over(whole).alias("_my"))
     trend = F.col("_my") + F.col("_b") * (F.col("_x") - F.col("_mx"))
-    return fitted.select(*CELL, SALE, trend.alias("trend"), (F.col(SALE) - trend).alias("detrended"))
+    return fitted.select(*panel.columns, trend.alias("trend"), (F.col(SALE) - trend).alias("detrended"))
 
 
 # SQL statements of the feature jobs, for cross-checking with an engine whose
