@@ -5,41 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.schema import DATE, HORIZON, ITEM, KEYS, SALE, SHOP
+from shelfcast.operators.model import forecast_long
+from shelfcast.operators.panel import series_pairs
+from shelfcast.schema import DATE, HORIZON, KEYS, SALE
 
 
-def _steps(horizon: int) -> F.Column:
-    return F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+def naive_mean_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each series' mean daily sale over the dense panel, repeated for every step.
 
-
-def naive_mean_forecast(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each series' mean daily sale over its panel, repeated for every step.
-
-    The dense panel gives every series the full calendar, so the series' own
-    last date is the panel's last date T; step k is dated T + k.
+    The panel's zeros add nothing to a sum, so the mean is the series' fact
+    total over the number of observed dates and no panel is built. Step k is
+    dated T + k, where T is the last fact date.
     """
-    stats = panel.groupBy(*KEYS).agg(F.avg(SALE).alias("prediction"), F.max(DATE).alias("_last"))
-    rows = stats.select(SHOP, ITEM, "_last", "prediction", _steps(horizon))
-    return rows.select(SHOP, ITEM, F.col("step").cast("int"), F.date_add("_last", "step").alias("forecast_date"), "prediction")
+    span = facts.agg(F.countDistinct(DATE).alias("_days"), F.max(DATE).alias("_last"))
+    totals = facts.groupBy(*KEYS).agg(F.sum(F.col(SALE).cast("long")).alias("_units"))
+    series = series_pairs(facts).join(totals, list(KEYS), "left").crossJoin(F.broadcast(span))
+    mean = F.coalesce(F.col("_units"), F.lit(0)) / F.col("_days")
+    return forecast_long(series.select(*KEYS, F.col("_last").alias("last_date"), F.array_repeat(mean, horizon).alias("prediction")))
 
 
-def seasonal_naive_forecast(panel: DataFrame, horizon: int = HORIZON, season: int = 7) -> DataFrame:
+def seasonal_naive_forecast(facts: DataFrame, horizon: int = HORIZON, season: int = 7) -> DataFrame:
     """Repeat each series' last ``season`` days: step k takes the sale on
-    ``T - season + ((k - 1) mod season) + 1``, 0 when that date precedes the panel.
+    ``T - season + ((k - 1) mod season) + 1``, 0 when there is none.
 
-    Only the last ``season`` days of the panel are read back (a filter against
-    the broadcast last date), then spread over the steps with an explode.
+    Only the facts of those days are grouped, into one short array per series.
     """
-    bounds = panel.agg(F.max(DATE).alias("_last"))
-    series = panel.select(*KEYS).distinct()
-    grid = series.crossJoin(F.broadcast(bounds)).select(SHOP, ITEM, "_last", _steps(horizon))
-    source_day = F.date_add(F.date_sub("_last", season), ((F.col("step") - 1) % season) + 1)
-    grid = grid.select(SHOP, ITEM, "step", F.date_add("_last", "step").alias("forecast_date"), source_day.alias(DATE))
-    recent = panel.crossJoin(F.broadcast(bounds)).where(F.col(DATE) > F.date_sub("_last", season)).select(SHOP, ITEM, DATE, SALE)
-    joined = grid.join(recent, [SHOP, ITEM, DATE], "left")
-    return joined.select(
-        SHOP, ITEM, F.col("step").cast("int"), "forecast_date", F.coalesce(F.col(SALE), F.lit(0)).cast("double").alias("prediction")
-    )
+    span = facts.agg(F.max(DATE).alias("_last"))
+    back = F.datediff("_last", DATE)
+    recent = facts.crossJoin(F.broadcast(span)).where(back < season)
+    days = F.array(*[F.coalesce(F.sum(F.when(back == season - 1 - i, F.col(SALE))), F.lit(0)).cast("double") for i in range(season)])
+    series = series_pairs(facts).join(recent.groupBy(*KEYS).agg(days.alias("_days")), list(KEYS), "left").crossJoin(F.broadcast(span))
+    sold = F.coalesce(F.col("_days"), F.array_repeat(F.lit(0.0), season))
+    repeated = F.slice(F.flatten(F.array_repeat(sold, -(-horizon // season))), 1, horizon)
+    return forecast_long(series.select(*KEYS, F.col("_last").alias("last_date"), repeated.alias("prediction")))
 
 
 # SQL statements of the baselines and their holdout scores, for cross-checking.

@@ -21,33 +21,41 @@ Forecasts are direct: the k-th of the last ``horizon`` rows predicts the date
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.schema import DATE, HORIZON, INTERVALS, ITEM, KEYS, SHOP
-from shelfcast.operators.features import feature_names
+from shelfcast.operators.features import NOISE, detrended_name, feature_names
 
 RCOND = 1e-10
+# Detrended values carry rounding noise, so more singular values count as zero.
+DETRENDED_RCOND = 1e-7
 
 _ARRAY_SCHEMA = "shop BIGINT, item BIGINT, last_day INT, prediction ARRAY<DOUBLE>"
 _COEF_SCHEMA = "shop BIGINT, item BIGINT, n_train BIGINT, rank INT, intercept DOUBLE, coefficients ARRAY<DOUBLE>"
 
 
-def _series_fitter(features: list[str], horizon: int, output: str, key_names: list[str]):
-    """Build the per-series function; self-contained so executors can unpickle it."""
+def _series_fitter(features: list[str], horizon: int, output: str, key_names: list[str], rcond: float = RCOND, noise: float = 0.0, label: str = "target"):
+    """Build the per-series function; self-contained so executors can unpickle it.
+
+    Features that spread by no more than ``noise`` count as constant.
+    """
 
     def _solve(x_train: np.ndarray, y_train: np.ndarray):
         """Standardised minimum-norm least squares; returns (mu, scale, beta, y_mean, rank)."""
         mu = x_train.mean(axis=0)
         centred = x_train - mu
         constant = (x_train.max(axis=0) - x_train.min(axis=0)) == 0
-        centred[:, constant] = 0.0
         scale = centred.std(axis=0)
-        scale[constant | (scale == 0)] = 1.0
+        constant |= scale <= noise
+        centred[:, constant] = 0.0
+        scale[constant] = 1.0
         y_mean = float(y_train.mean())
-        beta, _, rank, _ = np.linalg.lstsq(centred / scale, y_train - y_mean, rcond=RCOND)
+        beta, _, rank, _ = np.linalg.lstsq(centred / scale, y_train - y_mean, rcond=rcond)
         return mu, scale, constant, beta, y_mean, int(rank)
 
     empty_columns = key_names + (
@@ -59,7 +67,7 @@ def _series_fitter(features: list[str], horizon: int, output: str, key_names: li
         if len(pdf) <= horizon:
             return pd.DataFrame(columns=empty_columns)
         x = pdf[features].to_numpy(dtype="float64")
-        target = pdf["target"].to_numpy(dtype="float64")
+        target = pdf[label].to_numpy(dtype="float64")
         train = ~np.isnan(target)
         mu, scale, constant, beta, y_mean, rank = _solve(x[train], target[train])
         key = {k: [pdf[k].iloc[0]] for k in key_names}
@@ -89,7 +97,7 @@ def _series_fitter(features: list[str], horizon: int, output: str, key_names: li
     return fit
 
 
-def _model_input(labelled: DataFrame, features: list[str], extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def _model_input(labelled: DataFrame, features: list[str], extra_keys: tuple[str, ...] = (), more: tuple[F.Column, ...] = ()) -> DataFrame:
     # Only the columns the fit reads cross into Python.
     return labelled.select(
         *extra_keys,
@@ -98,6 +106,7 @@ def _model_input(labelled: DataFrame, features: list[str], extra_keys: tuple[str
         F.unix_date(DATE).alias("_day"),
         *[F.col(f"`{f}`").cast("double").alias(f) for f in features],
         F.col("target").cast("double").alias("target"),
+        *more,
     )
 
 
@@ -122,6 +131,105 @@ def fit_predict(
     return fitted.select(*key_names, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
+def _detrended_fitter(intervals, horizon: int):
+    """Build the function that fits a detrended series and adds its line, carried on past the last date, to the forecast."""
+    names = [detrended_name(n) for n in feature_names(intervals)]
+    fit = _series_fitter(names, horizon, "forecast", list(KEYS), DETRENDED_RCOND, NOISE, detrended_name("target"))
+
+    def fit_and_add_line(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = fit(pdf)
+        if len(found):
+            ends = pdf.sort_values("_day")[["_day", "trend"]].to_numpy(dtype="float64")[[0, -1]]
+            slope = (ends[1, 1] - ends[0, 1]) / (ends[1, 0] - ends[0, 0])
+            line = ends[1, 1] + slope * np.arange(1, horizon + 1)
+            found["prediction"] = [(np.array(found["prediction"].iloc[0]) + line).tolist()]
+        return found
+
+    return fit_and_add_line
+
+
+def _detrended_input(intervals) -> tuple[F.Column, ...]:
+    names = [detrended_name(n) for n in [*feature_names(intervals), "target"]]
+    return F.col("trend"), *[F.col(f"`{n}`").cast("double").alias(n) for n in names]
+
+
+def fit_predict_detrended(labelled: DataFrame, intervals=INTERVALS, horizon: int = HORIZON) -> DataFrame:
+    """Forecast arrays like :func:`fit_predict`, from what a series is without its trend line.
+
+    ``labelled`` comes from :func:`~shelfcast.operators.features.with_detrended_features`.
+    The fit tolerates the rounding noise of real-valued series.
+    """
+    rows = labelled.select(*KEYS, F.unix_date(DATE).alias("_day"), *_detrended_input(intervals))
+    fitted = rows.groupBy(*KEYS).applyInPandas(_detrended_fitter(intervals, horizon), _ARRAY_SCHEMA)
+    return fitted.select(*KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
+
+
+def fit_predict_both(labelled: DataFrame, intervals=INTERVALS, horizon: int = HORIZON) -> DataFrame:
+    """Forecast arrays of the model and of its detrended form, one row per ``method`` and series, from one group per series."""
+    names = feature_names(intervals)
+    fits = {"model": _series_fitter(names, horizon, "forecast", list(KEYS)), "detrended": _detrended_fitter(intervals, horizon)}
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([f(pdf).assign(method=name) for name, f in fits.items()])
+
+    rows = _model_input(labelled, names, more=_detrended_input(intervals))
+    fitted = rows.groupBy(*KEYS).applyInPandas(fit, _ARRAY_SCHEMA + ", method STRING")
+    return fitted.select("method", *KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
+
+
+def fit_predict_at_cutoffs(labelled: DataFrame, cutoffs: list[dt.date], intervals=INTERVALS, horizon: int = HORIZON) -> DataFrame:
+    """Forecast arrays as :func:`fit_predict` would give them from the rows up to each cut-off.
+
+    ``labelled`` has the full panel's features and target and ``_first``, the
+    date from which a series belongs to the panel. A series' rows stay in one
+    group. Its training rows at one cut-off are those of the cut-off before and
+    some more, so the triangular factor of a QR decomposition takes in just the
+    new rows. With a column of ones in front, the factor's remaining part is that
+    of the centred features, from which the standardised fit follows.
+    Returns ``cutoff, shop, item, prediction``.
+    """
+    names = feature_names(intervals)
+    days = sorted((c - dt.date(1970, 1, 1)).days for c in cutoffs)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_day", kind="stable")
+        day, x, y = (pdf[c].to_numpy(dtype="float64") for c in ("_day", names, "target"))
+        first, found = pdf["_first"].max(), []
+        middle = x[: max(1, len(x) - horizon)].mean(axis=0)
+        x = x - middle
+        factor, done = np.empty((0, len(names) + 2)), 0
+        for cutoff in days:
+            seen = int(np.searchsorted(day, cutoff, "right"))
+            n = seen - horizon
+            if cutoff < first or n <= 0:
+                continue
+            new = np.column_stack((np.ones(n - done), x[done:n], y[done:n]))
+            factor, done = np.linalg.qr(np.vstack((factor, new)), mode="r"), n
+            mean, rest = factor[0, 1:] / factor[0, 0], factor[1 : len(names) + 1, 1:]
+            constant = x[:n].max(axis=0) == x[:n].min(axis=0)
+            scale = np.sqrt((factor[1:, 1:-1] ** 2).sum(axis=0) / n)
+            scale[constant] = 1.0
+            beta = np.linalg.lstsq(np.where(constant, 0.0, rest[:, :-1] / scale), rest[:, -1], rcond=RCOND)[0]
+            scored = np.where(constant, 0.0, (x[n:seen] - mean[:-1]) / scale)
+            found.append((cutoff, (scored @ beta + mean[-1]).tolist()))
+        return pd.DataFrame(
+            {
+                "cutoff_day": [c for c, _ in found],
+                **{k: [pdf[k].iloc[0]] * len(found) for k in KEYS},
+                "prediction": [p for _, p in found],
+            }
+        )
+
+    rows = labelled.select(
+        *KEYS,
+        F.unix_date(DATE).alias("_day"),
+        F.unix_date("_first").alias("_first"),
+        *[F.col(f"`{n}`").cast("double").alias(n) for n in [*names, "target"]],
+    )
+    fitted = rows.groupBy(*KEYS).applyInPandas(fit, "cutoff_day INT, shop BIGINT, item BIGINT, prediction ARRAY<DOUBLE>")
+    return fitted.select(F.date_from_unix_date("cutoff_day").alias("cutoff"), *KEYS, "prediction")
+
+
 def fit_coefficients(labelled: DataFrame, features: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
     """Per series: training rows, numerical rank, intercept and feature coefficients.
 

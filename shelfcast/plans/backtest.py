@@ -14,14 +14,13 @@ from shelfcast.operators.features import (
     fill_undefined,
     lag_columns,
     rolling_columns,
-    series_window,
     target_column,
 )
-from shelfcast.operators.model import fit_predict, forecast_long
+from shelfcast.operators.model import fit_predict_at_cutoffs, forecast_long
 from shelfcast.operators.panel import calendar, series_partitions
 from shelfcast.schema import CELL, DATE, HORIZON, INTERVALS, ITEM, KEYS, SALE, SHOP
 
-_EMPTY = "cutoff DATE, shop BIGINT, item BIGINT, mae DOUBLE, mse DOUBLE, n_scored BIGINT"
+_EMPTY = "shop BIGINT, item BIGINT, step INT, forecast_date DATE, prediction DOUBLE, cutoff DATE, actual INT"
 
 
 def cutoffs_of(last: dt.date, origins: int, horizon: int) -> list[dt.date]:
@@ -29,30 +28,25 @@ def cutoffs_of(last: dt.date, origins: int, horizon: int) -> list[dt.date]:
     return [last - dt.timedelta(days=horizon * j) for j in range(1, origins + 1)]
 
 
-def backtest(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, intervals=INTERVALS) -> DataFrame:
-    """Per cut-off and series: MAE, MSE and scored steps of a forecast made at the cut-off.
+def backtest_pairs(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, intervals=INTERVALS) -> DataFrame:
+    """Every step of the forecasts made at past cut-offs, with its actual.
 
     Each cut-off trains exactly as a forecast run on the facts dated up to it
     would: its own observed calendar, and all pairs of the shops and items
-    that had sold by then; step k is dated ``cutoff + k`` and scored against
-    the facts of that date (0 if none) while it is not after the last fact
-    date L.
+    that had sold by then; step k is dated ``cutoff + k`` and paired with the
+    facts of that date (0 if none) while it is not after the last fact date L.
 
     Every feature looks only backwards, so a row's features are the same in
     the full panel and in any history that contains the row. The panel is
-    therefore densified and featured once; each row then fans out to the
-    cut-offs whose history contains it (explode of at most ``origins``
-    copies), where the label is kept only if the row it comes from is inside
-    that history too. One grouped-map fit per (cut-off, series) follows in the
-    same partitions. L is read once from the data so the cut-offs become
-    literals.
+    therefore densified and featured once, and one group per series fits all
+    cut-offs. L is read once from the data so the cut-offs become literals.
+    Returns ``shop, item, step, forecast_date, prediction, cutoff, actual``.
     """
     last = facts.agg(F.max(DATE)).first()[0]
     if last is None:
         return facts.sparkSession.createDataFrame([], _EMPTY)
     cutoffs = cutoffs_of(last, origins, horizon)
-    latest = max(cutoffs)
-    history = facts.where(F.col(DATE) <= F.lit(latest))
+    history = facts.where(F.col(DATE) <= F.lit(max(cutoffs)))
 
     # A pair joins a cut-off's panel once its shop and its item have both sold.
     shops = history.groupBy(SHOP).agg(F.min(DATE).alias("_shop_first"))
@@ -64,26 +58,13 @@ def backtest(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, interva
     panel = zeros.unionByName(by_series).groupBy(SHOP, ITEM, DATE).agg(
         F.sum(SALE).cast("int").alias(SALE), F.max("_first").alias("_first")
     )
+    featured = panel.select("_first", *CELL, *cumulative_columns(), *lag_columns(intervals), *rolling_columns(intervals), target_column(horizon))
+    forecast = fit_predict_at_cutoffs(fill_undefined(featured, feature_names(intervals)), cutoffs, intervals, horizon)
+    followed = facts.where(F.col(DATE) > F.lit(min(cutoffs)))
+    return attach_actuals(forecast_long(forecast.withColumn("last_date", F.col("cutoff")), "cutoff"), followed)
 
-    names = feature_names(intervals)
-    featured = fill_undefined(
-        panel.select(
-            *CELL,
-            SALE,
-            "_first",
-            *cumulative_columns(),
-            *lag_columns(intervals),
-            *rolling_columns(intervals),
-            target_column(horizon),
-            F.lead(DATE, horizon).over(series_window()).alias("_target_date"),
-        ),
-        names,
-    )
-    owners = F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: (c >= F.col(DATE)) & (c >= F.col("_first")))
-    fanned = featured.select("*", F.explode(owners).alias("cutoff"))
-    labelled = fanned.withColumn("target", F.when(F.col("_target_date") <= F.col("cutoff"), F.col("target")))
 
-    forecast = fit_predict(labelled, names, horizon, extra_keys=("cutoff",)).withColumn("last_date", F.col("cutoff"))
-    scored = attach_actuals(forecast_long(forecast, "cutoff"), facts)
-    errors = series_errors(scored, extra_keys=("cutoff",))
+def backtest(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, intervals=INTERVALS) -> DataFrame:
+    """Per cut-off and series: MAE, MSE and scored steps of a forecast made at the cut-off (see :func:`backtest_pairs`)."""
+    errors = series_errors(backtest_pairs(facts, origins, horizon, intervals), extra_keys=("cutoff",))
     return errors.select("cutoff", SHOP, ITEM, "mae", "mse", "n_scored")

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import baselines, evaluate, features, model, panel, profile, report, synth
 from shelfcast.plans import backtest as backtest_plan
+from shelfcast.plans import catalog, intervals
 from shelfcast.plans import evaluate as evaluate_plan
 from shelfcast.plans import forecast as forecast_plan
 from shelfcast.plans import generate as generate_plan
 from shelfcast.plans import merge as merge_plan
+from shelfcast.plans import methods as methods_plan
 from shelfcast.plans import report as report_plan
 from shelfcast.schema import HORIZON, INTERVALS
 from shelfcast.functions.rownum import ensure_checkpoint_dir
@@ -218,12 +220,32 @@ def lineitem_forecast(spark: SparkSession, d: str) -> DataFrame:
     return model.forecast_long(forecast_plan.forecast_facts(_lineitem_panel(spark, d)))
 
 
+def forecast_detrended(spark: SparkSession, d: str) -> DataFrame:
+    out = fresh_path(spark, "forecast_detrended")
+    return methods_plan.forecast_detrended(spark, table(d, "daily_sales"), out + "/daily_sales_prediction", out + "/quarantine")
+
+
+def forecast_best_method(spark: SparkSession, d: str) -> DataFrame:
+    return methods_plan.forecast_best_method(spark, table(d, "daily_sales"), fresh_path(spark, "forecast_best_method"))
+
+
+def forecast_intervals(spark: SparkSession, d: str) -> DataFrame:
+    out = fresh_path(spark, "forecast_intervals")
+    rows = forecast_plan.train_and_forecast(spark, table(d, "daily_sales"), out + "/daily_sales_prediction")
+    intervals.with_intervals(rows, backtest_plan.backtest_pairs(_train(spark, d))).write.mode("overwrite").parquet(out + "/ranges")
+    return spark.read.parquet(out + "/ranges")
+
+
+def forecast_catalog_table(spark: SparkSession, d: str) -> DataFrame:
+    return catalog.forecast_catalog_table(spark, table(d, "daily_sales"), folder=fresh_path(spark, "forecast_catalog_table"))
+
+
 def naive_mean_forecast(spark: SparkSession, d: str) -> DataFrame:
-    return baselines.naive_mean_forecast(_panel(spark, d))
+    return baselines.naive_mean_forecast(_train(spark, d))
 
 
 def seasonal_naive_forecast(spark: SparkSession, d: str) -> DataFrame:
-    return baselines.seasonal_naive_forecast(panel.densify(_train(spark, d), panel.CONTIGUOUS))
+    return baselines.seasonal_naive_forecast(_train(spark, d))
 
 
 def backtest_rolling_origin(spark: SparkSession, d: str) -> DataFrame:
@@ -299,8 +321,8 @@ def cold_start_series(spark: SparkSession, d: str) -> DataFrame:
 def naive_baseline_scores(spark: SparkSession, d: str) -> DataFrame:
     holdout = _holdout(spark, d)
     methods = {
-        "mean": baselines.naive_mean_forecast(_panel(spark, d)),
-        "seasonal": baselines.seasonal_naive_forecast(panel.densify(_train(spark, d), panel.CONTIGUOUS)),
+        "mean": baselines.naive_mean_forecast(_train(spark, d)),
+        "seasonal": baselines.seasonal_naive_forecast(_train(spark, d)),
     }
     scored = None
     for name, rows in methods.items():
@@ -309,6 +331,13 @@ def naive_baseline_scores(spark: SparkSession, d: str) -> DataFrame:
     return scored
 
 
+def score_trained_forecasts(spark: SparkSession, d: str) -> DataFrame:
+    out = fresh_path(spark, "score_trained_forecasts")
+    errors, means = methods_plan.score_methods(spark, table(d, "daily_sales"), table(d, "holdout_sales"), out)
+    means.write.mode("overwrite").parquet(out + "/means")
+    return errors
+
+
 def forecast_lookup(spark: SparkSession, d: str) -> DataFrame:
     return forecasts_src.lookup(_forecasts(spark, d), shop=LOOKUP_SHOP)
 
