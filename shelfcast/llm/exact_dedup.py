@@ -86,9 +86,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one row of each group of equal texts, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
-    texts = docs.select(F.struct("*").alias("doc"), F.sha2(normalised(F.col("text")), 256).alias("sha256"))
-    same = F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("sha256") == F.col("kept_sha256"))
-    # Rows that repeat both the id and the text match the same kept row; one of them is enough.
-    return texts.join(kept, same, "left_semi").groupBy(F.col("doc.doc_id"), "sha256").agg(F.first("doc").alias("doc")).select("doc.*")
+    """The documents with one row of each group of equal texts, with all their columns.
+
+    Whole documents are shuffled once: rows that repeat both the id and the text
+    meet the same kept row, and are reduced to one where the join has put them.
+    """
+
+    def named(doc_id: F.Column) -> F.Column:
+        return F.coalesce(doc_id.cast("string"), F.lit("")).alias("name")
+
+    kept = exact_duplicates(docs).where("kept").select(named(F.col("doc_id")), F.col("text_sha256").alias("sha256")).distinct()
+    texts = docs.select(F.struct("*").alias("doc"), named(F.col("doc_id")), F.sha2(normalised(F.col("text")), 256).alias("sha256"))
+    return texts.join(kept, ["name", "sha256"], "left_semi").groupBy("name", "sha256").agg(F.first("doc").alias("doc")).select("doc.*")

@@ -8,21 +8,23 @@ learned by expectation-maximisation from labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.lattice import SPACE, PieceTable, piece_table, vocabulary
+from shelfcast.llm.lattice import PieceTable, vocabulary
 
 DOCS_PER_LANGUAGE = 500
 ROUNDS = 3
-LONGEST_WORD = 24
-CACHED_WORDS = 400_000
-WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+# Training learns from stretches of at most so many letters; scoring takes words of any length whole.
+LEARNED_LETTERS = 24
+CACHED_WORDS = 100_000
+BLOCK_WORDS, BLOCK_LETTERS = 4_000, 512
+WORD = regex.compile(r"\p{L}+")
 _PREDICTED = "lang_pred string, score double"
 
 
@@ -61,13 +63,41 @@ class PieceLattices:
             np.add.at(counts, self.pieces[:, k], onward * reached[i])
 
 
+def log_probabilities(words: list[str], table: PieceTable, longest: int, prob: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed probability of all segmentations of words of one length, per language.
+
+    ``prob`` has a last row of tiny values for characters without a piece. Only
+    the sums within the longest piece's reach are kept, and scaled before they
+    become too small.
+    """
+    length, none = len(words[0]), len(prob)
+    chances = np.vstack((prob, np.zeros(prob.shape[1])))
+    recent = np.zeros((len(words), longest, prob.shape[1]))
+    recent[:, -1] = 1
+    scale = np.zeros((len(words), prob.shape[1]))
+    for low in range(0, length, BLOCK_LETTERS):
+        origin = max(0, low - longest)
+        pieces = table.ending([w[origin : low + BLOCK_LETTERS] for w in words], longest)[:, low - origin :]
+        pieces[:, :, :-1][pieces[:, :, :-1] < 0] = none
+        pieces[:, :, -1][pieces[:, :, -1] < 0] = none - 1
+        for end in range(pieces.shape[1]):
+            total = np.einsum("wsl,wsl->wl", recent, chances[pieces[:, end]])
+            recent[:, :-1] = recent[:, 1:]
+            recent[:, -1] = total
+            if total.min() < 1e-100:
+                recent /= total[:, None]
+                scale += np.log(total)
+    return np.log(recent[:, -1]) + scale
+
+
 def _by_length(words: list[str]) -> Iterator[tuple[list[int], list[str]]]:
     groups: dict[int, list[int]] = {}
     for at, word in enumerate(words):
         groups.setdefault(len(word), []).append(at)
-    for places in groups.values():
-        for some in (places[i : i + 20_000] for i in range(0, len(places), 20_000)):
-            yield some, [SPACE + words[at] for at in some]
+    for length, places in groups.items():
+        together = max(1, min(BLOCK_WORDS, BLOCK_WORDS * LEARNED_LETTERS // length))
+        for some in (places[i : i + together] for i in range(0, len(places), together)):
+            yield some, [" " + words[at] for at in some]
 
 
 class LanguageModel:
@@ -79,7 +109,7 @@ class LanguageModel:
         words = vocabulary(path)
         size = len(words.pieces) + 1
         lattices = [
-            (PieceLattices(units, piece_table(path), words.longest), counts[languages].to_numpy(float)[places]) for places, units in _by_length(list(counts.index))
+            (PieceLattices(units, words.table, words.longest), counts[languages].to_numpy(float)[places]) for places, units in _by_length(list(counts.index))
         ]
         self.prob = np.full((size, len(languages)), 1 / size)
         for _ in range(ROUNDS):
@@ -88,30 +118,39 @@ class LanguageModel:
                 lattice.expected_counts(self.prob, weights, used)
             self.prob = used / used.sum(axis=0)
             self.prob[-1] = self.prob.min(initial=1.0)
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.logs = np.empty((0, len(self.languages)), np.float32)
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "known": {}, "prob": self.prob.astype(np.float32)}
+        return {**self.__dict__, "known": {}, "logs": self.logs[:0], "prob": self.prob.astype(np.float32)}
 
     def _learn(self, words: list[str]) -> None:
-        pieces = vocabulary(self.path)
+        """Keep the words' log-probabilities per language."""
+        pieces, prob = vocabulary(self.path), self.prob.astype(float)
+        logs = np.empty((len(words), len(self.languages)), np.float32)
         for places, units in _by_length(words):
-            log = np.log(PieceLattices(units, piece_table(self.path), pieces.longest).forward(self.prob.astype(float))[-1]).astype(np.float32)
-            self.known.update((words[at], row) for at, row in zip(places, log, strict=True))
+            logs[places] = log_probabilities(units, pieces.table, pieces.longest, prob)
+        self.known.update(zip(words, range(len(self.logs), len(self.logs) + len(words)), strict=True))
+        self.logs = np.concatenate((self.logs, logs))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Most likely language of each text and its posterior probability; ``und`` and 0 without letters."""
+        if not self.languages:
+            return ["und"] * len(texts), [0.0] * len(texts)
         found = [WORD.findall((t or "").lower()) for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn(list({w for words in found for w in words} - self.known.keys()))
+            self._forget()
+        self._learn(sorted({w for words in found for w in words} - self.known.keys()))
         names, scores = [], []
         for words in found:
-            if not words or not self.languages:
+            if not words:
                 names.append("und")
                 scores.append(0.0)
                 continue
-            log = np.sum([self.known[w] for w in words], axis=0, dtype=float)
+            log = self.logs[[self.known[w] for w in words]].sum(axis=0, dtype=float)
             share = np.exp(log - log.max())
             names.append(self.languages[int(log.argmax())])
             scores.append(float(share.max() / share.sum()))
@@ -129,7 +168,7 @@ def train_language_model(labelled: DataFrame, vocabulary_path: str) -> LanguageM
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     sample = labelled.sampleBy("lang", {k: min(1.0, DOCS_PER_LANGUAGE / n) for k, n in sizes.items()}, seed=1)
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST_WORD}}}"), F.lit(0)))
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LEARNED_LETTERS}}}"), F.lit(0)))
     counts = sample.select("lang", words.alias("word")).groupBy("word", "lang").count().toPandas()
     table = counts.pivot(index="word", columns="lang", values="count").reindex(columns=languages).fillna(0.0)
     return LanguageModel(vocabulary_path, languages, table)
@@ -141,7 +180,7 @@ def language(model: LanguageModel, text: F.Column) -> F.Column:
     @F.pandas_udf(_PREDICTED)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            parts = [model.predict(list(texts[i : i + 1000])) for i in range(0, len(texts), 1000)]
+            parts = [model.predict(list(texts[i : i + 200])) for i in range(0, len(texts), 200)]
             yield pd.DataFrame({"lang_pred": [n for p in parts for n in p[0]], "score": [s for p in parts for s in p[1]]})
 
     return predict(text)

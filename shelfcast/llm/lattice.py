@@ -98,14 +98,13 @@ class Vocabulary:
         for value, i in enumerate(self.byte_ids):
             self.meaning[i] = bytes((value,))
 
+    @functools.cached_property
+    def table(self) -> PieceTable:
+        """The pieces by the text they stand for; a literal space mark has no piece."""
+        return PieceTable({p.replace(SPACE, " "): i for p, i in self.ids.items()})
+
 
 @functools.lru_cache(maxsize=4)
 def vocabulary(path: str) -> Vocabulary:
     """The vocabulary at a path, loaded once per process."""
     return Vocabulary(path)
-
-
-@functools.lru_cache(maxsize=4)
-def piece_table(path: str) -> PieceTable:
-    """The pieces of the vocabulary at a path for lookups of many words, built once per process."""
-    return PieceTable(vocabulary(path).ids)

@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.lattice import SPACE, UNIT, PieceTable, Vocabulary, vocabulary
+from shelfcast.llm.lattice import UNIT, Vocabulary, vocabulary
 from shelfcast.llm.shingles import mix
 
-CACHED_OPTIONS = 6_000_000
-TEXT_CHARS = 1_000_000
+CACHED_OPTIONS = 3_500_000
+TEXT_CHARS = 300_000
 BLOCK = 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -30,7 +30,8 @@ class _Columns:
     """Arrays of equal length that grow together."""
 
     def __init__(self, *types: type):
-        self.size, self.columns = 0, [np.empty(1 << 16, t) for t in types]
+        # Memory is only taken once it is written to, so room for a full cache costs nothing and saves copies.
+        self.size, self.columns = 0, [np.empty(1 << 22, t) for t in types]
 
     def append(self, *new: np.ndarray) -> None:
         end = self.size + len(new[0])
@@ -54,8 +55,6 @@ class Sampler:
         self.words = words
         self.prob = np.exp(np.array(words.log_prob) / temperature)
         self.byte_prob = np.exp(words.byte_log_prob / temperature)
-        # Keyed by plain text, where a literal space mark has no piece and is spelled in bytes.
-        self.table = PieceTable({p.replace(SPACE, " "): i for p, i in words.ids.items()})
         self._forget()
 
     def _forget(self) -> None:
@@ -69,7 +68,7 @@ class Sampler:
         reached = np.ones((len(units), length + 1))
         for low in range(0, length, BLOCK):
             high, origin = min(length, low + BLOCK), max(0, low - longest)
-            pieces = self.table.ending([u[origin:high] for u in units], longest)[:, low - origin :]
+            pieces = self.words.table.ending([u[origin:high] for u in units], longest)[:, low - origin :]
             chance = np.where(pieces >= 0, self.prob[pieces], 0.0)
             for row, at in zip(*np.nonzero(pieces[:, :, -1] < 0), strict=True):
                 # A character without a piece is spelled; it is noted as a negative code point.
@@ -163,7 +162,7 @@ def _sampler(model_path: str, temperature: float) -> Sampler:
 
 
 def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Runs of rows with about a million characters at most, unless one text has more."""
+    """Runs of rows with ``TEXT_CHARS`` characters at most, unless one text has more."""
     start, chars, texts = 0, 0, []
     for row, text in enumerate(batch.column("text")):
         text = text.as_py() or ""
