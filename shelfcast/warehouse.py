@@ -482,6 +482,12 @@ def stream_daily_facts(spark: SparkSession, d: str) -> DataFrame:
     return receipts.current_facts(spark.read.parquet(out + "/facts"))
 
 
+def stream_quarantine_late_events(spark: SparkSession, d: str) -> DataFrame:
+    out = fresh_path(spark, "stream_quarantine_late_events")
+    receipts.run_late_quarantine(spark, receipts.exact_glob(table(d, "sale_events")), out + "/late", out + "/checkpoint")
+    return receipts.quarantined_lines(spark, out + "/late")
+
+
 def stream_late_event_counts(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_path(spark, "stream_late_event_counts")
     receipts.run_late_counts(spark, receipts.exact_glob(table(d, "sale_events")), out + "/counts", out + "/checkpoint")

@@ -84,6 +84,28 @@ def test_streams_deliver_open_days_and_out_of_order_lines(spark):
     assert totals[1] == 2 and totals[5] == 6 and totals[7] == 8 and totals[8] == 6 and totals[12] == 2
 
 
+def test_late_lines_are_recorded_once(spark):
+    # Made-up lines, all sold on 1 November: on time, late, late without item or quantity, and copies of some in later files.
+    def line(event_id, item, qty, received):
+        return (event_id, 10001, item, qty, dt.datetime(2023, 11, 1, 10), dt.datetime(2023, 11, received, 9), "UTC", None)
+
+    files = [[line(1, 5, 1, 1), line(2, None, 1, 2)], [line(3, 5, 1, 5), line(4, None, None, 5), line(3, 5, 1, 5)], [line(5, 5, None, 9)], [line(3, 5, 1, 5), line(5, 5, None, 9), line(6, 5, 2, 30)]]
+    root = tempfile.mkdtemp(prefix="stream-")
+    out, ckpt = f"{root}/late", f"{root}/ckpt"
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(os.path.join(root, "feed", f"part-{n:03d}"))
+    for runs in ("part-000", "part-00[0-2]", "*", "*"):
+        receipts.run_late_quarantine(spark, f"{root}/feed/{runs}/*.parquet", out, ckpt, files_per_trigger=1)
+    want = [(3, "late"), (4, "no_item"), (5, "no_qty"), (6, "late")]
+    assert sorted((r["event_id"], r["reason"]) for r in receipts.quarantined_lines(spark, out).collect()) == want
+    # A batch whose completion was not noted runs again, and replaces what it had written.
+    commits = sorted(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    receipts.run_late_quarantine(spark, f"{root}/feed/*/*.parquet", out, ckpt, files_per_trigger=1)
+    assert sorted((r["event_id"], r["reason"]) for r in receipts.quarantined_lines(spark, out).collect()) == want
+
+
 def test_partitioned_writers_overwrite_whole_tables(spark):
     from shelfcast.plans.merge import read_facts_by_month, write_facts_by_month
     from shelfcast.schema import FACT_SCHEMA
