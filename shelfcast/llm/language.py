@@ -22,7 +22,7 @@ DOCS_PER_LANGUAGE = 500
 ROUNDS = 3
 # Training learns from stretches of at most so many letters; scoring takes words of any length whole.
 LEARNED_LETTERS = 24
-CACHED_WORDS = 100_000
+CACHED_WORDS = 150_000
 BLOCK_WORDS, BLOCK_LETTERS = 4_000, 512
 WORD = regex.compile(r"\p{L}+")
 _PREDICTED = "lang_pred string, score double"
@@ -180,7 +180,7 @@ def language(model: LanguageModel, text: F.Column) -> F.Column:
     @F.pandas_udf(_PREDICTED)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            parts = [model.predict(list(texts[i : i + 200])) for i in range(0, len(texts), 200)]
+            parts = [model.predict(list(texts[i : i + 1000])) for i in range(0, len(texts), 1000)]
             yield pd.DataFrame({"lang_pred": [n for p in parts for n in p[0]], "score": [s for p in parts for s in p[1]]})
 
     return predict(text)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from shelfcast.llm.lattice import UNIT, Vocabulary, vocabulary
 from shelfcast.llm.shingles import mix
 
-CACHED_OPTIONS = 3_500_000
-TEXT_CHARS = 300_000
+CACHED_OPTIONS = 4_500_000
+TEXT_CHARS = 700_000
 BLOCK = 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -31,7 +31,7 @@ class _Columns:
 
     def __init__(self, *types: type):
         # Memory is only taken once it is written to, so room for a full cache costs nothing and saves copies.
-        self.size, self.columns = 0, [np.empty(1 << 22, t) for t in types]
+        self.size, self.columns = 0, [np.empty(1 << 23, t) for t in types]
 
     def append(self, *new: np.ndarray) -> None:
         end = self.size + len(new[0])
