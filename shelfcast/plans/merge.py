@@ -19,10 +19,11 @@ def merge_facts(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert: every source cell, plus target cells the source does not touch.
 
     A source cell replaces the target's value, no target cell is deleted, and
-    merging the same source twice gives the same table.
+    merging the same source twice gives the same table. The source's columns
+    are kept, so tables derived from facts cell by cell merge alike.
     """
     kept = target.join(source.select(*CELL), list(CELL), "left_anti")
-    return source.select(*CELL, SALE).unionByName(kept.select(*CELL, SALE))
+    return source.unionByName(kept.select(*source.columns))
 
 
 def history_facts(spark: SparkSession, *paths: str) -> DataFrame:
@@ -44,7 +45,7 @@ MONTH = "month"
 
 
 def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.select(*CELL, SALE, F.trunc(DATE, "month").alias(MONTH))
+    return facts.withColumn(MONTH, F.trunc(DATE, "month"))
 
 
 def write_facts_by_month(facts: DataFrame, path: str) -> None:
@@ -71,7 +72,7 @@ def read_facts_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_into(spark: SparkSession, table_path: str, source: DataFrame) -> None:
-    """Upsert daily facts into a month-partitioned table, in place.
+    """Upsert daily facts, or rows derived from them, into a month-partitioned table, in place.
 
     Only the month partitions the source touches are rewritten: their stored
     rows not replaced by a source cell, plus every source row. The months
@@ -85,8 +86,8 @@ def upsert_into(spark: SparkSession, table_path: str, source: DataFrame) -> None
     stored = spark.read.parquet(table_path)
     incoming = _with_month(source)
     touched = incoming.select(MONTH).distinct()
-    affected = stored.join(F.broadcast(touched), MONTH, "left_semi").select(*CELL, SALE)
-    merged = _with_month(merge_facts(affected, incoming.select(*CELL, SALE))).checkpoint()
+    affected = stored.join(F.broadcast(touched), MONTH, "left_semi")
+    merged = _with_month(merge_facts(affected, source)).checkpoint()
     (
         merged.repartitionByRange(MONTH, *CELL)
         .sortWithinPartitions(*CELL)

@@ -2,7 +2,8 @@
 
 Each function takes a session and a folder holding the tables by name
 (``daily_sales.parquet``, ``holdout_sales.parquet``, ``series_params.parquet``,
-``forecasts.parquet``, ``sale_events.parquet``, ``lineitem.parquet``) and
+``forecasts.parquet``, ``sale_events.parquet``, ``restated_sales.parquet``,
+``lineitem.parquet``) and
 returns the job's result as a DataFrame. Jobs that store tables write them
 under the session's work folder (``spark.checkpoint.dir``) and return what
 they read back.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import baselines, evaluate, features, model, panel, profile, report, synth
+from shelfcast.operators import baselines, evaluate, features, model, panel, profile, report, stock, synth
 from shelfcast.plans import backtest as backtest_plan
 from shelfcast.plans import catalog, intervals
 from shelfcast.plans import evaluate as evaluate_plan
@@ -22,6 +23,7 @@ from shelfcast.plans import generate as generate_plan
 from shelfcast.plans import merge as merge_plan
 from shelfcast.plans import methods as methods_plan
 from shelfcast.plans import report as report_plan
+from shelfcast.plans import restate
 from shelfcast.schema import HORIZON, INTERVALS
 from shelfcast.functions.rownum import ensure_checkpoint_dir
 from shelfcast.session import fresh_path
@@ -133,6 +135,10 @@ def zero_runs(spark: SparkSession, d: str) -> DataFrame:
     return panel.zero_runs(panel.densify(_train(spark, d), pairs=panel.OBSERVED))
 
 
+def estimate_lost_sales(spark: SparkSession, d: str) -> DataFrame:
+    return stock.lost_sales(panel.densify(_train(spark, d), pairs=panel.OBSERVED))
+
+
 # Features and labels
 
 
@@ -434,6 +440,10 @@ def event_local_day_totals(spark: SparkSession, d: str) -> DataFrame:
     return events_src.local_day_totals(_events(spark, d))
 
 
+def estimate_open_days(spark: SparkSession, d: str) -> DataFrame:
+    return events_src.estimate_open_days(_events(spark, d))
+
+
 def approx_top_items(spark: SparkSession, d: str) -> DataFrame:
     return events_src.top_selling_items(_events(spark, d))
 
@@ -473,6 +483,14 @@ def refresh_changed_series(spark: SparkSession, d: str) -> DataFrame:
     return model.forecast_long(refreshed, "refreshed")
 
 
+def refresh_restated_features(spark: SparkSession, d: str) -> DataFrame:
+    out = fresh_path(spark, "refresh_restated_features")
+    merge_plan.write_facts_by_month(merge_plan.history_facts(spark, table(d, "daily_sales"), table(d, "holdout_sales")), out + "/facts")
+    history = merge_plan.read_facts_by_month(spark, out + "/facts")
+    restate.write_features_by_month(features.feature_table(panel.densify(history)), out + "/features")
+    return restate.apply_corrections(spark, table(d, "restated_sales"), out + "/facts", out + "/features", out + "/changes", out + "/quarantine")
+
+
 # Streams over the receipt feed (run to the end of the available input)
 
 
