@@ -5,15 +5,21 @@ edit distance into sequences that agree in most places: each step emits the
 current character and moves on or stays, as a random function of step and
 character says, so two walks fall into step again after an edit. Sampling a few
 steps gives a key; several samples make it likely that an edited passage shares
-one. Every word of a benchmark item starts an indexed window, every word of a
-document starts a probed one. Common keys propose an alignment, and an exact
+one. Every word of a benchmark item starts an indexed walk, every word of a
+document starts a probed one. A common key proposes an alignment, and an exact
 edit distance over the item-sized window decides.
+
+Edits leave short items too few untouched walks. An item with at most n edits is
+instead cut into n + 1 parts, of which one must occur as it is: every such part
+in a document proposes an alignment, so short items are found without fail.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,14 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfcast.llm.shingles import mix
+from shelfcast.llm.tables import stored
 
 EDIT_SHARE = 0.1
+# With this many samples, at least 98 of 100 items of SAMPLED_CHARS or more share a key at the full share of edits.
 SAMPLES, SAMPLED_STEPS = 3, 11
+SAMPLED_CHARS = 80
 STEPS = SAMPLES * SAMPLED_STEPS
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 GRAM = 4
-AGREEING = 2
 FILTER_BITS = 20
+BATCH = 1 << 16
 
 _random = np.random.default_rng(17)
 _MOVES = _random.integers(0, 2, (STEPS, 256)).astype(np.int32)
@@ -43,7 +52,7 @@ def plain(text: str | None) -> str:
 
 
 def window_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Walk from every start at once; returns one key per sample and start. ``data`` must go on for STEPS bytes after each start."""
+    """Walk from every start at once; returns one key per sample and start. ``data`` must go on for STEPS characters after each start."""
     keys = np.zeros((SAMPLES, len(starts)), np.uint64)
     at = starts.astype(np.int32)
     for step in range(STEPS):
@@ -53,96 +62,155 @@ def window_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(keys)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    return np.concatenate(([0], np.flatnonzero(data == 32) + 1)) if len(data) else np.empty(0, np.int64)
+def codes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """One byte per character (those outside ASCII share the upper half), and where walks start.
+
+    They start at words, and at every character of scripts that set no spaces between words.
+    """
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    begins = points >= 0x0E00
+    begins[1:] |= points[:-1] == 32
+    begins[:1] = True
+    data = np.where(points < 128, points, 128 + (points ^ points >> 7) % 128).astype(np.uint8)
+    return data, np.flatnonzero(begins)
 
 
-def grams(text: str) -> list[str]:
-    """Overlapping runs of four characters."""
-    return [text[i : i + GRAM] for i in range(len(text) - GRAM + 1)]
+def grams(data: np.ndarray) -> np.ndarray:
+    """Overlapping runs of four characters, as numbers."""
+    wide = data.astype(np.uint64)
+    return wide[:-3] + wide[1:-2] * 2**8 + wide[2:-1] * 2**16 + wide[3:] * 2**24 if len(data) >= GRAM else wide[:0]
 
 
 def edits_within(item: str, window: str, most: int) -> int | None:
-    """Fewest edits that turn the item into some part of the window, or None if that takes more than ``most``."""
-    target = np.array([ord(c) for c in window], np.int32)
-    steps = np.arange(len(target) + 1)
-    row = np.zeros(len(target) + 1, np.int64)
-    for i, char in enumerate(item, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (target != ord(char)))
-        row = np.minimum.accumulate(np.concatenate(([i], best)) - steps) + steps
-        if row.min() > most:
-            return None
-    return int(row.min())
+    """Fewest edits that turn the item into some part of the window, or None if that takes more than ``most``.
+
+    A column of the edit table is kept as two numbers whose bits say where the
+    distance rises and falls from one character of the item to the next, so one
+    character of the window takes a few operations on whole numbers.
+    """
+    if not item:
+        return 0
+    places: dict[str, int] = {}
+    for i, char in enumerate(item):
+        places[char] = places.get(char, 0) | 1 << i
+    last, full = 1 << len(item) - 1, (1 << len(item)) - 1
+    rises, falls, edits = full, 0, len(item)
+    fewest = edits
+    for char in window:
+        same = places.get(char, 0)
+        level = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | full & ~(level | rises), rises & level
+        edits += 1 if up & last else -1 if down & last else 0
+        fewest = min(fewest, edits)
+        up, down, level = up << 1, down << 1, same | falls
+        rises, falls = full & (down | ~(level | up)), full & up & level
+    return fewest if fewest <= most else None
 
 
 class PassageIndex:
-    """Keys of every window of a set of benchmark items."""
+    """Keys of every walk, or parts, of a set of benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]]):
         self.items = [(item_id, plain(text)) for item_id, text in items]
-        self.grams = [grams(text) for _, text in self.items]
-        # A walk needs its full length inside the item; shorter items are looked up as they are.
-        self.short = [i for i, (_, text) in enumerate(self.items) if 0 < len(text.encode()) < STEPS]
-        keys, owners, offsets = [], [], []
+        self.most = np.array([int(EDIT_SHARE * len(text)) for _, text in self.items], np.int64)
+        # An edit changes at most four of an item's runs; the others must occur in a document that holds it.
+        self.lengths = np.array([len(text) for _, text in self.items], np.int64)
+        self.needed = np.maximum(0, self.lengths - GRAM + 1) - GRAM * self.most
+        # True where a run of an item falls; others fall there too, at most one in sixteen.
+        self.run_bits = max(10, sum(4 + len(text) for _, text in self.items).bit_length() + 4)
+        self.runs = np.zeros(1 << self.run_bits, bool)
+        parts: dict[str, list[tuple[int, int]]] = {}
+        keys, owners, offsets = [np.empty((SAMPLES, 0), np.uint64)], [], []
         for i, (_, text) in enumerate(self.items):
-            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-            starts = _word_starts(data)
+            data, starts = codes(text)
+            self.runs[self.run_places(np.uint64(i), grams(data))] = True
+            if len(text) < SAMPLED_CHARS:
+                # Without edits, the item must occur as whole words.
+                cuts = np.linspace(0, len(text), self.most[i] + 2).astype(int)
+                for start, end in zip(cuts[:-1], cuts[1:], strict=True) if self.most[i] else ():
+                    parts.setdefault(text[start:end], []).append((i, int(start)))
+                if text and not self.most[i]:
+                    parts.setdefault(f" {text} ", []).append((i, -1))
+                continue
             starts = starts[starts + STEPS <= len(data)]
-            if len(starts):
-                keys.append(window_keys(data, starts))
-                owners.append(np.full(len(starts), i))
-                offsets.append(starts)
-        width = sum(map(len, owners))
-        self.keys = np.concatenate(keys, axis=1) if keys else np.empty((SAMPLES, width), np.uint64)
+            keys.append(window_keys(data, starts))
+            owners.append(np.full(len(starts), i))
+            offsets.append(starts)
+        self.parts = ahocorasick.Automaton()
+        for part, places in parts.items():
+            self.parts.add_word(part, (len(part), places))
+        self.parts.make_automaton()
+        keys = np.concatenate(keys, axis=1)
         self.owners, self.offsets = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (owners, offsets))
-        self.order = np.argsort(self.keys, axis=1)
-        self.sorted = np.take_along_axis(self.keys, self.order, axis=1)
+        self.order = np.argsort(keys, axis=1)
+        self.sorted = np.take_along_axis(keys, self.order, axis=1)
         self.filter = np.zeros((SAMPLES, 1 << FILTER_BITS), bool)
         for sample in range(SAMPLES):
-            self.filter[sample, self.keys[sample] >> np.uint64(64 - FILTER_BITS)] = True
+            self.filter[sample, keys[sample] >> np.uint64(64 - FILTER_BITS)] = True
+
+    def run_places(self, item: np.ndarray, run: np.ndarray) -> np.ndarray:
+        """Where runs of items fall in the table of runs."""
+        mixed = (run + (item << np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.run_bits)).astype(np.int64)
 
-    def proposals(self, data: np.ndarray) -> list[tuple[int, int]]:
-        """Items that share keys with the text, with the byte where each would start, once per key."""
-        found = []
-        starts = _word_starts(data)
+    def by_walk(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items that share a key with the text, with the character where each would start."""
+        if not len(self.owners):
+            return
         padded = np.concatenate((data, np.zeros(STEPS, np.uint8)))
-        for some in (starts[i : i + 65536] for i in range(0, len(starts), 65536)):
+        for some in (starts[i : i + BATCH] for i in range(0, len(starts), BATCH)):
+            found = []
             for sample, keys in enumerate(window_keys(padded, some)):
                 hits = np.flatnonzero(self.filter[sample][keys >> np.uint64(64 - FILTER_BITS)])
                 first = np.searchsorted(self.sorted[sample], keys[hits], "left")
-                last = np.searchsorted(self.sorted[sample], keys[hits], "right")
-                for hit, low, high in zip(hits, first, last, strict=True):
-                    for entry in self.order[sample][low:high]:
-                        found.append((int(self.owners[entry]), int(some[hit] - self.offsets[entry])))
-        return found
+                number = np.searchsorted(self.sorted[sample], keys[hits], "right") - first
+                within = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+                entries = self.order[sample][np.repeat(first, number) + within]
+                found.append((self.owners[entries], np.repeat(some[hits], number) - self.offsets[entries]))
+            owners, begins = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield owners, begins
+
+    def by_part(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Short items of which a part occurs in the text, with the character where each would start."""
+        if not len(self.parts):
+            return
+        found = ((i, end - length - offset) for end, (length, owners) in self.parts.iter(f" {text} ") for i, offset in owners)
+        while len(batch := np.array(list(islice(found, BATCH)), np.int64)):
+            yield batch[:, 0], batch[:, 1]
+
+    def likely(self, owners: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items with the window of the text that would hold each, where enough of the item's runs occur."""
+        most = self.most[owners]
+        # Windows reach further by the allowed edits, so proposals that lie closer together are one alignment.
+        _, once = np.unique((owners << 40) + starts // (1 + most), return_index=True)
+        owners, starts, most = owners[once], starts[once], most[once]
+        low = np.maximum(0, starts - 2 * most)
+        high = starts + self.lengths[owners] + 3 * most
+        longest = int((high - low).max(initial=1))
+        step = max(1, 16 * BATCH // longest)
+        for some in (slice(i, i + step) for i in range(0, len(owners), step)):
+            at = low[some, None] + np.arange(longest)
+            there = self.runs[self.run_places(owners[some, None].astype(np.uint64), runs.take(at, mode="clip"))]
+            enough = (there & (at < high[some, None])).sum(axis=1) >= self.needed[owners[some]]
+            yield from zip(*(x[some][enough].tolist() for x in (owners, low, high)), strict=True)
 
     def passages(self, text: str | None) -> dict[int, int]:
         """Items that the text holds, by their position in the index, with the fewest edits."""
         text = plain(text)
-        encoded = text.encode("utf-8", "surrogatepass")
-        edits = {i: 0 for i in self.short if f" {self.items[i][1]} " in f" {text} "}
-        # Windows reach further by the allowed edits, so proposals that lie closer together are one alignment.
-        most_edits = [int(EDIT_SHARE * len(item)) for _, item in self.items]
-        places: dict[tuple[int, int], list[int]] = {}
-        for i, start in self.proposals(np.frombuffer(encoded, np.uint8)):
-            places.setdefault((i, start // (1 + most_edits[i])), []).append(start)
-        for (i, place), starts in places.items():
-            # One key in common is mostly chance; a passage shares several, all of them when it is verbatim.
-            near = sum(len(places.get((i, p), ())) for p in (place - 1, place, place + 1))
-            if edits.get(i) == 0 or near < AGREEING:
-                continue
-            start, item, most = starts[0], self.items[i][1], most_edits[i]
-            reach = 4 * most + 4
-            window = encoded[max(0, start - reach) : start + len(item.encode("utf-8", "surrogatepass")) + reach].decode("utf-8", "ignore")
-            if item in window:
-                count = 0
-            else:
-                # An edit changes at most four of the item's runs, so the others must occur in the window.
-                there = set(grams(window))
-                common = sum(g in there for g in self.grams[i])
-                count = edits_within(item, window, most) if common >= len(self.grams[i]) - GRAM * most else None
-            if count is not None:
-                edits[i] = min(count, edits.get(i, count))
+        if not text:
+            return {}
+        data, walks = codes(text)
+        runs = np.concatenate((grams(data), np.zeros(1, np.uint64)))
+        edits: dict[int, int] = {}
+        for owners, starts in chain(self.by_walk(data, walks), self.by_part(text)):
+            for i, low, high in self.likely(owners, starts, runs):
+                if edits.get(i) == 0:
+                    continue
+                item, window = self.items[i][1], text[low:high]
+                # Without allowed edits, an item is looked up as whole words and found as it is.
+                count = 0 if not self.most[i] or item in window else edits_within(item, window, int(self.most[i]))
+                if count is not None:
+                    edits[i] = min(count, edits.get(i, count))
         return edits
 
 
@@ -154,10 +222,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and ``edits``, the fewest character edits between the item and a part of
     the document, at most a tenth of the item's length. Case and white space do
     not count. Null and empty texts hold nothing and are held by nothing; items
-    under 32 bytes must occur word for word; repeated rows give repeated pairs.
+    under ten characters must occur as whole words; repeated rows give repeated
+    pairs.
 
-    The benchmark is handled in blocks of about four million characters, each
-    sent to every task, so its size never matters to memory.
+    The benchmark is handled in blocks of about two million characters, each
+    sent to every task. A block's pairs are stored before the next block is read,
+    so the benchmark's size never matters to memory.
     """
     items = benchmark.where("length(trim(text)) > 0").select("item_id", "text").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -167,6 +237,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
         part = docs.select("doc_id", "text").mapInArrow(_search(rows, to_arrow_type(benchmark.schema["item_id"].dataType)), f"doc_id {id_type}, item_id {item_type}, edits int")
+        part = stored(part, "benchmark-passages")
         found = part if found is None else found.unionByName(part)
     return found
 
@@ -185,6 +256,9 @@ def _search(items: list[tuple[object, str]], item_type: pa.DataType):
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Documents are told apart by ``doc_id``; one without an id is kept.
+    """
     leaked = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)

@@ -143,6 +143,39 @@ def test_benchmark_passages(spark, odd):
     assert decontaminate.without_benchmark_passages(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def edit_distance_to_part(item, window):
+    """Fewest edits from the item to any part of the window, cell by cell."""
+    row = [0] * (len(window) + 1)
+    for i, char in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(window, 1):
+            row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (char != other)))
+    return min(row)
+
+
+@pytest.mark.parametrize("alphabet", ["etaoinshrdlu", "éтаинсрü", "的一是不了人我在有他"])
+@pytest.mark.parametrize("shortest,longest", [(10, 19), (20, 49), (50, 79), (80, 120), (121, 300)])
+def test_passages_with_a_tenth_of_their_characters_edited(alphabet, shortest, longest):
+    draw = random.Random(shortest)
+    gap = "" if "的" in alphabet else " "
+    prose = gap.join("".join(draw.choices(alphabet, k=draw.randint(2, 9))) for _ in range(8000))
+    items, texts = [], []
+    for i in range(60):
+        start = 400 * (i % 60)
+        items.append((i, decontaminate.plain(prose[start : start + draw.randint(shortest, longest)])))
+        letters = list(items[i][1])
+        for at in sorted(draw.sample(range(len(letters)), len(letters) // 10), reverse=True):
+            letters[at : at + draw.randint(0, 1)] = draw.choices(alphabet, k=draw.randint(0, 1))
+        texts.append(f"{prose[-300:-200]} {''.join(letters)} {prose[-100:]}")
+    index = decontaminate.PassageIndex(items)
+    found = [index.passages(text) for text in texts]
+    held = [i for i, (_, item) in enumerate(items) if edit_distance_to_part(item, decontaminate.plain(texts[i])) <= len(item) // 10]
+    assert len(held) == 60
+    assert sum(i in found[i] for i in held) >= 0.95 * len(held)
+    for text, edits in zip(texts[:9], found):
+        assert all(count == edit_distance_to_part(items[i][1], decontaminate.plain(text)) for i, count in edits.items() if len(items[i][1]) > 9)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(st.characters(exclude_categories=["Cs"])), st.text(alphabet=f"ab {SPACE}\n\r\té"))
 def test_sampled_pieces_decode_to_the_text(text, spaced):
