@@ -102,6 +102,100 @@ def rolling_stats(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
     return panel.select(*CELL, SALE, *rolling_columns(intervals))
 
 
+def series_features(intervals=INTERVALS):
+    """Build the function that derives all features of one series; self-contained so executors can unpickle it.
+
+    It takes the series' days in ascending order and their values, and returns
+    one row per feature in the order of :func:`feature_names`, NaN where
+    undefined. Running moments follow from the running means by cumulative sums,
+    moments of a frame from its distances to its own mean; neither subtracts
+    large sums from each other.
+    """
+    intervals = tuple(intervals)
+    n_stats = len(STATS)
+
+    def derive(day: np.ndarray, value: np.ndarray) -> np.ndarray:
+        n = len(value)
+        found = np.full((n_stats + (1 + n_stats) * len(intervals), n), np.nan)
+
+        def describe(place, count, total, low, high, second, third, fourth):
+            variance = np.where(count > 1, second / np.maximum(count - 1, 1), np.nan)
+            spread = np.where((high > low) & (second > 0), second, np.nan)
+            skew, kurt = np.sqrt(count) * third / (spread * np.sqrt(spread)), count * fourth / (spread * spread) - 3
+            found[place : place + n_stats] = total, total / count, low, high, np.sqrt(variance), variance, skew, kurt
+
+        count, total = np.arange(1.0, n + 1), np.cumsum(value)
+        apart = value - np.concatenate(([0.0], total[:-1] / count[:-1]))
+        step = apart / count
+        second = np.cumsum(apart * (apart - step))
+        third = np.cumsum(apart * (apart * apart - step * step) - 3 * step * second)
+        fourth = np.cumsum(apart * (apart * apart * apart - step * step * step) - 4 * step * third - 6 * step * step * second)
+        describe(0, count, total, np.minimum.accumulate(value), np.maximum.accumulate(value), second, third, fourth)
+
+        end, own = np.searchsorted(day, day, "right"), np.arange(n)
+        for i, days in enumerate(intervals):
+            found[n_stats + i, days:] = value[: max(0, n - days)]
+            start = np.searchsorted(day, day - days)
+            count = end - start
+            # One column per row of the series, holding its frame; shorter frames are padded with the row's own value.
+            at = start + np.arange(count.max())[:, None]
+            inside = at < end
+            frame = value[np.where(inside, at, own)]
+            low, high = frame.min(axis=0), frame.max(axis=0)
+            total = (frame * inside).sum(axis=0)
+            apart = np.where(high > low, frame - total / count, 0.0) * inside
+            square = apart * apart
+            moments = (m.sum(axis=0) for m in (square, square * apart, square * square))
+            describe(n_stats + len(intervals) + n_stats * i, count, total, low, high, *moments)
+        return found
+
+    return derive
+
+
+def label_series(intervals=INTERVALS, fill=FILL_VALUE, horizon: int = HORIZON, names: list[str] | None = None):
+    """Build the function that gives a series' model input: its filled features (or those in ``names``) and the target.
+
+    For one series this is what :func:`labelled_features` gives for a panel.
+    """
+    derive = series_features(intervals)
+    chosen = None if names is None else [feature_names(intervals).index(n) for n in names]
+    # Whole-number features take a whole fill value, as in the feature table.
+    fills = np.array([int(fill) if _integral(n) else float(fill) for n in feature_names(intervals)])[:, None]
+
+    def label(day: np.ndarray, sale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = derive(day, sale)
+        found = np.where(np.isnan(found), fills, found)
+        target = np.concatenate((sale[horizon:], np.full(min(horizon, len(sale)), np.nan)))
+        return (found if chosen is None else found[chosen]).T, target
+
+    return label
+
+
+def label_detrended_series(intervals=INTERVALS, fill=FILL_VALUE, horizon: int = HORIZON):
+    """Build the function that gives the model input of a series without its trend line, and the line.
+
+    For one series this is what :func:`with_detrended_features` adds to a panel.
+    """
+    derive = series_features(intervals)
+    names = feature_names(intervals)
+    shapes = [(names.index(n), *(names.index(f"{n.rsplit('_', 1)[0]}_{s}") for s in ("min", "max"))) for n in names if n.endswith(("_skew", "_kurt"))]
+    shape, low, high = (list(places) for places in zip(*shapes, strict=True))
+    noise = NOISE
+
+    def label(day: np.ndarray, sale: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        x = day - day.mean()
+        spread = (x * x).sum()
+        trend = sale.mean() + (x * (sale - sale.mean())).sum() / (spread or 1.0) * x
+        rest = sale - trend
+        found = derive(day, rest)
+        found[shape] = np.where(found[high] - found[low] > noise, found[shape], np.nan)
+        found = np.where(np.isnan(found), float(fill), found)
+        target = np.concatenate((rest[horizon:], np.full(min(horizon, len(rest)), np.nan)))
+        return found.T, target, trend
+
+    return label
+
+
 def raw_features(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
     """Panel rows with every feature, undefined values left null."""
     return panel.select(*CELL, SALE, *cumulative_columns(), *lag_columns(intervals), *rolling_columns(intervals))

@@ -1,10 +1,15 @@
 """One least-squares model per series, fitted where the series lives.
 
-The labelled feature table comes out of its Window operator hash-partitioned
-by ``(shop, item)`` and sorted by date, which is exactly what a grouped map
-needs, so ``applyInPandas`` adds no shuffle and no sort. Each group is one
-series: at most one row per calendar date, so a group's size is bounded by
-the calendar, not by the size of the data.
+A dense panel is hash-partitioned by ``(shop, item)``, which is exactly what a
+grouped map needs, so the fit adds no shuffle. Each group is one series: at
+most one row per calendar date, so a group's size is bounded by the calendar,
+not by the size of the data.
+
+The fits take either a labelled feature table or, with ``label``, a plain
+panel. ``label`` is a function from :mod:`~shelfcast.operators.features` that
+derives a series' features and target from its sales inside the group. The
+forecasts are the same, but only the sales cross into Python instead of 36
+wide columns.
 
 The fit (per series, on rows whose target is known):
 
@@ -22,182 +27,203 @@ Forecasts are direct: the k-th of the last ``horizon`` rows predicts the date
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.schema import DATE, HORIZON, INTERVALS, ITEM, KEYS, SHOP
+from shelfcast.schema import DATE, HORIZON, INTERVALS, ITEM, KEYS, SALE, SHOP
 from shelfcast.operators.features import NOISE, detrended_name, feature_names
 
 RCOND = 1e-10
 # Detrended values carry rounding noise, so more singular values count as zero.
 DETRENDED_RCOND = 1e-7
 
-_ARRAY_SCHEMA = "shop BIGINT, item BIGINT, last_day INT, prediction ARRAY<DOUBLE>"
-_COEF_SCHEMA = "shop BIGINT, item BIGINT, n_train BIGINT, rank INT, intercept DOUBLE, coefficients ARRAY<DOUBLE>"
+# Result columns of the fits: Spark type and Arrow type.
+_RESULT_TYPES = {
+    "method": ("STRING", pa.string()),
+    "last_day": ("INT", pa.int32()),
+    "cutoff_day": ("INT", pa.int32()),
+    "n_train": ("BIGINT", pa.int64()),
+    "rank": ("INT", pa.int32()),
+    "intercept": ("DOUBLE", pa.float64()),
+    "coefficients": ("ARRAY<DOUBLE>", pa.list_(pa.float64())),
+    "prediction": ("ARRAY<DOUBLE>", pa.list_(pa.float64())),
+}
 
 
-def _series_fitter(features: list[str], horizon: int, output: str, key_names: list[str], rcond: float = RCOND, noise: float = 0.0, label: str = "target"):
-    """Build the per-series function; self-contained so executors can unpickle it.
+def _series_fitter(horizon: int, rcond: float = RCOND, noise: float = 0.0):
+    """Build the fit of one series; self-contained so executors can unpickle it.
 
-    Features that spread by no more than ``noise`` count as constant.
+    Features that spread by no more than ``noise`` count as constant. A series
+    without training rows gives None.
     """
 
-    def _solve(x_train: np.ndarray, y_train: np.ndarray):
-        """Standardised minimum-norm least squares; returns (mu, scale, beta, y_mean, rank)."""
-        mu = x_train.mean(axis=0)
-        centred = x_train - mu
-        constant = (x_train.max(axis=0) - x_train.min(axis=0)) == 0
+    def fit(x: np.ndarray, target: np.ndarray) -> dict | None:
+        if len(x) <= horizon:
+            return None
+        train = ~np.isnan(target)
+        known, y = x[train], target[train]
+        mu = known.mean(axis=0)
+        centred = known - mu
         scale = centred.std(axis=0)
-        constant |= scale <= noise
+        constant = (known.max(axis=0) == known.min(axis=0)) | (scale <= noise)
         centred[:, constant] = 0.0
         scale[constant] = 1.0
-        y_mean = float(y_train.mean())
-        beta, _, rank, _ = np.linalg.lstsq(centred / scale, y_train - y_mean, rcond=rcond)
-        return mu, scale, constant, beta, y_mean, int(rank)
+        y_mean = float(y.mean())
+        beta, _, rank, _ = np.linalg.lstsq(centred / scale, y - y_mean, rcond=rcond)
+        coefficients = np.where(constant, 0.0, beta / scale)
+        scored = np.where(constant, 0.0, x[-horizon:] - mu)
+        return {
+            "n_train": len(y),
+            "rank": int(rank),
+            "intercept": y_mean - float(np.dot(coefficients, mu)),
+            "coefficients": coefficients,
+            "prediction": (scored / scale) @ beta + y_mean,
+        }
 
-    empty_columns = key_names + (
-        ["n_train", "rank", "intercept", "coefficients"] if output == "coefficients" else ["last_day", "prediction"]
-    )
+    return fit
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_day", kind="stable")
-        if len(pdf) <= horizon:
-            return pd.DataFrame(columns=empty_columns)
-        x = pdf[features].to_numpy(dtype="float64")
-        target = pdf[label].to_numpy(dtype="float64")
-        train = ~np.isnan(target)
-        mu, scale, constant, beta, y_mean, rank = _solve(x[train], target[train])
-        key = {k: [pdf[k].iloc[0]] for k in key_names}
-        if output == "coefficients":
-            coef = np.where(constant, 0.0, beta / scale)
-            intercept = y_mean - float(np.dot(coef, mu))
-            return pd.DataFrame(
-                {
-                    **key,
-                    "n_train": [int(train.sum())],
-                    "rank": [rank],
-                    "intercept": [intercept],
-                    "coefficients": [coef.tolist()],
-                }
-            )
-        scored = x[-horizon:] - mu
-        scored[:, constant] = 0.0
-        prediction = (scored / scale) @ beta + y_mean
-        return pd.DataFrame(
-            {
-                **key,
-                "last_day": [int(pdf["_day"].iloc[-1])],
-                "prediction": [prediction.tolist()],
-            }
-        )
 
-    return fit
+def _fit_groups(rows: DataFrame, keys: list[str], fit: Callable, results: list[str], label: Callable | None, columns: Callable | None = None) -> DataFrame:
+    """Run ``fit(rows, day, *model_input)`` on every group of ``keys``; it returns the group's result rows as dicts.
+
+    The model input is what ``label`` derives from the group's sales, or else
+    what ``columns`` reads from its feature columns.
+    """
+    types = {name: _RESULT_TYPES[name][1] for name in results}
 
+    def group(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_day")
+        day = table["_day"].to_numpy()
+        model_input = label(day, table["sale"].to_numpy().astype("float64")) if label else columns(table)
+        found = fit(table, day, *model_input)
+        key = table.select(keys).take(pa.array([0] * len(found), pa.int64()))
+        return pa.table([*key.columns, *(pa.array([f[n] for f in found], t) for n, t in types.items())], [*keys, *results])
 
-def _model_input(labelled: DataFrame, features: list[str], extra_keys: tuple[str, ...] = (), more: tuple[F.Column, ...] = ()) -> DataFrame:
+    schema = [f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys] + [f"{n} {_RESULT_TYPES[n][0]}" for n in results]
+    return rows.groupBy(*keys).applyInArrow(group, ", ".join(schema))
+
+
+def _sales(panel: DataFrame, *more: str) -> DataFrame:
+    return panel.select(*more, *KEYS, F.unix_date(DATE).alias("_day"), SALE)
+
+
+def _model_input(labelled: DataFrame, names: list[str], *more: str) -> DataFrame:
     # Only the columns the fit reads cross into Python.
-    return labelled.select(
-        *extra_keys,
-        SHOP,
-        ITEM,
-        F.unix_date(DATE).alias("_day"),
-        *[F.col(f"`{f}`").cast("double").alias(f) for f in features],
-        F.col("target").cast("double").alias("target"),
-        *more,
-    )
+    return labelled.select(*more, *KEYS, F.unix_date(DATE).alias("_day"), *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
+
+
+def _columns(names: list[str], *more: str):
+    """Build the function that reads a series' features and further columns from its rows."""
 
+    def read(table: pa.Table) -> tuple[np.ndarray, ...]:
+        return np.column_stack([table[n].to_numpy() for n in names]), *(table[n].to_numpy() for n in more)
 
-def _key_schema(df: DataFrame, extra_keys: tuple[str, ...]) -> str:
-    return "".join(f"{k} {df.schema[k].dataType.simpleString()}, " for k in extra_keys)
+    return read
+
+
+def _fit(labelled: DataFrame, features: list[str] | None, horizon: int, extra_keys: tuple[str, ...], label: Callable | None, results: list[str]) -> DataFrame:
+    names = list(features or feature_names(INTERVALS))
+    solve = _series_fitter(horizon)
+
+    def fit(table: pa.Table, day: np.ndarray, x: np.ndarray, target: np.ndarray) -> list[dict]:
+        found = solve(x, target)
+        return [found | {"last_day": day[-1]}] if found else []
+
+    rows = _sales(labelled, *extra_keys) if label else _model_input(labelled, [*names, "target"], *extra_keys)
+    return _fit_groups(rows, [*extra_keys, *KEYS], fit, results, label, _columns(names, "target"))
 
 
 def fit_predict(
-    labelled: DataFrame, features: list[str] | None = None, horizon: int = HORIZON, extra_keys: tuple[str, ...] = ()
+    labelled: DataFrame,
+    features: list[str] | None = None,
+    horizon: int = HORIZON,
+    extra_keys: tuple[str, ...] = (),
+    label: Callable | None = None,
 ) -> DataFrame:
     """Forecast array per series: ``shop, item, last_date, prediction`` (``horizon`` doubles).
 
     Series with ``horizon`` rows or fewer have no training row and get no
-    forecast. ``extra_keys`` split series further (e.g. one model per series
-    and backtest cut-off); they lead the output columns.
+    forecast. ``extra_keys`` split series further; they lead the output columns.
+    With ``label`` (see :func:`~shelfcast.operators.features.label_series`) the
+    table is a plain panel, and ``label`` chooses the features.
     """
-    features = list(features or feature_names(INTERVALS))
-    key_names = [*extra_keys, SHOP, ITEM]
-    fitted = _model_input(labelled, features, extra_keys).groupBy(*key_names).applyInPandas(
-        _series_fitter(features, horizon, "forecast", key_names), _key_schema(labelled, extra_keys) + _ARRAY_SCHEMA
-    )
-    return fitted.select(*key_names, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
+    fitted = _fit(labelled, features, horizon, extra_keys, label, ["last_day", "prediction"])
+    return fitted.select(*extra_keys, *KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
-def _detrended_fitter(intervals, horizon: int):
+def _detrended_fitter(horizon: int):
     """Build the function that fits a detrended series and adds its line, carried on past the last date, to the forecast."""
-    names = [detrended_name(n) for n in feature_names(intervals)]
-    fit = _series_fitter(names, horizon, "forecast", list(KEYS), DETRENDED_RCOND, NOISE, detrended_name("target"))
-
-    def fit_and_add_line(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = fit(pdf)
-        if len(found):
-            ends = pdf.sort_values("_day")[["_day", "trend"]].to_numpy(dtype="float64")[[0, -1]]
-            slope = (ends[1, 1] - ends[0, 1]) / (ends[1, 0] - ends[0, 0])
-            line = ends[1, 1] + slope * np.arange(1, horizon + 1)
-            found["prediction"] = [(np.array(found["prediction"].iloc[0]) + line).tolist()]
-        return found
-
-    return fit_and_add_line
+    solve = _series_fitter(horizon, DETRENDED_RCOND, NOISE)
 
+    def fit(day: np.ndarray, x: np.ndarray, target: np.ndarray, trend: np.ndarray) -> list[dict]:
+        found = solve(x, target)
+        if not found:
+            return []
+        slope = (trend[-1] - trend[0]) / (day[-1] - day[0])
+        line = trend[-1] + slope * np.arange(1, horizon + 1)
+        return [{"last_day": day[-1], "prediction": found["prediction"] + line}]
 
-def _detrended_input(intervals) -> tuple[F.Column, ...]:
-    names = [detrended_name(n) for n in [*feature_names(intervals), "target"]]
-    return F.col("trend"), *[F.col(f"`{n}`").cast("double").alias(n) for n in names]
+    return fit
 
 
-def fit_predict_detrended(labelled: DataFrame, intervals=INTERVALS, horizon: int = HORIZON) -> DataFrame:
+def fit_predict_detrended(labelled: DataFrame, intervals=INTERVALS, horizon: int = HORIZON, label: Callable | None = None) -> DataFrame:
     """Forecast arrays like :func:`fit_predict`, from what a series is without its trend line.
 
-    ``labelled`` comes from :func:`~shelfcast.operators.features.with_detrended_features`.
-    The fit tolerates the rounding noise of real-valued series.
+    ``labelled`` comes from :func:`~shelfcast.operators.features.with_detrended_features`,
+    or is a plain panel with :func:`~shelfcast.operators.features.label_detrended_series`
+    as ``label``. The fit tolerates the rounding noise of real-valued series.
     """
-    rows = labelled.select(*KEYS, F.unix_date(DATE).alias("_day"), *_detrended_input(intervals))
-    fitted = rows.groupBy(*KEYS).applyInPandas(_detrended_fitter(intervals, horizon), _ARRAY_SCHEMA)
+    names = [detrended_name(n) for n in feature_names(intervals)]
+    more = (detrended_name("target"), "trend")
+    solve = _detrended_fitter(horizon)
+    rows = _sales(labelled) if label else _model_input(labelled, [*names, *more])
+    fitted = _fit_groups(rows, list(KEYS), lambda table, *series: solve(*series), ["last_day", "prediction"], label, _columns(names, *more))
     return fitted.select(*KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
-def fit_predict_both(labelled: DataFrame, intervals=INTERVALS, horizon: int = HORIZON) -> DataFrame:
+def fit_predict_both(panel: DataFrame, label: Callable, label_detrended: Callable, horizon: int = HORIZON) -> DataFrame:
     """Forecast arrays of the model and of its detrended form, one row per ``method`` and series, from one group per series."""
-    names = feature_names(intervals)
-    fits = {"model": _series_fitter(names, horizon, "forecast", list(KEYS)), "detrended": _detrended_fitter(intervals, horizon)}
+    solve, solve_detrended = _series_fitter(horizon), _detrended_fitter(horizon)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([f(pdf).assign(method=name) for name, f in fits.items()])
+    def label_both(day: np.ndarray, sale: np.ndarray) -> tuple:
+        return label(day, sale), label_detrended(day, sale)
 
-    rows = _model_input(labelled, names, more=_detrended_input(intervals))
-    fitted = rows.groupBy(*KEYS).applyInPandas(fit, _ARRAY_SCHEMA + ", method STRING")
+    def fit(table: pa.Table, day: np.ndarray, plain: tuple, detrended: tuple) -> list[dict]:
+        found = solve(*plain)
+        if not found:
+            return []
+        return [
+            {"method": "model", "last_day": day[-1], "prediction": found["prediction"]},
+            *({"method": "detrended"} | f for f in solve_detrended(day, *detrended)),
+        ]
+
+    fitted = _fit_groups(_sales(panel), list(KEYS), fit, ["method", "last_day", "prediction"], label_both)
     return fitted.select("method", *KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
-def fit_predict_at_cutoffs(labelled: DataFrame, cutoffs: list[dt.date], intervals=INTERVALS, horizon: int = HORIZON) -> DataFrame:
+def fit_predict_at_cutoffs(panel: DataFrame, cutoffs: list[dt.date], label: Callable, horizon: int = HORIZON) -> DataFrame:
     """Forecast arrays as :func:`fit_predict` would give them from the rows up to each cut-off.
 
-    ``labelled`` has the full panel's features and target and ``_first``, the
-    date from which a series belongs to the panel. A series' rows stay in one
+    ``panel`` has ``_first``, the date from which a series belongs to the panel;
+    ``label`` derives the full panel's features and target. A series' rows stay in one
     group. Its training rows at one cut-off are those of the cut-off before and
     some more, so the triangular factor of a QR decomposition takes in just the
     new rows. With a column of ones in front, the factor's remaining part is that
     of the centred features, from which the standardised fit follows.
     Returns ``cutoff, shop, item, prediction``.
     """
-    names = feature_names(intervals)
     days = sorted((c - dt.date(1970, 1, 1)).days for c in cutoffs)
+    rcond = RCOND
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_day", kind="stable")
-        day, x, y = (pdf[c].to_numpy(dtype="float64") for c in ("_day", names, "target"))
-        first, found = pdf["_first"].max(), []
-        middle = x[: max(1, len(x) - horizon)].mean(axis=0)
+    def fit(table: pa.Table, day: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[dict]:
+        first, found = np.nanmax(table["_first"].to_numpy()), []
+        middle, width = x[: max(1, len(x) - horizon)].mean(axis=0), x.shape[1]
         x = x - middle
-        factor, done = np.empty((0, len(names) + 2)), 0
+        factor, done = np.empty((0, width + 2)), 0
         for cutoff in days:
             seen = int(np.searchsorted(day, cutoff, "right"))
             n = seen - horizon
@@ -205,41 +231,28 @@ def fit_predict_at_cutoffs(labelled: DataFrame, cutoffs: list[dt.date], interval
                 continue
             new = np.column_stack((np.ones(n - done), x[done:n], y[done:n]))
             factor, done = np.linalg.qr(np.vstack((factor, new)), mode="r"), n
-            mean, rest = factor[0, 1:] / factor[0, 0], factor[1 : len(names) + 1, 1:]
+            mean, rest = factor[0, 1:] / factor[0, 0], factor[1 : width + 1, 1:]
             constant = x[:n].max(axis=0) == x[:n].min(axis=0)
             scale = np.sqrt((factor[1:, 1:-1] ** 2).sum(axis=0) / n)
             scale[constant] = 1.0
-            beta = np.linalg.lstsq(np.where(constant, 0.0, rest[:, :-1] / scale), rest[:, -1], rcond=RCOND)[0]
+            beta = np.linalg.lstsq(np.where(constant, 0.0, rest[:, :-1] / scale), rest[:, -1], rcond=rcond)[0]
             scored = np.where(constant, 0.0, (x[n:seen] - mean[:-1]) / scale)
-            found.append((cutoff, (scored @ beta + mean[-1]).tolist()))
-        return pd.DataFrame(
-            {
-                "cutoff_day": [c for c, _ in found],
-                **{k: [pdf[k].iloc[0]] * len(found) for k in KEYS},
-                "prediction": [p for _, p in found],
-            }
-        )
-
-    rows = labelled.select(
-        *KEYS,
-        F.unix_date(DATE).alias("_day"),
-        F.unix_date("_first").alias("_first"),
-        *[F.col(f"`{n}`").cast("double").alias(n) for n in [*names, "target"]],
-    )
-    fitted = rows.groupBy(*KEYS).applyInPandas(fit, "cutoff_day INT, shop BIGINT, item BIGINT, prediction ARRAY<DOUBLE>")
+            found.append({"cutoff_day": cutoff, "prediction": scored @ beta + mean[-1]})
+        return found
+
+    rows = _sales(panel.withColumn("_first", F.unix_date("_first")), "_first")
+    fitted = _fit_groups(rows, list(KEYS), fit, ["cutoff_day", "prediction"], label)
     return fitted.select(F.date_from_unix_date("cutoff_day").alias("cutoff"), *KEYS, "prediction")
 
 
-def fit_coefficients(labelled: DataFrame, features: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
+def fit_coefficients(labelled: DataFrame, features: list[str] | None = None, horizon: int = HORIZON, label: Callable | None = None) -> DataFrame:
     """Per series: training rows, numerical rank, intercept and feature coefficients.
 
     Coefficients are in the units of the original features (the
-    standardisation folded back in); constant features get 0.
+    standardisation folded back in); constant features get 0. ``label`` is that
+    of :func:`fit_predict`.
     """
-    features = list(features or feature_names(INTERVALS))
-    return _model_input(labelled, features).groupBy(*KEYS).applyInPandas(
-        _series_fitter(features, horizon, "coefficients", list(KEYS)), _COEF_SCHEMA
-    )
+    return _fit(labelled, features, horizon, (), label, ["n_train", "rank", "intercept", "coefficients"])
 
 
 def forecast_long(forecast_array: DataFrame, *extra: str) -> DataFrame:

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.evaluate import attach_actuals, series_errors
-from shelfcast.operators.features import (
-    cumulative_columns,
-    feature_names,
-    fill_undefined,
-    lag_columns,
-    rolling_columns,
-    target_column,
-)
+from shelfcast.operators.features import label_series
 from shelfcast.operators.model import fit_predict_at_cutoffs, forecast_long
 from shelfcast.operators.panel import calendar, series_partitions
 from shelfcast.schema import CELL, DATE, HORIZON, INTERVALS, ITEM, KEYS, SALE, SHOP
@@ -58,8 +51,7 @@ def backtest_pairs(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, i
     panel = zeros.unionByName(by_series).groupBy(SHOP, ITEM, DATE).agg(
         F.sum(SALE).cast("int").alias(SALE), F.max("_first").alias("_first")
     )
-    featured = panel.select("_first", *CELL, *cumulative_columns(), *lag_columns(intervals), *rolling_columns(intervals), target_column(horizon))
-    forecast = fit_predict_at_cutoffs(fill_undefined(featured, feature_names(intervals)), cutoffs, intervals, horizon)
+    forecast = fit_predict_at_cutoffs(panel, cutoffs, label_series(intervals, horizon=horizon), horizon)
     followed = facts.where(F.col(DATE) > F.lit(min(cutoffs)))
     return attach_actuals(forecast_long(forecast.withColumn("last_date", F.col("cutoff")), "cutoff"), followed)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.baselines import naive_mean_forecast, seasonal_naive_forecast
 from shelfcast.operators.evaluate import attach_actuals, series_errors
-from shelfcast.operators.features import labelled_features, with_detrended_features
+from shelfcast.operators.features import label_detrended_series, label_series, with_detrended_features
 from shelfcast.operators.model import fit_predict_both, fit_predict_detrended, forecast_array, forecast_long
 from shelfcast.operators.panel import densify, series_pairs
 from shelfcast.plans.forecast import dated_forecast, write_forecast_array
@@ -44,7 +44,7 @@ def forecast_methods(facts: DataFrame) -> DataFrame:
     Both forms of the model share one dense panel, one shuffle and one group per
     series; the baselines need no panel.
     """
-    fitted = forecast_long(fit_predict_both(with_detrended_features(labelled_features(densify(facts)))), "method")
+    fitted = forecast_long(fit_predict_both(densify(facts), label_series(), label_detrended_series()), "method")
     naive = {"mean": naive_mean_forecast(facts), "seasonal": seasonal_naive_forecast(facts)}
     for name, rows in naive.items():
         fitted = fitted.unionByName(rows.withColumn("method", F.lit(name)))
