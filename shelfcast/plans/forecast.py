@@ -1,9 +1,9 @@
 """The forecast job: daily facts in, one 28-day forecast per series out.
 
 Plan: scan -> valid facts (map-side combined aggregate) -> grid of series x
-broadcast calendar, left-joined with the facts -> one exchange on
-``(shop, item)`` -> one sort and one Window for 35 features and the label ->
-grouped-map least squares in the same partitions -> forecast arrays.
+broadcast calendar, merged with the facts -> one exchange on ``(shop, item)``
+-> one grouped map that derives each series' 35 features and label and fits
+its least-squares model -> forecast arrays.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.features import labelled_features
+from shelfcast.operators.features import label_series
 from shelfcast.operators.model import fit_predict, forecast_long
 from shelfcast.operators.panel import ALL, OBSERVED, densify
 from shelfcast.schema import FILL_VALUE, HORIZON, INTERVALS
@@ -29,8 +29,7 @@ def forecast_facts(
 ) -> DataFrame:
     """Forecast arrays (``shop, item, last_date, prediction``) from valid facts."""
     panel = densify(facts, calendar_mode, pairs)
-    labelled = labelled_features(panel, intervals, fill, horizon)
-    return fit_predict(labelled, features, horizon)
+    return fit_predict(panel, horizon=horizon, label=label_series(intervals, fill, horizon, features))
 
 
 def prediction_path(facts_path: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.model import fit_predict, forecast_long
-from shelfcast.operators.features import labelled_features
+from shelfcast.operators.features import label_series
 from shelfcast.operators.panel import calendar, densify_series, series_pairs
 from shelfcast.plans.forecast import forecast_facts, write_forecast_array
 from shelfcast.functions.rownum import ensure_checkpoint_dir
@@ -156,6 +156,6 @@ def refresh_changed_series(before: DataFrame, after: DataFrame, previous_forecas
     # One row per changed series; pinned so both uses below read the same set.
     changed = changed_series(before, after).checkpoint()
     panel = densify_series(after, changed, calendar(after))
-    refreshed = fit_predict(labelled_features(panel)).withColumn("refreshed", F.lit(True))
+    refreshed = fit_predict(panel, label=label_series()).withColumn("refreshed", F.lit(True))
     kept = previous_forecast.join(changed, list(KEYS), "left_anti").select(SHOP, ITEM, "last_date", "prediction", F.lit(False).alias("refreshed"))
     return refreshed.unionByName(kept)

@@ -1,4 +1,4 @@
-"""Features derived series by series give the same forecasts, without wide intermediate tables."""
+"""Features derived series by series: equal to window functions, and used without wide intermediate tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import pytest
 
 from shelfcast.operators import features, model
 from shelfcast.plans import methods
+from shelfcast.plans.forecast import forecast_facts
+from shelfcast.plans.merge import refresh_changed_series
 from shelfcast.schema import FACT_SCHEMA
 
 D0 = dt.date(2021, 1, 1)
@@ -46,6 +48,7 @@ def test_forecasts_from_a_panel_equal_those_from_its_feature_table(panel):
 # A window over each row's frame costs more than the fit itself, so none may come before a fit.
 JOBS = {
     "all methods": methods.forecast_methods,
+    "refreshed series": lambda facts: refresh_changed_series(facts.where("item < 3"), facts, forecast_facts(facts.where("item < 3"))),
 }
 
 
