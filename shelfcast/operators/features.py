@@ -1,9 +1,10 @@
 """Window features of a dense panel: cumulative, lag and rolling statistics.
 
-Every feature is a window function over one series, ``PARTITION BY shop, item
-ORDER BY date``. All of them share that one partitioning and ordering, so Spark
-evaluates the whole feature table with a single shuffle, a single sort and a
-single Window operator:
+Every feature depends on one series alone, in date order. Running statistics
+and lags on their own are window functions, ``PARTITION BY shop, item ORDER BY
+date``. The whole table is derived series by series in a grouped map
+(:func:`series_features`), because a window sums every row's frame anew, value
+by value, which made the frames cost more than the model fit:
 
 * ``cum_*``            rows from the series' first date up to the row's date
 * ``{d}_day_lag``      the sale ``d`` rows earlier (rows, not days)
@@ -99,7 +100,8 @@ def lag_features(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
 
 def rolling_stats(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
     """Panel rows with rolling statistics over ``d``-day look-backs (not filled)."""
-    return panel.select(*CELL, SALE, *rolling_columns(intervals))
+    names = [f"{d}_day_rolling_{s}" for d in intervals for s in STATS]
+    return raw_features(panel, intervals).select(*CELL, SALE, *names)
 
 
 def series_features(intervals=INTERVALS):
@@ -196,9 +198,31 @@ def label_detrended_series(intervals=INTERVALS, fill=FILL_VALUE, horizon: int =
     return label
 
 
-def raw_features(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
-    """Panel rows with every feature, undefined values left null."""
-    return panel.select(*CELL, SALE, *cumulative_columns(), *lag_columns(intervals), *rolling_columns(intervals))
+def raw_features(panel: DataFrame, intervals=INTERVALS, horizon: int | None = None) -> DataFrame:
+    """Panel rows with every feature, undefined values left null; with a ``horizon`` also the ``target``."""
+    derive, names = series_features(intervals), feature_names(intervals)
+    sale_type = panel.schema[SALE].dataType.simpleString()
+    types = ["bigint" if n.endswith("_sum") else sale_type if _integral(n) else "double" for n in names]
+    whole = [_integral(n) for n in names]
+
+    def series(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        sale = rows["sale"].to_numpy().astype("float64")
+        found = derive(rows["date"].cast(pa.int32()).to_numpy(), sale)
+        kinds = [pa.int64() if t == "bigint" else rows["sale"].type if w else pa.float64() for t, w in zip(types, whole, strict=True)]
+        if horizon is not None:
+            found = np.vstack((found, np.concatenate((sale[horizon:], np.full(min(horizon, len(sale)), np.nan)))))
+            kinds.append(rows["sale"].type)
+        missing = np.isnan(found)
+        found[missing] = 0
+        columns = [pa.array(c.astype(t.to_pandas_dtype(), copy=False), t, mask=m) for c, t, m in zip(found, kinds, missing, strict=True)]
+        return pa.table([*rows.columns, *columns], [*rows.column_names, *names, *(["target"] if horizon is not None else [])])
+
+    rows = panel.select(*CELL, SALE)
+    columns = [(f.name, f.dataType.simpleString()) for f in rows.schema] + list(zip(names, types, strict=True))
+    if horizon is not None:
+        columns.append(("target", sale_type))
+    return rows.groupBy(*KEYS).applyInArrow(series, ", ".join(f"`{n}` {t}" for n, t in columns))
 
 
 def fill_undefined(df: DataFrame, columns: list[str], fill=FILL_VALUE) -> DataFrame:
@@ -232,16 +256,8 @@ def target_column(horizon: int = HORIZON, value: str = SALE) -> Column:
 
 
 def labelled_features(panel: DataFrame, intervals=INTERVALS, fill=FILL_VALUE, horizon: int = HORIZON) -> DataFrame:
-    """The model input: filled features plus ``target``, in one Window pass."""
-    raw = panel.select(
-        *CELL,
-        SALE,
-        *cumulative_columns(),
-        *lag_columns(intervals),
-        *rolling_columns(intervals),
-        target_column(horizon),
-    )
-    return fill_undefined(raw, feature_names(intervals), fill)
+    """The model input: filled features plus ``target``, in one pass over each series."""
+    return fill_undefined(raw_features(panel, intervals, horizon), feature_names(intervals), fill)
 
 
 def with_detrended_features(panel: DataFrame, intervals=INTERVALS, fill=FILL_VALUE, horizon: int = HORIZON) -> DataFrame:

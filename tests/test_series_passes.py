@@ -13,7 +13,7 @@ from shelfcast.plans.backtest import backtest_pairs
 from shelfcast.plans.forecast import forecast_facts
 from shelfcast.plans.intervals import past_errors
 from shelfcast.plans.merge import refresh_changed_series
-from shelfcast.schema import FACT_SCHEMA
+from shelfcast.schema import CELL, FACT_SCHEMA, SALE
 
 D0 = dt.date(2021, 1, 1)
 
@@ -28,6 +28,15 @@ def panel(spark):
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
 
+def test_features_equal_window_functions(panel):
+    names = features.feature_names()
+    windows = panel.select(*CELL, SALE, *features.cumulative_columns(), *features.lag_columns(), *features.rolling_columns(), features.target_column())
+    expected, found = (df.toPandas().sort_values(["item", "date"]) for df in (windows, features.raw_features(panel, horizon=28)))
+    assert features.raw_features(panel, horizon=28).dtypes == windows.dtypes
+    for name in [*names, "target"]:
+        np.testing.assert_allclose(found[name].to_numpy(float), expected[name].to_numpy(float), rtol=1e-7, atol=1e-7, err_msg=name)
+
+
 def test_forecasts_from_a_panel_equal_those_from_its_feature_table(panel):
     labelled = features.labelled_features(panel)
     pairs = {
@@ -58,3 +67,8 @@ JOBS = {
 @pytest.mark.parametrize("job", JOBS)
 def test_no_window_before_the_fit(panel, job):
     assert "Window" not in JOBS[job](panel)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_no_window_before_stored_features(panel):
+    for derived in (features.feature_table(panel), features.labelled_features(panel)):
+        assert "Window" not in derived._jdf.queryExecution().optimizedPlan().toString()
