@@ -61,6 +61,7 @@ JOBS = {
     "all methods": methods.forecast_methods,
     "refreshed series": lambda facts: refresh_changed_series(facts.where("item < 3"), facts, forecast_facts(facts.where("item < 3"))),
     "past errors": lambda facts: past_errors(backtest_pairs(facts, 1)),
+    "forecast": forecast_facts,
 }
 
 
