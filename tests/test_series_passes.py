@@ -71,5 +71,5 @@ def test_no_window_before_the_fit(panel, job):
 
 
 def test_no_window_before_stored_features(panel):
-    for derived in (features.feature_table(panel), features.labelled_features(panel)):
+    for derived in (features.feature_table(panel), features.fill_with_training_mean(panel), features.labelled_features(panel)):
         assert "Window" not in derived._jdf.queryExecution().optimizedPlan().toString()
