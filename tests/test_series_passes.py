@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.operators import features, model
 from shelfcast.plans import methods
-from shelfcast.plans.backtest import backtest_pairs
+from shelfcast.plans.backtest import backtest, backtest_pairs
 from shelfcast.plans.forecast import forecast_facts
 from shelfcast.plans.intervals import past_errors
 from shelfcast.plans.merge import refresh_changed_series
@@ -61,6 +61,7 @@ JOBS = {
     "all methods": methods.forecast_methods,
     "refreshed series": lambda facts: refresh_changed_series(facts.where("item < 3"), facts, forecast_facts(facts.where("item < 3"))),
     "past errors": lambda facts: past_errors(backtest_pairs(facts, 1)),
+    "backtest": lambda facts: backtest(facts, 1),
     "forecast": forecast_facts,
 }
 
