@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.baselines import naive_mean_forecast, seasonal_naive_forecast
 from shelfcast.operators.evaluate import attach_actuals, series_errors
-from shelfcast.operators.features import label_detrended_series, label_series, with_detrended_features
+from shelfcast.operators.features import label_detrended_series, label_series
 from shelfcast.operators.model import fit_predict_both, fit_predict_detrended, forecast_array, forecast_long
 from shelfcast.operators.panel import densify, series_pairs
 from shelfcast.plans.forecast import dated_forecast, write_forecast_array
@@ -34,7 +34,7 @@ def forecast_detrended(spark: SparkSession, facts_path: str, out_path: str, quar
     if quarantine_path:
         split_valid(raw)[1].write.mode("overwrite").parquet(quarantine_path)
     facts = distinct_valid_rows(raw)
-    write_forecast_array(fit_predict_detrended(with_detrended_features(densify(facts))), out_path)
+    write_forecast_array(fit_predict_detrended(densify(facts), label=label_detrended_series()), out_path)
     return dated_forecast(spark.read.parquet(out_path), facts)
 
 
