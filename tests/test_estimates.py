@@ -8,6 +8,7 @@ import os
 import pytest
 
 from shelfcast import warehouse
+from shelfcast.sources.events import top_selling_items
 from shelfcast.sources.facts import INGEST_DAILY_SALES_SQL
 from tests.conftest import data_dir
 
@@ -66,3 +67,13 @@ def test_top_items_are_the_heavy_hitters(spark, duck, scale):
     assert must <= set(got) <= may
     for item, est in got.items():
         assert abs(est - units[item]) <= 0.001 * total
+
+
+def test_best_sellers_look_for_copies_after_dealing_lines_by_id(spark):
+    # Made-up lines: each comes twice; one item could not be scanned, one line is a return.
+    lines = [(1, 7, 5), (2, 7, 5), (3, 8, 90), (4, None, 500), (5, 9, -50), (6, 9, 1)]
+    feed = spark.createDataFrame(lines * 2, "event_id long, item long, qty int")
+    best = top_selling_items(feed)
+    assert {tuple(r) for r in best.collect()} == {(7, 10), (8, 90)}
+    # Aggregating first would hold the ids of a whole file split in one task.
+    assert "RepartitionByExpression [event_id" in best._jdf.queryExecution().optimizedPlan().toString()
