@@ -389,24 +389,34 @@ def _look_backs(intervals: tuple[int, ...], fill: float):
 
 
 def fill_with_training_mean(panel: DataFrame, intervals=INTERVALS) -> DataFrame:
-    """Features as DOUBLE, each undefined value replaced by its column's mean.
+    """Features as DOUBLE, each undefined value replaced by its column's mean over all rows.
 
-    The means of the defined values over all rows are one global aggregate (a
-    single row, combined map-side), joined back as a broadcast constant.
+    The means come first: every series gives only the total and the number of
+    its defined values of each feature, and one mean per feature is read from
+    their sums. The wide rows are then derived once, already filled.
     """
-    names = feature_names(intervals)
-    raw = raw_features(panel, intervals)
-    defined = raw.select(
-        *CELL,
-        SALE,
-        *[
-            F.when(~F.isnan(F.col(f"`{n}`").cast("double")), F.col(f"`{n}`").cast("double")).alias(n)
-            for n in names
-        ],
-    )
-    means = defined.agg(*[F.coalesce(F.avg(F.col(f"`{n}`")), F.lit(0.0)).alias(f"_m{i}") for i, n in enumerate(names)])
-    joined = defined.crossJoin(F.broadcast(means))
-    return joined.select(*CELL, SALE, *[F.coalesce(F.col(f"`{n}`"), F.col(f"_m{i}")).alias(n) for i, n in enumerate(names)])
+    derive, names = series_features(intervals), feature_names(intervals)
+
+    def features_of(rows: pa.Table) -> np.ndarray:
+        return derive(rows["date"].cast(pa.int32()).to_numpy(), rows["sale"].to_numpy().astype("float64"))
+
+    def totals(rows: pa.Table) -> pa.Table:
+        found = features_of(rows.sort_by("date"))
+        return pa.table({"feature": names, "total": np.nansum(found, axis=1), "n": (~np.isnan(found)).sum(axis=1)})
+
+    rows = panel.select(*CELL, SALE)
+    series = rows.groupBy(*KEYS)
+    sums = series.applyInArrow(totals, "feature STRING, total DOUBLE, n BIGINT").groupBy("feature").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    means = {r["feature"]: r["total"] / r["n"] for r in sums.where("n > 0").collect()}
+    fills = np.array([means.get(n, 0.0) for n in names])[:, None]
+
+    def filled(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        found = features_of(rows)
+        return pa.table([*rows.columns, *np.where(np.isnan(found), fills, found)], [*rows.column_names, *names])
+
+    columns = [(f.name, f.dataType.simpleString()) for f in rows.schema] + [(n, "double") for n in names]
+    return series.applyInArrow(filled, ", ".join(f"`{n}` {t}" for n, t in columns))
 
 
 def detrend(panel: DataFrame) -> DataFrame:

@@ -74,3 +74,20 @@ def test_no_window_before_the_fit(panel, job):
 def test_no_window_before_stored_features(panel):
     for derived in (features.feature_table(panel), features.fill_with_training_mean(panel), features.labelled_features(panel)):
         assert "Window" not in derived._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_mean_filling_derives_the_wide_rows_once(panel):
+    filled = features.fill_with_training_mean(panel)
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 1 and "Join" not in plan
+    names = features.feature_names()
+    raw, found = (df.toPandas().sort_values(["item", "date"]).reset_index(drop=True) for df in (features.raw_features(panel), filled))
+    expected = raw[names].astype(float)
+    np.testing.assert_allclose(found[names], expected.fillna(expected.mean()), rtol=1e-9)
+
+
+def test_mean_filling_without_defined_values(spark):
+    # One day has no lag, spread or shape, so these take 0.
+    row = features.fill_with_training_mean(spark.createDataFrame([(D0, 1, 1, 4)], FACT_SCHEMA)).first()
+    assert (row["cum_mean"], row["1_day_lag"], row["cum_std"], row["10_day_rolling_kurt"]) == (4.0, 0.0, 0.0, 0.0)
+    assert features.fill_with_training_mean(spark.createDataFrame([], FACT_SCHEMA)).count() == 0
