@@ -98,6 +98,18 @@ def upsert_into(spark: SparkSession, table_path: str, source: DataFrame) -> None
     )
 
 
+def feed_facts(spark: SparkSession, events_path: str) -> DataFrame:
+    """Daily facts of a receipt feed, kept for an upsert.
+
+    An upsert reads its source three times: for the months it touches, for the
+    cells it replaces and for its rows. The daily totals are few beside the
+    receipt lines, so they are pinned instead of being added up each time.
+    """
+    source = events_to_daily_facts(read_events(spark, events_path))
+    ensure_checkpoint_dir(source)
+    return source.checkpoint()
+
+
 def upsert_daily_facts(spark: SparkSession, history_paths: list[str], events_path: str, table_path: str) -> DataFrame:
     """Store the history as a month-partitioned table, upsert the feed's daily totals into it.
 
@@ -107,8 +119,7 @@ def upsert_daily_facts(spark: SparkSession, history_paths: list[str], events_pat
     read back.
     """
     write_facts_by_month(history_facts(spark, *history_paths), table_path)
-    source = events_to_daily_facts(read_events(spark, events_path))
-    upsert_into(spark, table_path, source)
+    upsert_into(spark, table_path, feed_facts(spark, events_path))
     return read_facts_by_month(spark, table_path)
 
 

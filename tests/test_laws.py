@@ -113,6 +113,23 @@ def test_upsert_rewrites_only_touched_months_and_is_idempotent(spark):
     assert sorted(read_facts_by_month(spark, path).collect()) == once
 
 
+def test_upsert_adds_up_the_feed_once(spark, monkeypatch):
+    from shelfcast.plans import merge
+    from shelfcast.schema import EVENT_SCHEMA
+
+    # Made-up till lines for the test.
+    root = tempfile.mkdtemp(prefix="feed-")
+    sold = dt.datetime(2022, 3, 2, 12)
+    lines = [(n, 1, 10, 2, sold, sold, "UTC", "till 1") for n in (1, 2, 2)]
+    spark.createDataFrame(lines, EVENT_SCHEMA).write.parquet(f"{root}/events")
+    made_up_facts(spark, days=3).write.parquet(f"{root}/history")
+    plans, upsert = [], merge.upsert_into
+    monkeypatch.setattr(merge, "upsert_into", lambda s, path, source: (plans.append(source._jdf.queryExecution().optimizedPlan().toString()), upsert(s, path, source)))
+    merged = merge.upsert_daily_facts(spark, [f"{root}/history"], f"{root}/events", f"{root}/facts")
+    assert merged.where("date = '2022-03-02' AND shop = 1 AND item = 10").first()["sale"] == 4
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
 def test_forecast_ignores_row_order_and_partition_count(spark):
     facts = made_up_facts(spark, days=70)
     shuffled = facts.repartition(7).orderBy(F.rand(3))
