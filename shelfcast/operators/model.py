@@ -9,7 +9,9 @@ The fits take either a labelled feature table or, with ``label``, a plain
 panel. ``label`` is a function from :mod:`~shelfcast.operators.features` that
 derives a series' features and target from its sales inside the group. The
 forecasts are the same, but only the sales cross into Python instead of 36
-wide columns.
+wide columns. With ``days``, the calendar as ascending day numbers, the panel
+may be sparse (see :func:`~shelfcast.operators.panel.series_facts`): the group
+puts its facts on the calendar, summing those of one day, with 0 elsewhere.
 
 The fit (per series, on rows whose target is known):
 
@@ -87,7 +89,7 @@ def _series_fitter(horizon: int, rcond: float = RCOND, noise: float = 0.0):
     return fit
 
 
-def _fit_groups(rows: DataFrame, keys: list[str], fit: Callable, results: list[str], label: Callable | None, columns: Callable | None = None) -> DataFrame:
+def _fit_groups(rows: DataFrame, keys: list[str], fit: Callable, results: list[str], label: Callable | None, columns: Callable | None = None, days: np.ndarray | None = None) -> DataFrame:
     """Run ``fit(rows, day, *model_input)`` on every group of ``keys``; it returns the group's result rows as dicts.
 
     The model input is what ``label`` derives from the group's sales, or else
@@ -96,9 +98,13 @@ def _fit_groups(rows: DataFrame, keys: list[str], fit: Callable, results: list[s
     types = {name: _RESULT_TYPES[name][1] for name in results}
 
     def group(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_day")
-        day = table["_day"].to_numpy()
-        model_input = label(day, table["sale"].to_numpy().astype("float64")) if label else columns(table)
+        if days is None:
+            table = table.sort_by("_day")
+            day = table["_day"].to_numpy()
+            model_input = label(day, table["sale"].to_numpy().astype("float64")) if label else columns(table)
+        else:
+            day = days
+            model_input = label(day, np.bincount(np.searchsorted(day, table["_day"].to_numpy()), table["sale"].to_numpy(), len(day)))
         found = fit(table, day, *model_input)
         key = table.select(keys).take(pa.array([0] * len(found), pa.int64()))
         return pa.table([*key.columns, *(pa.array([f[n] for f in found], t) for n, t in types.items())], [*keys, *results])
@@ -125,7 +131,7 @@ def _columns(names: list[str], *more: str):
     return read
 
 
-def _fit(labelled: DataFrame, features: list[str] | None, horizon: int, extra_keys: tuple[str, ...], label: Callable | None, results: list[str]) -> DataFrame:
+def _fit(labelled: DataFrame, features: list[str] | None, horizon: int, extra_keys: tuple[str, ...], label: Callable | None, results: list[str], days: np.ndarray | None = None) -> DataFrame:
     names = list(features or feature_names(INTERVALS))
     solve = _series_fitter(horizon)
 
@@ -134,7 +140,7 @@ def _fit(labelled: DataFrame, features: list[str] | None, horizon: int, extra_ke
         return [found | {"last_day": day[-1]}] if found else []
 
     rows = _sales(labelled, *extra_keys) if label else _model_input(labelled, [*names, "target"], *extra_keys)
-    return _fit_groups(rows, [*extra_keys, *KEYS], fit, results, label, _columns(names, "target"))
+    return _fit_groups(rows, [*extra_keys, *KEYS], fit, results, label, _columns(names, "target"), days)
 
 
 def fit_predict(
@@ -143,15 +149,17 @@ def fit_predict(
     horizon: int = HORIZON,
     extra_keys: tuple[str, ...] = (),
     label: Callable | None = None,
+    days: np.ndarray | None = None,
 ) -> DataFrame:
     """Forecast array per series: ``shop, item, last_date, prediction`` (``horizon`` doubles).
 
     Series with ``horizon`` rows or fewer have no training row and get no
     forecast. ``extra_keys`` split series further; they lead the output columns.
     With ``label`` (see :func:`~shelfcast.operators.features.label_series`) the
-    table is a plain panel, and ``label`` chooses the features.
+    table is a plain panel, and ``label`` chooses the features; with ``days`` too,
+    it may be sparse.
     """
-    fitted = _fit(labelled, features, horizon, extra_keys, label, ["last_day", "prediction"])
+    fitted = _fit(labelled, features, horizon, extra_keys, label, ["last_day", "prediction"], days)
     return fitted.select(*extra_keys, *KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
@@ -170,7 +178,7 @@ def _detrended_fitter(horizon: int):
     return fit
 
 
-def fit_predict_detrended(labelled: DataFrame, intervals=INTERVALS, horizon: int = HORIZON, label: Callable | None = None) -> DataFrame:
+def fit_predict_detrended(labelled: DataFrame, intervals=INTERVALS, horizon: int = HORIZON, label: Callable | None = None, days: np.ndarray | None = None) -> DataFrame:
     """Forecast arrays like :func:`fit_predict`, from what a series is without its trend line.
 
     ``labelled`` comes from :func:`~shelfcast.operators.features.with_detrended_features`,
@@ -181,11 +189,11 @@ def fit_predict_detrended(labelled: DataFrame, intervals=INTERVALS, horizon: int
     more = (detrended_name("target"), "trend")
     solve = _detrended_fitter(horizon)
     rows = _sales(labelled) if label else _model_input(labelled, [*names, *more])
-    fitted = _fit_groups(rows, list(KEYS), lambda table, *series: solve(*series), ["last_day", "prediction"], label, _columns(names, *more))
+    fitted = _fit_groups(rows, list(KEYS), lambda table, *series: solve(*series), ["last_day", "prediction"], label, _columns(names, *more), days)
     return fitted.select(*KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
-def fit_predict_both(panel: DataFrame, label: Callable, label_detrended: Callable, horizon: int = HORIZON) -> DataFrame:
+def fit_predict_both(panel: DataFrame, label: Callable, label_detrended: Callable, horizon: int = HORIZON, days: np.ndarray | None = None) -> DataFrame:
     """Forecast arrays of the model and of its detrended form, one row per ``method`` and series, from one group per series."""
     solve, solve_detrended = _series_fitter(horizon), _detrended_fitter(horizon)
 
@@ -201,11 +209,11 @@ def fit_predict_both(panel: DataFrame, label: Callable, label_detrended: Callabl
             *({"method": "detrended"} | f for f in solve_detrended(day, *detrended)),
         ]
 
-    fitted = _fit_groups(_sales(panel), list(KEYS), fit, ["method", "last_day", "prediction"], label_both)
+    fitted = _fit_groups(_sales(panel), list(KEYS), fit, ["method", "last_day", "prediction"], label_both, days=days)
     return fitted.select("method", *KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
-def fit_predict_at_cutoffs(panel: DataFrame, cutoffs: list[dt.date], label: Callable, horizon: int = HORIZON) -> DataFrame:
+def fit_predict_at_cutoffs(panel: DataFrame, cutoffs: list[dt.date], label: Callable, horizon: int = HORIZON, days: np.ndarray | None = None) -> DataFrame:
     """Forecast arrays as :func:`fit_predict` would give them from the rows up to each cut-off.
 
     ``panel`` has ``_first``, the date from which a series belongs to the panel;
@@ -216,7 +224,7 @@ def fit_predict_at_cutoffs(panel: DataFrame, cutoffs: list[dt.date], label: Call
     of the centred features, from which the standardised fit follows.
     Returns ``cutoff, shop, item, prediction``.
     """
-    days = sorted((c - dt.date(1970, 1, 1)).days for c in cutoffs)
+    ends = sorted((c - dt.date(1970, 1, 1)).days for c in cutoffs)
     rcond = RCOND
 
     def fit(table: pa.Table, day: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[dict]:
@@ -224,7 +232,7 @@ def fit_predict_at_cutoffs(panel: DataFrame, cutoffs: list[dt.date], label: Call
         middle, width = x[: max(1, len(x) - horizon)].mean(axis=0), x.shape[1]
         x = x - middle
         factor, done = np.empty((0, width + 2)), 0
-        for cutoff in days:
+        for cutoff in ends:
             seen = int(np.searchsorted(day, cutoff, "right"))
             n = seen - horizon
             if cutoff < first or n <= 0:
@@ -241,7 +249,7 @@ def fit_predict_at_cutoffs(panel: DataFrame, cutoffs: list[dt.date], label: Call
         return found
 
     rows = _sales(panel.withColumn("_first", F.unix_date("_first")), "_first")
-    fitted = _fit_groups(rows, list(KEYS), fit, ["cutoff_day", "prediction"], label)
+    fitted = _fit_groups(rows, list(KEYS), fit, ["cutoff_day", "prediction"], label, days=days)
     return fitted.select(F.date_from_unix_date("cutoff_day").alias("cutoff"), *KEYS, "prediction")
 
 

@@ -14,6 +14,7 @@ bounded no matter how many rows the facts hold.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +87,24 @@ def densify(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL) -
     return cells.select(*CELL, SALE)
 
 
+def calendar_days(facts: DataFrame, mode: str = OBSERVED) -> np.ndarray:
+    """The panel's dates as ascending day numbers (days since 1970-01-01)."""
+    return np.sort(np.array([r[0] for r in calendar(facts, mode).select(F.unix_date(DATE)).collect()], "int32"))
+
+
+def series_facts(facts: DataFrame, series: DataFrame, day: int) -> DataFrame:
+    """The facts dealt by series, and for each of ``series`` a sale of 0 on ``day``, so that none is missing.
+
+    With the calendar, this holds all that the dense panel does. A grouped map
+    can put the facts of a series in their places on the calendar itself, which
+    spares building, sorting and handing over a row for every day without a sale.
+    Columns of ``series`` beside its keys are null in the rows of the facts.
+    """
+    marks = series.select("*", F.date_from_unix_date(F.lit(day)).alias(DATE), F.lit(0).alias(SALE))
+    rows = marks.unionByName(facts.select(*CELL, SALE), allowMissingColumns=True)
+    return rows.repartition(series_partitions(facts), *KEYS)
+
+
 def panel_gaps(facts: DataFrame, calendar_mode: str = OBSERVED, pairs: str = ALL) -> DataFrame:
     """Grid cells without a fact, each with ``sale = 0``; gaps + facts = dense panel.
 

@@ -1,9 +1,9 @@
 """The forecast job: daily facts in, one 28-day forecast per series out.
 
-Plan: scan -> valid facts (map-side combined aggregate) -> grid of series x
-broadcast calendar, merged with the facts -> one exchange on ``(shop, item)``
--> one grouped map that derives each series' 35 features and label and fits
-its least-squares model -> forecast arrays.
+Plan: scan -> valid facts (map-side combined aggregate), and their calendar ->
+one exchange of facts and series on ``(shop, item)`` -> one grouped map that puts
+each series on the calendar, derives its 35 features and label and fits its
+least-squares model -> forecast arrays.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.features import label_series
 from shelfcast.operators.model import fit_predict, forecast_long
-from shelfcast.operators.panel import ALL, OBSERVED, densify
+from shelfcast.operators.panel import ALL, OBSERVED, calendar_days, series_facts, series_pairs
 from shelfcast.schema import FILL_VALUE, HORIZON, INTERVALS
 from shelfcast.sources.facts import distinct_valid_rows, read_facts, split_valid
 
@@ -28,8 +28,9 @@ def forecast_facts(
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Forecast arrays (``shop, item, last_date, prediction``) from valid facts."""
-    panel = densify(facts, calendar_mode, pairs)
-    return fit_predict(panel, horizon=horizon, label=label_series(intervals, fill, horizon, features))
+    days = calendar_days(facts, calendar_mode)
+    rows = series_facts(facts, series_pairs(facts, pairs), int(days.max(initial=0)))
+    return fit_predict(rows, horizon=horizon, label=label_series(intervals, fill, horizon, features), days=days)
 
 
 def prediction_path(facts_path: str) -> str:

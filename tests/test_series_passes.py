@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shelfcast.operators import features, model
+from shelfcast.operators.panel import densify
 from shelfcast.plans import methods
 from shelfcast.plans.backtest import backtest, backtest_pairs
 from shelfcast.plans.forecast import forecast_facts
@@ -71,6 +72,26 @@ def test_no_window_before_the_fit(panel, job):
     assert "Window" not in JOBS[job](panel)._jdf.queryExecution().optimizedPlan().toString()
 
 
+# Days without a sale need no rows of their own: the calendar is not joined with the series.
+@pytest.mark.parametrize("job", ["forecast"])
+def test_no_dense_grid_before_the_fit(panel, job, monkeypatch):
+    seen, group = [], model._fit_groups
+    monkeypatch.setattr(model, "_fit_groups", lambda rows, *a, **k: (seen.append(rows.count()), group(rows, *a, **k))[1])
+    sparse = panel.where("sale <> 0 AND item < 5")
+    JOBS[job](sparse)
+    assert seen and all(n <= sparse.count() + 4 for n in seen)
+
+
+def test_sparse_series_give_the_forecasts_of_the_dense_panel(panel):
+    # Split cells are summed, and item 4, which sold nothing, keeps its place.
+    sparse = panel.where("sale <> 0 OR item = 4 AND date = '2021-01-01'").unionByName(panel.where("item = 3"))
+    expected, found = ({r["item"]: r for r in df.collect()} for df in (model.fit_predict(densify(sparse), label=features.label_series()), forecast_facts(sparse)))
+    assert expected.keys() == found.keys() == {1, 2, 3, 4, 5}
+    for item, row in expected.items():
+        assert found[item]["last_date"] == row["last_date"]
+        np.testing.assert_allclose(found[item]["prediction"], row["prediction"], rtol=1e-9, atol=1e-9)
+
+
 def test_no_window_before_stored_features(panel):
     for derived in (features.feature_table(panel), features.fill_with_training_mean(panel), features.labelled_features(panel)):
         assert "Window" not in derived._jdf.queryExecution().optimizedPlan().toString()
