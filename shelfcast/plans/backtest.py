@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shelfcast.operators.evaluate import attach_actuals, series_errors
 from shelfcast.operators.features import label_series
 from shelfcast.operators.model import fit_predict_at_cutoffs, forecast_long
-from shelfcast.operators.panel import calendar, series_partitions
-from shelfcast.schema import CELL, DATE, HORIZON, INTERVALS, ITEM, KEYS, SALE, SHOP
+from shelfcast.operators.panel import calendar_days, series_facts
+from shelfcast.schema import DATE, HORIZON, INTERVALS, ITEM, SHOP
 
+_EPOCH = dt.date(1970, 1, 1)
 _EMPTY = "shop BIGINT, item BIGINT, step INT, forecast_date DATE, prediction DOUBLE, cutoff DATE, actual INT"
 
 
@@ -30,28 +31,24 @@ def backtest_pairs(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, i
     facts of that date (0 if none) while it is not after the last fact date L.
 
     Every feature looks only backwards, so a row's features are the same in
-    the full panel and in any history that contains the row. The panel is
-    therefore densified and featured once, and one group per series fits all
-    cut-offs. L is read once from the data so the cut-offs become literals.
+    the full panel and in any history that contains the row. A series is
+    therefore put on the calendar and featured once, and its group fits all
+    cut-offs. The calendar is read once from the data, so the cut-offs become literals.
     Returns ``shop, item, step, forecast_date, prediction, cutoff, actual``.
     """
-    last = facts.agg(F.max(DATE)).first()[0]
-    if last is None:
+    days = calendar_days(facts)
+    if not len(days):
         return facts.sparkSession.createDataFrame([], _EMPTY)
-    cutoffs = cutoffs_of(last, origins, horizon)
+    cutoffs = cutoffs_of(_EPOCH + dt.timedelta(days=int(days[-1])), origins, horizon)
     history = facts.where(F.col(DATE) <= F.lit(max(cutoffs)))
 
     # A pair joins a cut-off's panel once its shop and its item have both sold.
     shops = history.groupBy(SHOP).agg(F.min(DATE).alias("_shop_first"))
     items = history.groupBy(ITEM).agg(F.min(DATE).alias("_item_first"))
-    n = series_partitions(facts)
     pairs = shops.crossJoin(items).select(SHOP, ITEM, F.greatest("_shop_first", "_item_first").alias("_first"))
-    zeros = pairs.repartition(n, *KEYS).crossJoin(F.broadcast(calendar(history))).select(*CELL, F.lit(0).alias(SALE), "_first")
-    by_series = history.select(*CELL, SALE, F.lit(None).cast("date").alias("_first")).repartition(n, *KEYS)
-    panel = zeros.unionByName(by_series).groupBy(SHOP, ITEM, DATE).agg(
-        F.sum(SALE).cast("int").alias(SALE), F.max("_first").alias("_first")
-    )
-    forecast = fit_predict_at_cutoffs(panel, cutoffs, label_series(intervals, horizon=horizon), horizon)
+    days = days[days <= (max(cutoffs) - _EPOCH).days]
+    rows = series_facts(history, pairs, int(days.max(initial=0)))
+    forecast = fit_predict_at_cutoffs(rows, cutoffs, label_series(intervals, horizon=horizon), horizon, days)
     followed = facts.where(F.col(DATE) > F.lit(min(cutoffs)))
     return attach_actuals(forecast_long(forecast.withColumn("last_date", F.col("cutoff")), "cutoff"), followed)
 
