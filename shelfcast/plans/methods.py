@@ -14,7 +14,7 @@ from shelfcast.operators.baselines import naive_mean_forecast, seasonal_naive_fo
 from shelfcast.operators.evaluate import attach_actuals, series_errors
 from shelfcast.operators.features import label_detrended_series, label_series
 from shelfcast.operators.model import fit_predict_both, fit_predict_detrended, forecast_array, forecast_long
-from shelfcast.operators.panel import densify, series_pairs
+from shelfcast.operators.panel import calendar_days, series_facts, series_pairs
 from shelfcast.plans.forecast import dated_forecast, write_forecast_array
 from shelfcast.schema import DATE, HORIZON, ITEM, KEYS, SHOP
 from shelfcast.sources.facts import distinct_valid_rows, read_facts, split_valid, valid_facts
@@ -34,17 +34,21 @@ def forecast_detrended(spark: SparkSession, facts_path: str, out_path: str, quar
     if quarantine_path:
         split_valid(raw)[1].write.mode("overwrite").parquet(quarantine_path)
     facts = distinct_valid_rows(raw)
-    write_forecast_array(fit_predict_detrended(densify(facts), label=label_detrended_series()), out_path)
+    days = calendar_days(facts)
+    rows = series_facts(facts, series_pairs(facts), int(days.max(initial=0)))
+    write_forecast_array(fit_predict_detrended(rows, label=label_detrended_series(), days=days), out_path)
     return dated_forecast(spark.read.parquet(out_path), facts)
 
 
 def forecast_methods(facts: DataFrame) -> DataFrame:
     """Long forecast rows of every method, with ``method``.
 
-    Both forms of the model share one dense panel, one shuffle and one group per
-    series; the baselines need no panel.
+    Both forms of the model share one shuffle and one group per series; the
+    baselines need neither.
     """
-    fitted = forecast_long(fit_predict_both(densify(facts), label_series(), label_detrended_series()), "method")
+    days = calendar_days(facts)
+    rows = series_facts(facts, series_pairs(facts), int(days.max(initial=0)))
+    fitted = forecast_long(fit_predict_both(rows, label_series(), label_detrended_series(), days=days), "method")
     naive = {"mean": naive_mean_forecast(facts), "seasonal": seasonal_naive_forecast(facts)}
     for name, rows in naive.items():
         fitted = fitted.unionByName(rows.withColumn("method", F.lit(name)))
@@ -59,7 +63,9 @@ def score_methods(spark: SparkSession, train_path: str, holdout_path: str, out_p
     method and series, and per method their unweighted means over the series
     with a scored step.
     """
-    forecast_methods(valid_facts(read_facts(spark, train_path))).write.mode("overwrite").partitionBy("method").parquet(f"{out_path}/forecasts")
+    # Every method reads the facts, so they are worked out once.
+    valid_facts(read_facts(spark, train_path)).write.mode("overwrite").parquet(f"{out_path}/facts")
+    forecast_methods(spark.read.parquet(f"{out_path}/facts")).write.mode("overwrite").partitionBy("method").parquet(f"{out_path}/forecasts")
     rows = spark.read.parquet(f"{out_path}/forecasts")
     write_forecast_array(forecast_array(rows.where("method = 'model'")), f"{out_path}/prediction")
     scored = series_errors(attach_actuals(rows, valid_facts(read_facts(spark, holdout_path))), extra_keys=("method",))

@@ -73,7 +73,7 @@ def test_no_window_before_the_fit(panel, job):
 
 
 # Days without a sale need no rows of their own: the calendar is not joined with the series.
-@pytest.mark.parametrize("job", ["backtest", "past errors", "forecast"])
+@pytest.mark.parametrize("job", ["all methods", "backtest", "past errors", "forecast"])
 def test_no_dense_grid_before_the_fit(panel, job, monkeypatch):
     seen, group = [], model._fit_groups
     monkeypatch.setattr(model, "_fit_groups", lambda rows, *a, **k: (seen.append(rows.count()), group(rows, *a, **k))[1])
