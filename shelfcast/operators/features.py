@@ -115,6 +115,22 @@ def series_features(intervals=INTERVALS):
     """
     intervals = tuple(intervals)
     n_stats = len(STATS)
+    # Series mostly share one calendar, so the places of its frames are kept for the next series.
+    kept = {"day": np.empty(0), "frames": []}
+
+    def frames(day: np.ndarray) -> list[tuple]:
+        """Per look-back: rows in each frame, their places (one column per row of the series), and 1 where a place counts."""
+        if not np.array_equal(day, kept["day"]):
+            end, own, found = np.searchsorted(day, day, "right"), np.arange(len(day)), []
+            for days in intervals:
+                start = np.searchsorted(day, day - days)
+                count = end - start
+                at = start + np.arange(count.max())[:, None]
+                inside = at < end
+                # Shorter frames are padded with the row's own value.
+                found.append((count, np.where(inside, at, own), inside.astype("float64")))
+            kept.update(day=day, frames=found)
+        return kept["frames"]
 
     def derive(day: np.ndarray, value: np.ndarray) -> np.ndarray:
         n = len(value)
@@ -134,20 +150,14 @@ def series_features(intervals=INTERVALS):
         fourth = np.cumsum(apart * (apart * apart * apart - step * step * step) - 4 * step * third - 6 * step * step * second)
         describe(0, count, total, np.minimum.accumulate(value), np.maximum.accumulate(value), second, third, fourth)
 
-        end, own = np.searchsorted(day, day, "right"), np.arange(n)
-        for i, days in enumerate(intervals):
+        for i, (days, (count, at, inside)) in enumerate(zip(intervals, frames(day), strict=True)):
             found[n_stats + i, days:] = value[: max(0, n - days)]
-            start = np.searchsorted(day, day - days)
-            count = end - start
-            # One column per row of the series, holding its frame; shorter frames are padded with the row's own value.
-            at = start + np.arange(count.max())[:, None]
-            inside = at < end
-            frame = value[np.where(inside, at, own)]
+            frame = value.take(at)
             low, high = frame.min(axis=0), frame.max(axis=0)
-            total = (frame * inside).sum(axis=0)
-            apart = np.where(high > low, frame - total / count, 0.0) * inside
+            total = np.einsum("ij,ij->j", frame, inside)
+            apart = (frame - total / count) * inside * (high > low)
             square = apart * apart
-            moments = (m.sum(axis=0) for m in (square, square * apart, square * square))
+            moments = square.sum(axis=0), np.einsum("ij,ij->j", square, apart), np.einsum("ij,ij->j", square, square)
             describe(n_stats + len(intervals) + n_stats * i, count, total, low, high, *moments)
         return found
 

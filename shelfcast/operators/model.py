@@ -22,6 +22,10 @@ The fit (per series, on rows whose target is known):
    dependent by construction, e.g. a two-day sum is min + max);
 3. apply it to the series' last ``horizon`` rows, whose targets are unknown.
 
+A series that never changes, such as a pair that never sold, leaves nothing to
+explain: its coefficients are 0 and its forecast is its value. Forecasts from
+sparse panels state this without deriving features.
+
 Forecasts are direct: the k-th of the last ``horizon`` rows predicts the date
 ``T + k``, where ``T`` is the last calendar date.
 """
@@ -67,15 +71,18 @@ def _series_fitter(horizon: int, rcond: float = RCOND, noise: float = 0.0):
         if len(x) <= horizon:
             return None
         train = ~np.isnan(target)
-        known, y = x[train], target[train]
-        mu = known.mean(axis=0)
-        centred = known - mu
-        scale = centred.std(axis=0)
-        constant = (known.max(axis=0) == known.min(axis=0)) | (scale <= noise)
-        centred[:, constant] = 0.0
+        # One feature per row, as the features are derived, so that each lies in one piece of memory.
+        known, y = x.T[:, train], target[train]
+        mu = known.mean(axis=1)
+        constant = known.max(axis=1) == known.min(axis=1)
+        known -= mu[:, None]
+        scale = np.sqrt(np.einsum("ij,ij->i", known, known) / len(y))
+        constant |= scale <= noise
+        known[constant] = 0.0
         scale[constant] = 1.0
+        known /= scale[:, None]
         y_mean = float(y.mean())
-        beta, _, rank, _ = np.linalg.lstsq(centred / scale, y - y_mean, rcond=rcond)
+        beta, _, rank, _ = np.linalg.lstsq(known.T, y - y_mean, rcond=rcond)
         coefficients = np.where(constant, 0.0, beta / scale)
         scored = np.where(constant, 0.0, x[-horizon:] - mu)
         return {
@@ -89,11 +96,12 @@ def _series_fitter(horizon: int, rcond: float = RCOND, noise: float = 0.0):
     return fit
 
 
-def _fit_groups(rows: DataFrame, keys: list[str], fit: Callable, results: list[str], label: Callable | None, columns: Callable | None = None, days: np.ndarray | None = None) -> DataFrame:
+def _fit_groups(rows: DataFrame, keys: list[str], fit: Callable, results: list[str], label: Callable | None, columns: Callable | None = None, days: np.ndarray | None = None, unchanging: Callable | None = None) -> DataFrame:
     """Run ``fit(rows, day, *model_input)`` on every group of ``keys``; it returns the group's result rows as dicts.
 
     The model input is what ``label`` derives from the group's sales, or else
-    what ``columns`` reads from its feature columns.
+    what ``columns`` reads from its feature columns. With ``days``, a group whose
+    sale is the same on all of them goes to ``unchanging(rows, day, sale)``, if given.
     """
     types = {name: _RESULT_TYPES[name][1] for name in results}
 
@@ -101,11 +109,14 @@ def _fit_groups(rows: DataFrame, keys: list[str], fit: Callable, results: list[s
         if days is None:
             table = table.sort_by("_day")
             day = table["_day"].to_numpy()
-            model_input = label(day, table["sale"].to_numpy().astype("float64")) if label else columns(table)
+            found = fit(table, day, *(label(day, table["sale"].to_numpy().astype("float64")) if label else columns(table)))
         else:
             day = days
-            model_input = label(day, np.bincount(np.searchsorted(day, table["_day"].to_numpy()), table["sale"].to_numpy(), len(day)))
-        found = fit(table, day, *model_input)
+            sale = np.bincount(np.searchsorted(day, table["_day"].to_numpy()), table["sale"].to_numpy(), len(day))
+            if unchanging and (sale == sale[0]).all():
+                found = unchanging(table, day, sale[0])
+            else:
+                found = fit(table, day, *label(day, sale))
         key = table.select(keys).take(pa.array([0] * len(found), pa.int64()))
         return pa.table([*key.columns, *(pa.array([f[n] for f in found], t) for n, t in types.items())], [*keys, *results])
 
@@ -131,7 +142,7 @@ def _columns(names: list[str], *more: str):
     return read
 
 
-def _fit(labelled: DataFrame, features: list[str] | None, horizon: int, extra_keys: tuple[str, ...], label: Callable | None, results: list[str], days: np.ndarray | None = None) -> DataFrame:
+def _fit(labelled: DataFrame, features: list[str] | None, horizon: int, extra_keys: tuple[str, ...], label: Callable | None, results: list[str], days: np.ndarray | None = None, unchanging: Callable | None = None) -> DataFrame:
     names = list(features or feature_names(INTERVALS))
     solve = _series_fitter(horizon)
 
@@ -140,7 +151,7 @@ def _fit(labelled: DataFrame, features: list[str] | None, horizon: int, extra_ke
         return [found | {"last_day": day[-1]}] if found else []
 
     rows = _sales(labelled, *extra_keys) if label else _model_input(labelled, [*names, "target"], *extra_keys)
-    return _fit_groups(rows, [*extra_keys, *KEYS], fit, results, label, _columns(names, "target"), days)
+    return _fit_groups(rows, [*extra_keys, *KEYS], fit, results, label, _columns(names, "target"), days, unchanging)
 
 
 def fit_predict(
@@ -159,7 +170,11 @@ def fit_predict(
     table is a plain panel, and ``label`` chooses the features; with ``days`` too,
     it may be sparse.
     """
-    fitted = _fit(labelled, features, horizon, extra_keys, label, ["last_day", "prediction"], days)
+
+    def unchanging(table: pa.Table, day: np.ndarray, sale: float) -> list[dict]:
+        return [{"last_day": day[-1], "prediction": np.full(horizon, sale)}] if len(day) > horizon else []
+
+    fitted = _fit(labelled, features, horizon, extra_keys, label, ["last_day", "prediction"], days, unchanging)
     return fitted.select(*extra_keys, *KEYS, F.date_from_unix_date("last_day").alias("last_date"), "prediction")
 
 
@@ -227,29 +242,36 @@ def fit_predict_at_cutoffs(panel: DataFrame, cutoffs: list[dt.date], label: Call
     ends = sorted((c - dt.date(1970, 1, 1)).days for c in cutoffs)
     rcond = RCOND
 
+    def trained(table: pa.Table, day: np.ndarray) -> list[tuple[int, int]]:
+        """The cut-offs that forecast a series, each with the number of its rows seen by then."""
+        first = np.nanmax(table["_first"].to_numpy())
+        seen = np.searchsorted(day, ends, "right").tolist()
+        return [(cutoff, n) for cutoff, n in zip(ends, seen, strict=True) if cutoff >= first and n > horizon]
+
+    def unchanging(table: pa.Table, day: np.ndarray, sale: float) -> list[dict]:
+        return [{"cutoff_day": cutoff, "prediction": np.full(horizon, sale)} for cutoff, _ in trained(table, day)]
+
     def fit(table: pa.Table, day: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[dict]:
-        first, found = np.nanmax(table["_first"].to_numpy()), []
-        middle, width = x[: max(1, len(x) - horizon)].mean(axis=0), x.shape[1]
-        x = x - middle
-        factor, done = np.empty((0, width + 2)), 0
-        for cutoff in ends:
-            seen = int(np.searchsorted(day, cutoff, "right"))
+        found, width = [], x.shape[1]
+        # One column of the model per row: ones, the features about their middle, and the target.
+        model = np.vstack((np.ones(len(x)), x.T, y))
+        model[1:-1] -= model[1:-1, : max(1, len(x) - horizon)].mean(axis=1)[:, None]
+        factor, done, constant = np.empty((width + 2, 0)), 0, np.full(width, True)
+        for cutoff, seen in trained(table, day):
             n = seen - horizon
-            if cutoff < first or n <= 0:
-                continue
-            new = np.column_stack((np.ones(n - done), x[done:n], y[done:n]))
-            factor, done = np.linalg.qr(np.vstack((factor, new)), mode="r"), n
-            mean, rest = factor[0, 1:] / factor[0, 0], factor[1 : width + 1, 1:]
-            constant = x[:n].max(axis=0) == x[:n].min(axis=0)
-            scale = np.sqrt((factor[1:, 1:-1] ** 2).sum(axis=0) / n)
+            constant &= (model[1:-1, done:n] == model[1:-1, :1]).all(axis=1)
+            factor, done = np.linalg.qr(np.hstack((factor, model[:, done:n])).T, mode="r").T, n
+            mean, rest = factor[1:, 0] / factor[0, 0], factor[1:, 1 : width + 1]
+            scale = np.sqrt((factor[1:-1, 1:] ** 2).sum(axis=1) / n)
             scale[constant] = 1.0
-            beta = np.linalg.lstsq(np.where(constant, 0.0, rest[:, :-1] / scale), rest[:, -1], rcond=rcond)[0]
-            scored = np.where(constant, 0.0, (x[n:seen] - mean[:-1]) / scale)
-            found.append({"cutoff_day": cutoff, "prediction": scored @ beta + mean[-1]})
+            scaled = np.where(constant[:, None], 0.0, rest[:-1] / scale[:, None])
+            beta = np.linalg.lstsq(scaled.T, rest[-1], rcond=rcond)[0]
+            scored = np.where(constant[:, None], 0.0, (model[1:-1, n:seen] - mean[:-1, None]) / scale[:, None])
+            found.append({"cutoff_day": cutoff, "prediction": beta @ scored + mean[-1]})
         return found
 
     rows = _sales(panel.withColumn("_first", F.unix_date("_first")), "_first")
-    fitted = _fit_groups(rows, list(KEYS), fit, ["cutoff_day", "prediction"], label, days=days)
+    fitted = _fit_groups(rows, list(KEYS), fit, ["cutoff_day", "prediction"], label, days=days, unchanging=unchanging)
     return fitted.select(F.date_from_unix_date("cutoff_day").alias("cutoff"), *KEYS, "prediction")
 
 

@@ -11,7 +11,7 @@ from shelfcast.operators.evaluate import attach_actuals, series_errors
 from shelfcast.operators.features import label_series
 from shelfcast.operators.model import fit_predict_at_cutoffs, forecast_long
 from shelfcast.operators.panel import calendar_days, series_facts
-from shelfcast.schema import DATE, HORIZON, INTERVALS, ITEM, SHOP
+from shelfcast.schema import CELL, DATE, HORIZON, INTERVALS, ITEM, SALE, SHOP
 
 _EPOCH = dt.date(1970, 1, 1)
 _EMPTY = "shop BIGINT, item BIGINT, step INT, forecast_date DATE, prediction DOUBLE, cutoff DATE, actual INT"
@@ -34,6 +34,8 @@ def backtest_pairs(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, i
     the full panel and in any history that contains the row. A series is
     therefore put on the calendar and featured once, and its group fits all
     cut-offs. The calendar is read once from the data, so the cut-offs become literals.
+    ``facts`` are valid facts or the distinct valid rows that add up to them
+    (see :func:`~shelfcast.sources.facts.distinct_valid_rows`).
     Returns ``shop, item, step, forecast_date, prediction, cutoff, actual``.
     """
     days = calendar_days(facts)
@@ -49,7 +51,7 @@ def backtest_pairs(facts: DataFrame, origins: int = 4, horizon: int = HORIZON, i
     days = days[days <= (max(cutoffs) - _EPOCH).days]
     rows = series_facts(history, pairs, int(days.max(initial=0)))
     forecast = fit_predict_at_cutoffs(rows, cutoffs, label_series(intervals, horizon=horizon), horizon, days)
-    followed = facts.where(F.col(DATE) > F.lit(min(cutoffs)))
+    followed = facts.where(F.col(DATE) > F.lit(min(cutoffs))).groupBy(*CELL).agg(F.sum(SALE).cast("int").alias(SALE))
     return attach_actuals(forecast_long(forecast.withColumn("last_date", F.col("cutoff")), "cutoff"), followed)
 
 

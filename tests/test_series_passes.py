@@ -6,9 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import features, model
-from shelfcast.operators.panel import densify
+from shelfcast.operators.panel import calendar_days, densify, series_facts, series_pairs
 from shelfcast.plans import methods
 from shelfcast.plans.backtest import backtest, backtest_pairs
 from shelfcast.plans.forecast import forecast_facts
@@ -92,6 +93,39 @@ def test_sparse_series_give_the_forecasts_of_the_dense_panel(panel):
         np.testing.assert_allclose(found[item]["prediction"], row["prediction"], rtol=1e-9, atol=1e-9)
 
 
+def test_series_that_never_change_are_forecast_without_features(panel):
+    # Items 4 and 6 never change; the short item 5 has no sale on most of the calendar.
+    facts = panel.where("item <> 1").unionByName(panel.where("item = 4").withColumn("item", F.lit(6).cast("long")).withColumn(SALE, F.lit(3)))
+    derive = features.label_series()
+
+    def label(day, sale):
+        assert sale.min() < sale.max(), "features of a series that never changes"
+        return derive(day, sale)
+
+    days, cutoff = calendar_days(facts), D0 + dt.timedelta(days=60)
+    rows = series_facts(facts, series_pairs(facts).withColumn("_first", F.lit(D0)), int(days[-1]))
+    for forecast, whole in (
+        (model.fit_predict(rows, label=label, days=days), model.fit_predict(densify(facts), label=derive)),
+        (model.fit_predict_at_cutoffs(rows, [cutoff], label, days=days), model.fit_predict(densify(facts.where(F.col("date") <= F.lit(cutoff))), label=derive)),
+    ):
+        found, expected = ({r["item"]: r["prediction"] for r in df.collect()} for df in (forecast, whole))
+        assert found.keys() == expected.keys() == {2, 3, 4, 5, 6}
+        assert found[4] == [0.0] * 28 and found[6] == [3.0] * 28
+        for item, prediction in expected.items():
+            np.testing.assert_allclose(found[item], prediction, rtol=1e-6, atol=1e-6)
+
+
+def test_past_errors_from_rows_that_add_up_to_valid_facts(panel):
+    # Every cell of item 3 comes in two parts.
+    facts = panel.where("item < 5")
+    parts = facts.where("item <> 3").unionByName(facts.where("item = 3").withColumn(SALE, F.explode(F.array(F.col(SALE) - 20, F.lit(20)))))
+    found, expected = ({r["item"]: r for r in past_errors(backtest_pairs(df, 1)).collect()} for df in (parts, facts))
+    assert found.keys() == expected.keys() == {1, 2, 3, 4}
+    for item, row in expected.items():
+        assert found[item]["n_errors"] == row["n_errors"] == 28
+        np.testing.assert_allclose([found[item]["low"], found[item]["high"]], [row["low"], row["high"]], rtol=1e-9, atol=1e-9)
+
+
 def test_no_window_before_stored_features(panel):
     for derived in (features.feature_table(panel), features.fill_with_training_mean(panel), features.labelled_features(panel)):
         assert "Window" not in derived._jdf.queryExecution().optimizedPlan().toString()
